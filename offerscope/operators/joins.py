@@ -1,0 +1,29 @@
+"""Joins against lookup tables, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup, in rows, that is shipped whole to every task.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    Counts at most ``max_rows + 1`` rows, so the check stays cheap however
+    large the table turns out to be.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def lookup_join(facts: DataFrame, lookup: DataFrame, on: Column | list[str], how: str = "left",
+                max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join a fact table to a lookup.
+
+    The lookup is broadcast when its row count is proven small; otherwise the
+    join is left to the planner (a shuffled join, with AQE's skew handling).
+    """
+    side = F.broadcast(lookup) if fits_broadcast(lookup, max_rows) else lookup
+    return facts.join(side, on, how)
