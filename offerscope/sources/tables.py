@@ -28,5 +28,6 @@ def load_dealers(spark: SparkSession, path: str) -> DataFrame:
     path ending in ``.csv`` is read as CSV with a header and the same schema.
     """
     if path.endswith(".csv"):
-        return spark.read.schema(DEALERS).option("header", True).option("encoding", "UTF-8").csv(path)
+        from offerscope.sources.exports import CSV_READ_OPTIONS
+        return spark.read.schema(DEALERS).options(**CSV_READ_OPTIONS).csv(path)
     return spark.read.schema(DEALERS).parquet(path)
