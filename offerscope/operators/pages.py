@@ -110,23 +110,42 @@ def attach_key(document: Column, key: str, value_json: Column) -> Column:
     return F.concat(head, sep, F.lit(f'"{key}":'), value_json, F.lit("}"))
 
 
+def choose_documents(pages: DataFrame, fallback: bool = True) -> DataFrame:
+    """Every page with its chosen document and URL fields.
+
+    Only pages with status 200 are parsed; others get a NULL ``document``.
+    Adds ``document``, ``chosen_by``, ``_probe`` and ``_brand``, ``_model``,
+    ``_body_id``, ``_condition``, ``_task_id``. Loaders persist this once and
+    derive raw rows and outcomes from it, so each page is parsed once.
+    """
+    ok = F.col("status") == 200
+    chosen = _with_choice(pages, fallback, F.when(ok, F.col("html")))
+    fields = listing_url_fields(F.col("url"), F.col("page_id"))
+    return chosen.select("*", *[c.alias(f"_{k}") for k, c in fields.items()])
+
+
 def _documents(pages: DataFrame, fallback: bool = True) -> DataFrame:
     """Successful pages with their chosen document and URL fields."""
-    ok = _with_choice(pages.where(F.col("status") == 200), fallback)
-    fields = listing_url_fields(F.col("url"), F.col("page_id"))
-    return (ok.select("*", *[c.alias(f"_{k}") for k, c in fields.items()])
-              .where(F.col("document").isNotNull()))
+    return choose_documents(pages.where(F.col("status") == 200), fallback).where(
+        F.col("document").isNotNull())
 
 
 def _fields(df: DataFrame) -> dict[str, Column]:
     return {k: F.col(f"_{k}") for k in ("brand", "model", "body_id", "condition", "task_id")}
 
 
+def _raw_json(d: DataFrame) -> Column:
+    return attach_key(F.col("document"), "_url_info", url_info(_fields(d), F.col("url")))
+
+
 def attach_url_info(pages: DataFrame) -> DataFrame:
     """Per page with a chosen document: the document with ``_url_info`` added."""
     d = _documents(pages)
-    info = url_info(_fields(d), F.col("url"))
-    return d.select("page_id", attach_key(F.col("document"), "_url_info", info).alias("raw_json"))
+    return d.select("page_id", _raw_json(d).alias("raw_json"))
+
+
+def _name(probe: Column) -> Column:
+    return F.coalesce(json_string(probe["name"]), F.lit(UNKNOWN_NAME))
 
 
 def document_meta(pages: DataFrame) -> DataFrame:
@@ -136,23 +155,18 @@ def document_meta(pages: DataFrame) -> DataFrame:
     ``Неизвестно``; the size is that of the block as found in the page.
     """
     d = _documents(pages)
-    name = F.coalesce(json_string(F.col("_probe")["name"]), F.lit(UNKNOWN_NAME))
-    return d.select("page_id", name.alias("name"), utf8_bytes(F.col("document")).alias("json_size"))
-
+    return d.select("page_id", _name(F.col("_probe")).alias("name"),
+                    utf8_bytes(F.col("document")).alias("json_size"))
 
-def to_raw(pages: DataFrame, source: str = DEFAULT_SOURCE, as_of=None,
-           with_url_info: bool = True) -> DataFrame:
-    """One raw-layer row per successful page with a chosen document.
 
-    The load time is ``as_of`` when given, else the page's fetch time. With
-    ``with_url_info=False`` (the single-URL loader) the document is stored
-    unchanged and the URL columns are empty.
-    """
-    d = _documents(pages)
+def raw_rows(chosen: DataFrame, source: str = DEFAULT_SOURCE, as_of=None,
+             with_url_info: bool = True) -> DataFrame:
+    """Raw-layer rows from the output of :func:`choose_documents`."""
+    d = chosen.where(F.col("document").isNotNull())
     ts = ts_literal(as_of) if as_of is not None else F.col("fetched_at")
     f = _fields(d)
     if with_url_info:
-        raw_json = attach_key(F.col("document"), "_url_info", url_info(f, F.col("url")))
+        raw_json = _raw_json(d)
         cols = {"condition": f["condition"], "body_id": f["body_id"], "model": f["model"],
                 "brand": f["brand"], "source_url": F.col("url")}
     else:
@@ -163,6 +177,36 @@ def to_raw(pages: DataFrame, source: str = DEFAULT_SOURCE, as_of=None,
     return out.withColumn("month", month_of(F.col("query_dttm"))).select(*RAW_COLUMNS)
 
 
+def to_raw(pages: DataFrame, source: str = DEFAULT_SOURCE, as_of=None,
+           with_url_info: bool = True) -> DataFrame:
+    """One raw-layer row per successful page with a chosen document.
+
+    The load time is ``as_of`` when given, else the page's fetch time. With
+    ``with_url_info=False`` (the single-URL loader) the document is stored
+    unchanged and the URL columns are empty.
+    """
+    return raw_rows(_documents(pages), source, as_of, with_url_info)
+
+
+def outcome_rows(chosen: DataFrame, with_url_info: bool = True,
+                 keep: Sequence[str] = ()) -> DataFrame:
+    """Per page outcome from the output of :func:`choose_documents`.
+
+    ``parsed`` and ``inserted`` are true when a document was chosen, since a
+    raw row is written for every such page; ``name`` and ``json_size`` (bytes
+    of the raw document written) are NULL otherwise.
+    """
+    parsed = F.coalesce(F.col("document").isNotNull(), F.lit(False))
+    written = _raw_json(chosen) if with_url_info else F.col("document")
+    return chosen.select(
+        "page_id", "url", F.col("_brand").alias("brand"), F.col("_model").alias("model"),
+        parsed.alias("parsed"), parsed.alias("inserted"),
+        F.when(parsed, _name(F.col("_probe"))).alias("name"),
+        F.when(parsed, utf8_bytes(written)).alias("json_size"),
+        *keep,
+    )
+
+
 def page_outcomes(pages: DataFrame) -> DataFrame:
     """Per fetched page: URL fields, whether a document was found, its name and
     the size of the raw document written for it.
@@ -170,19 +214,7 @@ def page_outcomes(pages: DataFrame) -> DataFrame:
     Pages that failed (any status but 200, no JSON-LD, nothing usable) are
     rows with ``parsed`` false, never errors.
     """
-    ok = F.col("status") == 200
-    chosen = _with_choice(pages, True, F.when(ok, F.col("html")))
-    fields = listing_url_fields(F.col("url"), F.col("page_id"))
-    info = url_info(fields, F.col("url"))
-    raw_json = attach_key(F.col("document"), "_url_info", info)
-    parsed = F.coalesce(ok & F.col("document").isNotNull(), F.lit(False))
-    name = F.coalesce(json_string(F.col("_probe")["name"]), F.lit(UNKNOWN_NAME))
-    return chosen.select(
-        "page_id", "url", fields["brand"].alias("brand"), fields["model"].alias("model"),
-        parsed.alias("parsed"), parsed.alias("inserted"),
-        F.when(parsed, name).alias("name"),
-        F.when(parsed, utf8_bytes(raw_json)).alias("json_size"),
-    )
+    return outcome_rows(choose_documents(pages))
 
 
 def check_pages(pages: DataFrame, all_of: Sequence[str], any_of: Sequence[str],
