@@ -64,3 +64,14 @@ def parses(parsed: Column) -> Column:
 
 def is_empty_object(text: Column) -> Column:
     return text.rlike(EMPTY_OBJECT)
+
+
+def one_row_if(condition: Column, value: Column) -> Column:
+    """A generator giving one row holding ``value`` when ``condition`` holds, else none.
+
+    Used instead of ``where`` on a column computed from a parsed document:
+    Catalyst pushes such a filter below the projection that computes it and
+    would parse every document twice, while it cannot push it through a
+    generator.
+    """
+    return F.explode(F.when(condition, F.array(value)))

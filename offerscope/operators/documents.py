@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerscope.functions.json import json_integer, json_number, json_string, parse_json, parses
+from offerscope.functions.json import (
+    json_integer, json_number, json_string, one_row_if, parse_json, parses,
+)
 from offerscope.functions.text import DEFAULT_CURRENCY, UNKNOWN_NAME
 from offerscope.functions.time import global_max, month_of
 from offerscope.schemas import BLOCK_PROBE, OFFER_COLUMNS, PRODUCT, PRODUCT_HEADER
@@ -43,9 +45,12 @@ def flatten_offers(raw: DataFrame, source: str | None = DEFAULT_SOURCE, max_offe
     doc = parse_json(F.col("raw_json"), PRODUCT)
     rows = rows.select("source", "query_dttm", "brand", "model", "body_id", doc.alias("d"))
     count = json_integer(F.col("d.offers.offerCount"))
-    rows = rows.withColumn("_count", count).where(F.col("_count") > 0)
+    rows = rows.withColumn("_count", count)
     items = F.col("d.offers.offers")
-    positions = F.sequence(F.lit(1), F.least(F.col("_count"), F.lit(max_offers)).cast("int"))
+    # No positions, hence no rows, unless the stated count is a positive integer.
+    positions = F.when(F.col("_count") > 0,
+                       F.sequence(F.lit(1), F.least(F.col("_count"), F.lit(max_offers)).cast("int"))
+                       ).otherwise(F.array().cast("array<int>"))
     slots = F.transform(positions, lambda i: F.struct(i.alias("n"), F.try_element_at(items, i).alias("o")))
     exploded = rows.select("*", F.inline(slots))
     if not pad:
@@ -91,10 +96,11 @@ def extract_listing_stats(raw: DataFrame) -> DataFrame:
     )
 
 
-def _cars_base(raw: DataFrame) -> DataFrame:
-    doc = parse_json(F.col("raw_json"), PRODUCT)
-    return (raw.select(*RAW_KEY, doc["offers"]["offers"].alias("_items"))
-               .where(F.col("_items").isNotNull()))
+def _cars_base(raw: DataFrame, non_empty: bool = False) -> DataFrame:
+    """Raw key columns and the parsed offers array, for documents that have one."""
+    items = parse_json(F.col("raw_json"), PRODUCT)["offers"]["offers"]
+    keep = items.isNotNull() & (F.size(items) > 0) if non_empty else items.isNotNull()
+    return raw.select(*RAW_KEY, one_row_if(keep, items).alias("_items"))
 
 
 def _car_columns(o: Column, number: Column) -> list[Column]:
@@ -141,7 +147,7 @@ def price_summary(raw: DataFrame) -> DataFrame:
 
     Computed on the parsed array itself, so it needs no shuffle.
     """
-    base = _cars_base(raw).where(F.size("_items") > 0)
+    base = _cars_base(raw, non_empty=True)
     prices = F.transform("_items", lambda o: F.coalesce(json_integer(o["price"]), F.lit(0)))
     total = F.aggregate(prices, F.lit(0).cast("bigint"), lambda acc, p: acc + p)
     return base.select(
@@ -181,7 +187,7 @@ def product_summary(raw: DataFrame) -> DataFrame:
     """
     probe = parse_json(F.col("raw_json"), BLOCK_PROBE)
     doc = parse_json(F.col("raw_json"), PRODUCT)
-    r = raw.select(*RAW_KEY, probe.alias("p"), doc.alias("d")).where(parses(F.col("p")))
+    r = raw.select(*RAW_KEY, one_row_if(parses(probe), doc).alias("d"))
     offers, rating = F.col("d.offers"), F.col("d.aggregateRating")
     has_offers, has_rating = offers.isNotNull(), rating.isNotNull()
 

@@ -8,8 +8,8 @@ all rows. Here the look-back is split in two levels instead:
 1. inside one ``(key, load time)`` group, ``lag`` over the remaining order
    columns;
 2. for the first row of each group, the last value of the key's previous load
-   time, found with a per-``(key, load time)`` ``max_by`` aggregate (combined
-   map-side) and a ``lag`` over that compact table.
+   time: the last row of every group, taken from the same window, with a
+   ``lag`` over that compact one-row-per-load table.
 
 The result equals the single-window ``lag`` over ``(ts, *order)`` exactly.
 """
@@ -30,23 +30,27 @@ def with_previous(df: DataFrame, key: str, ts: str, order: Sequence[str], value:
     first row of a key. When ``flag`` is given it is added as a boolean that
     tells whether a previous row exists, so a NULL ``value`` upstream is not
     mistaken for a first row.
+
+    One scan and one shuffle of the input on ``(key, ts)``; the per-load last
+    rows reuse that shuffle, and only they are shuffled again by ``key``.
     """
     order = list(order)
     inner = Window.partitionBy(key, ts).orderBy(*order)
     rows = (df.withColumn("_prev_in_load", F.lag(value).over(inner))
-              .withColumn("_first_in_load", F.row_number().over(inner) == 1))
+              .withColumn("_first_in_load", F.row_number().over(inner) == 1)
+              .withColumn("_last_in_load", F.lead(F.lit(1)).over(inner).isNull()))
 
-    last_key = F.struct(*[F.col(c) for c in order])
-    loads = (df.groupBy(key, ts)
-               .agg(F.max_by(F.col(value), last_key).alias("_last_of_load")))
     by_time = Window.partitionBy(key).orderBy(ts)
-    loads = (loads.withColumn("_prev_load_value", F.lag("_last_of_load").over(by_time))
-                  .withColumn("_has_prev_load", F.row_number().over(by_time) > 1)
-                  .select(key, ts, "_prev_load_value", "_has_prev_load"))
+    loads = (rows.where(F.col("_last_in_load"))
+                 .select(key, ts, F.col(value).alias("_last_of_load"))
+                 .withColumn("_prev_load_value", F.lag("_last_of_load").over(by_time))
+                 .withColumn("_has_prev_load", F.row_number().over(by_time) > 1)
+                 .select(key, ts, "_prev_load_value", "_has_prev_load"))
 
     joined = rows.join(loads, [key, ts], "inner")
     prev = F.when(F.col("_first_in_load"), F.col("_prev_load_value")).otherwise(F.col("_prev_in_load"))
     result = joined.withColumn(out, prev)
     if flag:
         result = result.withColumn(flag, ~F.col("_first_in_load") | F.col("_has_prev_load"))
-    return result.drop("_prev_in_load", "_first_in_load", "_prev_load_value", "_has_prev_load")
+    return result.drop("_prev_in_load", "_first_in_load", "_last_in_load", "_prev_load_value",
+                       "_has_prev_load")

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerscope.functions.json import is_empty_object, json_string, parse_json, parses
+from offerscope.functions.json import is_empty_object, json_string, one_row_if, parse_json, parses
 from offerscope.functions.text import UNKNOWN_NAME, utf8_bytes
 from offerscope.functions.time import month_of, ts_literal
 from offerscope.functions.url import listing_url_fields
@@ -124,10 +124,16 @@ def choose_documents(pages: DataFrame, fallback: bool = True) -> DataFrame:
     return chosen.select("*", *[c.alias(f"_{k}") for k, c in fields.items()])
 
 
+def _with_document(chosen: DataFrame) -> DataFrame:
+    """Rows of :func:`choose_documents` that have a document."""
+    cols = chosen.columns
+    row = F.struct(*[F.col(c) for c in cols])
+    return chosen.select(one_row_if(F.col("document").isNotNull(), row).alias("_r")).select("_r.*")
+
+
 def _documents(pages: DataFrame, fallback: bool = True) -> DataFrame:
     """Successful pages with their chosen document and URL fields."""
-    return choose_documents(pages.where(F.col("status") == 200), fallback).where(
-        F.col("document").isNotNull())
+    return _with_document(choose_documents(pages.where(F.col("status") == 200), fallback))
 
 
 def _fields(df: DataFrame) -> dict[str, Column]:
@@ -162,7 +168,7 @@ def document_meta(pages: DataFrame) -> DataFrame:
 def raw_rows(chosen: DataFrame, source: str = DEFAULT_SOURCE, as_of=None,
              with_url_info: bool = True) -> DataFrame:
     """Raw-layer rows from the output of :func:`choose_documents`."""
-    d = chosen.where(F.col("document").isNotNull())
+    d = _with_document(chosen)
     ts = ts_literal(as_of) if as_of is not None else F.col("fetched_at")
     f = _fields(d)
     if with_url_info:

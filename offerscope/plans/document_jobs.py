@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerscope.operators import documents, pages
-from offerscope.sources.tables import read_table
+from offerscope.sources.tables import read_documents
 
 # Keyword presets of the page health check: the watched brand and model, and
 # the price words in Russian and English.
@@ -15,11 +15,11 @@ CHECK_ANY_OF = ("цена", "price")
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "raw_listings")
+    return read_documents(spark, root, "raw_listings")
 
 
 def _pages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "fetched_pages")
+    return read_documents(spark, root, "fetched_pages")
 
 
 # --- stored documents -----------------------------------------------------------

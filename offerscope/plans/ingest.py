@@ -18,7 +18,7 @@ from offerscope.operators import datasets, documents, pages, quality
 from offerscope.schemas import LISTING_STATS_COLUMNS, RAW
 from offerscope.session import fresh_dir
 from offerscope.sources import layers
-from offerscope.sources.tables import read_table
+from offerscope.sources.tables import read_documents, read_table
 
 RAW_LAYER, OFFERS_LAYER, STATS_LAYER = "raw", "offers", "listing_stats"
 
@@ -75,7 +75,7 @@ def run_ingest(spark: SparkSession, fetched: DataFrame, root: str, as_of=None,
 def daily_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     """One scheduled load of all fetched pages into fresh layers; per-page outcomes."""
     out = fresh_dir(spark, "daily-ingest")
-    result = run_ingest(spark, read_table(spark, root, "fetched_pages"), out)
+    result = run_ingest(spark, read_documents(spark, root, "fetched_pages"), out)
     return result.outcomes
 
 
@@ -104,7 +104,7 @@ def single_source_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     """Existing raw documents plus newly fetched pages, expired and verified."""
     path = fresh_dir(spark, "single-source-raw")
     layers.append_layer(read_table(spark, root, "raw_listings"), path)
-    return single_source_ingest(spark, read_table(spark, root, "fetched_pages"), path,
+    return single_source_ingest(spark, read_documents(spark, root, "fetched_pages"), path,
                                 SINGLE_SOURCE_AS_OF)
 
 
@@ -122,4 +122,4 @@ def cheaper_in_latest_load(raw: DataFrame, seconds: int = 10, as_of=None,
 
 def cheaper_in_latest_load_job(spark: SparkSession, root: str) -> DataFrame:
     from offerscope.plans.offer_datasets import REPORT_TIME
-    return cheaper_in_latest_load(read_table(spark, root, "raw_listings"), as_of=REPORT_TIME)
+    return cheaper_in_latest_load(read_documents(spark, root, "raw_listings"), as_of=REPORT_TIME)
