@@ -9,6 +9,8 @@ layer stores no NULLs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,15 +34,18 @@ def _text(c: Column) -> Column:
 
 
 def flatten_offers(raw: DataFrame, source: str | None = DEFAULT_SOURCE, max_offers: int = MAX_OFFERS,
-                   pad: bool = True) -> DataFrame:
+                   pad: bool = True, latest_only: bool = False) -> DataFrame:
     """One offers-layer row per position ``1..min(offerCount, max_offers)``.
 
     Only documents of ``source`` (all when None) whose stated ``offerCount``
     reads as a positive integer give rows. The row count follows the stated
     count, not the array: positions past the array are padding rows with
-    ``''`` and 0, unless ``pad=False`` drops them. Output has the offers-layer
-    columns, ``month`` included.
+    ``''`` and 0, unless ``pad=False`` drops them. ``latest_only=True`` keeps
+    only documents stamped at the newest load time of the whole input, of any
+    source. Output has the offers-layer columns, ``month`` included.
     """
+    if latest_only:
+        raw = latest_raw(raw)
     rows = raw if source is None else raw.where(F.col("source") == source)
     doc = parse_json(F.col("raw_json"), PRODUCT)
     rows = rows.select("source", "query_dttm", "brand", "model", "body_id", doc.alias("d"))
@@ -79,12 +84,15 @@ def latest_raw(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("query_dttm") == global_max(raw, "query_dttm"))
 
 
-def extract_listing_stats(raw: DataFrame) -> DataFrame:
+def extract_listing_stats(raw: DataFrame, latest_only: bool = False) -> DataFrame:
     """One header row per document: stated count, low and high price.
 
     Values come from the document header, not from the listed offers, and are
     NULL when missing or not integers. Only the header is parsed.
+    ``latest_only=True`` keeps documents stamped at the newest load time.
     """
+    if latest_only:
+        raw = latest_raw(raw)
     head = parse_json(F.col("raw_json"), PRODUCT_HEADER)
     r = raw.select("query_dttm", "condition", "body_id", "model", "brand", head.alias("h"))
     return r.select(
@@ -160,15 +168,14 @@ def price_summary(raw: DataFrame) -> DataFrame:
     )
 
 
-def price_summary_by_seller(raw: DataFrame) -> DataFrame:
-    """Per seller over all documents: offers, mean, min and max price, and the
-    currency of the seller's first offer by time, position and currency text.
+def summarise_cars(cars: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Count, mean, min and max price of listed offers per ``by`` group, with
+    the currency of each group's first offer by time, position and currency.
 
-    A single aggregate, combined map-side, so a dominant seller does not
-    concentrate in one task.
+    One aggregate, combined map-side, so a dominant group (a large dealer)
+    does not concentrate in one task.
     """
-    cars = extract_cars(raw)
-    return cars.groupBy("seller").agg(
+    return cars.groupBy(*by).agg(
         F.count(F.lit(1)).alias("cars"),
         F.avg(F.col("price").cast("double")).alias("mean_price"),
         F.min("price").alias("min_price"),
@@ -177,6 +184,12 @@ def price_summary_by_seller(raw: DataFrame) -> DataFrame:
     )
 
 
+def price_summary_by_seller(raw: DataFrame) -> DataFrame:
+    """Per seller over all documents: offers, mean, min and max price, and the
+    currency of the seller's first offer."""
+    return summarise_cars(extract_cars(raw), ["seller"])
+
+
 def product_summary(raw: DataFrame) -> DataFrame:
     """Per parsable document: stated count, low and high price, currency,
     rating value and review count.

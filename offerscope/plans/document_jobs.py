@@ -33,7 +33,7 @@ def flatten_offers_unpadded_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flatten_latest_batch_job(spark: SparkSession, root: str) -> DataFrame:
-    return documents.flatten_offers(documents.latest_raw(_raw(spark, root)))
+    return documents.flatten_offers(_raw(spark, root), latest_only=True)
 
 
 def extract_listing_stats_job(spark: SparkSession, root: str) -> DataFrame:
@@ -41,7 +41,7 @@ def extract_listing_stats_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def listing_stats_latest_job(spark: SparkSession, root: str) -> DataFrame:
-    return documents.extract_listing_stats(documents.latest_raw(_raw(spark, root)))
+    return documents.extract_listing_stats(_raw(spark, root), latest_only=True)
 
 
 def extract_cars_job(spark: SparkSession, root: str) -> DataFrame:
