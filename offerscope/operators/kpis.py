@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerscope.operators.history import SEGMENT, TS, URL
+from offerscope.functions.time import global_max
+from offerscope.operators.datasets import latest_snapshot
+from offerscope.operators.history import SEGMENT, TS, URL, price_history
 
 
 def _listed(offers: DataFrame) -> DataFrame:
@@ -56,3 +58,65 @@ def model_liquidity(offers: DataFrame, k: int = 10) -> DataFrame:
     top = per_model.orderBy(*order).limit(k)
     return top.select("brand", "model", "gone_offers", "mean_days_listed",
                       F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"))
+
+
+def stale_segments(offers: DataFrame) -> DataFrame:
+    """Segments whose newest snapshot is at least one calendar day older than
+    the newest load of all: pages that stopped loading.
+
+    ``days_behind`` counts midnights between the segment's last load and the
+    newest load; ``last_offers`` is the number of distinct listed offers in
+    the segment's last snapshot.
+    """
+    newest = global_max(offers)
+    snap = latest_snapshot(offers).groupBy(*SEGMENT).agg(
+        F.max(TS).alias("last_load"),
+        F.count_distinct(F.when(F.col(URL) != "", F.col(URL))).alias("last_offers"))
+    behind = F.datediff(F.to_date(newest), F.to_date("last_load")).cast("bigint")
+    return (snap.select(*SEGMENT, "last_load", newest.alias("newest_load"),
+                        behind.alias("days_behind"), "last_offers")
+                .where(F.col("days_behind") >= 1))
+
+
+def segment_turnover(offers: DataFrame) -> DataFrame:
+    """Per segment and load day: offers listed, offers that appeared since the
+    segment's previous load day and offers that left since then.
+
+    Works on distinct (segment, day, offer) rows; an offer's previous and next
+    days come from a window per (segment, offer), the segment's previous and
+    next load days from a window over the compact (segment, day) table.
+    """
+    day = F.to_date(TS)
+    seen = _listed(offers).groupBy(*SEGMENT, URL, day.alias("day")).agg(F.count(F.lit(1)).alias("_n"))
+    by_seg = Window.partitionBy(*SEGMENT).orderBy("day")
+    days = (seen.select(*SEGMENT, "day").distinct()
+                .withColumn("prev_day", F.lag("day").over(by_seg))
+                .withColumn("next_day", F.lead("day").over(by_seg)))
+    by_offer = Window.partitionBy(*SEGMENT, URL).orderBy("day")
+    marked = (seen.withColumn("url_prev", F.lag("day").over(by_offer))
+                  .withColumn("url_next", F.lead("day").over(by_offer))
+                  .join(days, [*SEGMENT, "day"], "inner"))
+    appeared = F.col("url_prev").isNull() | (F.col("url_prev") != F.col("prev_day"))
+    leaves = F.col("next_day").isNotNull() & (
+        F.col("url_next").isNull() | (F.col("url_next") != F.col("next_day")))
+    per_day = marked.groupBy(*SEGMENT, "day").agg(
+        F.count(F.lit(1)).alias("listed"),
+        F.count_if(appeared).alias("appeared"))
+    gone = (marked.where(leaves).groupBy(*SEGMENT, F.col("next_day").alias("day"))
+                  .agg(F.count(F.lit(1)).alias("gone")))
+    return (per_day.join(gone, [*SEGMENT, "day"], "left")
+                   .select(*SEGMENT, "day", "listed", "appeared",
+                           F.coalesce(F.col("gone"), F.lit(0)).cast("bigint").alias("gone")))
+
+
+def dealer_price_moves(offers: DataFrame) -> DataFrame:
+    """Per dealer and day: observations of listed offers, price drops, price
+    rises and the mean percent change of the observations whose price moved
+    from a positive previous price (NULL when none moved)."""
+    h = price_history(_listed(offers))
+    moved = (F.col("previous_price") > 0) & (F.col("price_change") != 0)
+    return (h.groupBy("creator_name", F.to_date(TS).alias("day"))
+             .agg(F.count(F.lit(1)).alias("observations"),
+                  F.count_if(F.col("is_price_drop") == 1).alias("drops"),
+                  F.count_if((F.col("previous_price") > 0) & (F.col("price_change") > 0)).alias("rises"),
+                  F.avg(F.when(moved, F.col("price_change_percent"))).alias("mean_change_percent")))

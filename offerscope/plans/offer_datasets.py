@@ -351,3 +351,72 @@ SELECT brand, model, gone_offers, mean_days_listed,
        CAST(row_number() OVER (ORDER BY mean_days_listed, brand, model) AS INTEGER) AS rank
 FROM g ORDER BY rank LIMIT 10
 """
+
+
+# --- load monitoring and market movement ---------------------------------------------
+
+def stale_segments_job(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.stale_segments(_offers(spark, root))
+
+
+STALE_SEGMENTS_SQL = """
+WITH last AS (SELECT brand, model, body_id, max(query_dttm) AS last_load
+              FROM offer_rows GROUP BY brand, model, body_id),
+snap AS (SELECT l.brand, l.model, l.body_id, l.last_load,
+                count(DISTINCT CASE WHEN o.offer_url <> '' THEN o.offer_url END) AS last_offers
+         FROM last l JOIN offer_rows o ON o.brand = l.brand AND o.model = l.model
+              AND o.body_id = l.body_id AND o.query_dttm = l.last_load
+         GROUP BY l.brand, l.model, l.body_id, l.last_load),
+n AS (SELECT max(query_dttm) AS newest_load FROM offer_rows)
+SELECT brand, model, body_id, last_load, newest_load,
+       CAST(date_diff('day', CAST(last_load AS DATE), CAST(newest_load AS DATE)) AS BIGINT) AS days_behind,
+       last_offers
+FROM snap, n
+WHERE date_diff('day', CAST(last_load AS DATE), CAST(newest_load AS DATE)) >= 1
+"""
+
+
+def segment_turnover_job(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.segment_turnover(_offers(spark, root))
+
+
+SEGMENT_TURNOVER_SQL = """
+WITH s AS (SELECT DISTINCT brand, model, body_id, offer_url, CAST(query_dttm AS DATE) AS day
+           FROM offer_rows WHERE offer_url <> ''),
+d AS (SELECT brand, model, body_id, day,
+             lag(day) OVER (PARTITION BY brand, model, body_id ORDER BY day) AS prev_day
+      FROM (SELECT DISTINCT brand, model, body_id, day FROM s)),
+cur AS (SELECT d.brand, d.model, d.body_id, d.day, d.prev_day, s.offer_url
+        FROM d JOIN s ON s.brand = d.brand AND s.model = d.model AND s.body_id = d.body_id
+             AND s.day = d.day)
+SELECT c.brand, c.model, c.body_id, c.day, count(*) AS listed,
+       count(*) FILTER (WHERE NOT EXISTS (
+           SELECT 1 FROM s p WHERE p.brand = c.brand AND p.model = c.model AND p.body_id = c.body_id
+             AND p.offer_url = c.offer_url AND p.day = c.prev_day)) AS appeared,
+       (SELECT count(*) FROM s p WHERE p.brand = c.brand AND p.model = c.model
+             AND p.body_id = c.body_id AND p.day = any_value(c.prev_day)
+             AND NOT EXISTS (SELECT 1 FROM s q WHERE q.brand = p.brand AND q.model = p.model
+                             AND q.body_id = p.body_id AND q.offer_url = p.offer_url
+                             AND q.day = c.day)) AS gone
+FROM cur c GROUP BY c.brand, c.model, c.body_id, c.day
+"""
+
+
+def dealer_price_moves_job(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.dealer_price_moves(_offers(spark, root))
+
+
+DEALER_PRICE_MOVES_SQL = f"""
+WITH l AS (SELECT * FROM offer_rows WHERE offer_url <> ''),
+h AS (SELECT *, coalesce(lag(offer_price) OVER (PARTITION BY offer_url
+                         ORDER BY query_dttm, offer_number, offer_price), 0) AS prev FROM l),
+c AS (SELECT creator_name, CAST(query_dttm AS DATE) AS day, prev, offer_price - prev AS ch,
+             CASE WHEN prev > 0 THEN round_even(CAST((offer_price - prev) * 100 AS DOUBLE) / prev * 100, 0) / 100
+                  ELSE 0.0 END AS pct
+      FROM h)
+SELECT creator_name, day, count(*) AS observations,
+       count(*) FILTER (WHERE prev > 0 AND ch < 0) AS drops,
+       count(*) FILTER (WHERE prev > 0 AND ch > 0) AS rises,
+       avg(CASE WHEN prev > 0 AND ch <> 0 THEN pct END) AS mean_change_percent
+FROM c GROUP BY creator_name, day
+"""

@@ -30,6 +30,9 @@ CASES = [
     ("load_dealers", od.load_dealers_job, od.LOAD_DEALERS_SQL),
     ("price_trend", od.price_trend_job, od.PRICE_TREND_SQL),
     ("model_liquidity", od.model_liquidity_job, od.MODEL_LIQUIDITY_SQL),
+    ("stale_segments", od.stale_segments_job, od.STALE_SEGMENTS_SQL),
+    ("segment_turnover", od.segment_turnover_job, od.SEGMENT_TURNOVER_SQL),
+    ("dealer_price_moves", od.dealer_price_moves_job, od.DEALER_PRICE_MOVES_SQL),
 ]
 
 
