@@ -120,3 +120,24 @@ def dealer_price_moves(offers: DataFrame) -> DataFrame:
                   F.count_if(F.col("is_price_drop") == 1).alias("drops"),
                   F.count_if((F.col("previous_price") > 0) & (F.col("price_change") > 0)).alias("rises"),
                   F.avg(F.when(moved, F.col("price_change_percent"))).alias("mean_change_percent")))
+
+
+def relisting_gaps(offers: DataFrame) -> DataFrame:
+    """Offers that vanished from their segment's listings and came back.
+
+    One row per absence: the last day the offer was seen before it, the day
+    it was seen again, and how many load days of its segment it missed.
+    """
+    day = F.to_date(TS)
+    seen = _listed(offers).groupBy(*SEGMENT, URL, day.alias("day")).agg(F.count(F.lit(1)).alias("_n"))
+    by_seg = Window.partitionBy(*SEGMENT).orderBy("day")
+    days = (seen.select(*SEGMENT, "day").distinct()
+                .withColumn("load_index", F.row_number().over(by_seg)))
+    by_offer = Window.partitionBy(*SEGMENT, URL).orderBy("day")
+    marked = (seen.join(days, [*SEGMENT, "day"], "inner")
+                  .withColumn("seen_again_day", F.lead("day").over(by_offer))
+                  .withColumn("_next_index", F.lead("load_index").over(by_offer)))
+    missed = F.col("_next_index") - F.col("load_index") - 1
+    return (marked.where(missed > 0)
+                  .select(URL, *SEGMENT, F.col("day").alias("last_seen_day"), "seen_again_day",
+                          missed.cast("bigint").alias("missed_loads")))

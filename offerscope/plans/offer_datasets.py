@@ -420,3 +420,23 @@ SELECT creator_name, day, count(*) AS observations,
        avg(CASE WHEN prev > 0 AND ch <> 0 THEN pct END) AS mean_change_percent
 FROM c GROUP BY creator_name, day
 """
+
+
+def relisting_gaps_job(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.relisting_gaps(_offers(spark, root))
+
+
+RELISTING_GAPS_SQL = """
+WITH s AS (SELECT DISTINCT brand, model, body_id, offer_url, CAST(query_dttm AS DATE) AS day
+           FROM offer_rows WHERE offer_url <> ''),
+d AS (SELECT brand, model, body_id, day,
+             row_number() OVER (PARTITION BY brand, model, body_id ORDER BY day) AS idx
+      FROM (SELECT DISTINCT brand, model, body_id, day FROM s)),
+m AS (SELECT s.offer_url, s.brand, s.model, s.body_id, s.day, d.idx,
+             lead(s.day) OVER (PARTITION BY s.brand, s.model, s.body_id, s.offer_url ORDER BY s.day) AS nd,
+             lead(d.idx) OVER (PARTITION BY s.brand, s.model, s.body_id, s.offer_url ORDER BY s.day) AS ni
+      FROM s JOIN d ON s.brand = d.brand AND s.model = d.model AND s.body_id = d.body_id AND s.day = d.day)
+SELECT offer_url, brand, model, body_id, day AS last_seen_day, nd AS seen_again_day,
+       CAST(ni - idx - 1 AS BIGINT) AS missed_loads
+FROM m WHERE ni - idx - 1 > 0
+"""

@@ -33,6 +33,7 @@ CASES = [
     ("stale_segments", od.stale_segments_job, od.STALE_SEGMENTS_SQL),
     ("segment_turnover", od.segment_turnover_job, od.SEGMENT_TURNOVER_SQL),
     ("dealer_price_moves", od.dealer_price_moves_job, od.DEALER_PRICE_MOVES_SQL),
+    ("relisting_gaps", od.relisting_gaps_job, od.RELISTING_GAPS_SQL),
 ]
 
 
