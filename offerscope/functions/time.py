@@ -33,10 +33,23 @@ def seconds(n: int) -> Column:
     return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(n))
 
 
-def global_max(df: DataFrame, column: str = "query_dttm") -> Column:
+def global_max(df: DataFrame, column: str = "query_dttm", month_column: str | None = None) -> Column:
     """The maximum of a column over a whole DataFrame, as a scalar subquery.
 
     Catalyst runs the subquery first and compares every row with its single
-    value; nothing is collected to the Python side.
+    value; nothing is collected to the Python side. On a layer partitioned by
+    ``month_column`` (the ``yyyyMM`` of ``column``), the maximum is looked up
+    in the newest month partition only.
     """
-    return df.select(F.max(column)).scalar()
+    if month_column is None:
+        return df.select(F.max(column)).scalar()
+    newest_month = df.select(F.max(month_column)).scalar()
+    return df.where(F.col(month_column) == newest_month).select(F.max(column)).scalar()
+
+
+def since_month(bound: Column, month_column: str | None) -> Column:
+    """A partition bound implied by ``ts >= bound`` on a month-partitioned layer,
+    or TRUE without one. Redundant for the rows, it lets the scan skip months."""
+    if month_column is None:
+        return F.lit(True)
+    return F.col(month_column) >= month_of(bound)

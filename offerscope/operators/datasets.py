@@ -44,7 +44,8 @@ PRICE_CHANGE_COLUMNS = (
 
 def price_changes(offers: DataFrame, seconds: int = 10, include_first: bool = True,
                   as_of=None, inclusive: bool = True,
-                  order: Sequence[str] = OBSERVATION_ORDER) -> DataFrame:
+                  order: Sequence[str] = OBSERVATION_ORDER,
+                  month_column: str | None = None) -> DataFrame:
     """Each row of the latest load beside its offer's previous observation.
 
     The look-back runs over all history before the recency filter; a first
@@ -52,7 +53,7 @@ def price_changes(offers: DataFrame, seconds: int = 10, include_first: bool = Tr
     no drop. ``include_first=False`` drops rows that have no earlier row of
     their URL at all. Unchanged prices, padding and duplicate rows stay.
     """
-    rows = recent_with_previous(offers, seconds, inclusive, order)
+    rows = recent_with_previous(offers, seconds, inclusive, order, month_column)
     if not include_first:
         rows = rows.where(F.col("seen_before"))
     ch = change_columns(F.col("offer_price"), F.col("previous_price"))
@@ -67,14 +68,14 @@ def price_changes(offers: DataFrame, seconds: int = 10, include_first: bool = Tr
     )
 
 
-def active_offers(offers: DataFrame, as_of=None) -> DataFrame:
+def active_offers(offers: DataFrame, as_of=None, month_column: str | None = None) -> DataFrame:
     """Offers seen on the latest day with first/last seen, age and current state.
 
     Every offer of the latest day is listed, old or new; a relisted offer keeps
     its first date. ``days_since_first`` counts midnights between the two
     dates.
     """
-    state = current_state(offers)
+    state = current_state(offers, month_column)
     first = first_seen(offers)
     j = state.join(first, URL, "inner")
     return j.select(
@@ -94,7 +95,7 @@ GEO_COLUMNS = ("creator_name", "creator_name_length", "brand", "model", "body_id
 
 
 def dealer_geo(offers: DataFrame, dealers: DataFrame, model: str | None = "m3",
-               seconds: int = 10) -> DataFrame:
+               seconds: int = 10, month_column: str | None = None) -> DataFrame:
     """Per dealer and segment in the latest load: rows, distinct offers,
     regional minimum price and location.
 
@@ -103,7 +104,7 @@ def dealer_geo(offers: DataFrame, dealers: DataFrame, model: str | None = "m3",
     per (region, dealer, segment); ``min_price`` is per (region, segment), so
     it is a regional minimum. Unmatched dealers fall into region ``''``.
     """
-    rows = recent(offers, seconds, inclusive=False)
+    rows = recent(offers, seconds, inclusive=False, month_column=month_column)
     if model is not None:
         rows = rows.where(F.col("model") == model)
     joined = enrich_dealers(rows, dealers)
@@ -129,12 +130,13 @@ def dealer_geo(offers: DataFrame, dealers: DataFrame, model: str | None = "m3",
     return out.orderBy(F.col("total_offers").desc())
 
 
-def region_distribution(offers: DataFrame, dealers: DataFrame, seconds: int = 10) -> DataFrame:
+def region_distribution(offers: DataFrame, dealers: DataFrame, seconds: int = 10,
+                        month_column: str | None = None) -> DataFrame:
     """Offers per region in the latest load and each region's share of them.
 
     Padding rows are left out; a row matching two lookup rows counts twice.
     """
-    rows = recent(offers, seconds, inclusive=False).where(F.col(URL) != "")
+    rows = recent(offers, seconds, inclusive=False, month_column=month_column).where(F.col(URL) != "")
     joined = enrich_dealers(rows, dealers)
     per_region = joined.groupBy("iso_code").agg(F.count(F.lit(1)).alias("offers"))
     total = per_region.select(F.sum("offers")).scalar()

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerscope.functions.text import percent
-from offerscope.functions.time import global_max, seconds as seconds_interval
+from offerscope.functions.time import global_max, seconds as seconds_interval, since_month
 from offerscope.operators.joins import lookup_join
 from offerscope.operators.ordering import with_previous
 
@@ -40,30 +40,37 @@ def apply_filters(offers: DataFrame, brand: Sequence[str] | None = None,
     return out
 
 
-def latest_batch(df: DataFrame, ts: str = TS) -> DataFrame:
+# Every function below that looks at the newest rows takes ``month_column``:
+# on a layer partitioned by the yyyyMM of the load time, pass its name and
+# the scans read only the months the answer can come from.
+
+
+def latest_batch(df: DataFrame, ts: str = TS, month_column: str | None = None) -> DataFrame:
     """Rows stamped at the single newest time of the whole DataFrame."""
-    return df.where(F.col(ts) == global_max(df, ts))
+    newest = global_max(df, ts, month_column)
+    return df.where((F.col(ts) == newest) & since_month(newest, month_column))
 
 
-def recent(df: DataFrame, seconds: int = 10, inclusive: bool = True, ts: str = TS) -> DataFrame:
+def recent(df: DataFrame, seconds: int = 10, inclusive: bool = True, ts: str = TS,
+           month_column: str | None = None) -> DataFrame:
     """Rows within ``seconds`` of the newest time.
 
     ``inclusive=True`` keeps a row exactly ``seconds`` before the newest time
     (the price dataset's rule); ``inclusive=False`` drops it (the geography
     dataset's rule).
     """
-    bound = global_max(df, ts) - seconds_interval(seconds)
+    bound = global_max(df, ts, month_column) - seconds_interval(seconds)
     cond = F.col(ts) >= bound if inclusive else F.col(ts) > bound
-    return df.where(cond)
+    return df.where(cond & since_month(bound, month_column))
 
 
-def latest_day(df: DataFrame, ts: str = TS) -> DataFrame:
+def latest_day(df: DataFrame, ts: str = TS, month_column: str | None = None) -> DataFrame:
     """Rows on the newest calendar date of the zone-less timestamps."""
-    day = F.to_date(global_max(df, ts))
+    day = F.to_date(global_max(df, ts, month_column))
     start = day.cast("timestamp_ntz")
     end = F.date_add(day, 1).cast("timestamp_ntz")
     # A range on the raw column keeps the predicate pushable to the scan.
-    return df.where((F.col(ts) >= start) & (F.col(ts) < end))
+    return df.where((F.col(ts) >= start) & (F.col(ts) < end) & since_month(start, month_column))
 
 
 def with_previous_price(offers: DataFrame, order: Sequence[str] = OBSERVATION_ORDER) -> DataFrame:
@@ -104,7 +111,8 @@ def price_history(offers: DataFrame) -> DataFrame:
 
 
 def recent_with_previous(offers: DataFrame, seconds: int = 10, inclusive: bool = True,
-                         order: Sequence[str] = OBSERVATION_ORDER) -> DataFrame:
+                         order: Sequence[str] = OBSERVATION_ORDER,
+                         month_column: str | None = None) -> DataFrame:
     """Rows of the latest load with ``previous_price`` over all history.
 
     Equal to filtering :func:`with_previous_price` to the recency window, but
@@ -115,8 +123,8 @@ def recent_with_previous(offers: DataFrame, seconds: int = 10, inclusive: bool =
 
     Adds ``previous_price`` (0 for a first sighting) and ``seen_before``.
     """
-    bound = global_max(offers, TS) - seconds_interval(seconds)
-    is_recent = F.col(TS) >= bound if inclusive else F.col(TS) > bound
+    bound = global_max(offers, TS, month_column) - seconds_interval(seconds)
+    is_recent = (F.col(TS) >= bound if inclusive else F.col(TS) > bound) & since_month(bound, month_column)
     cols = offers.columns
     recent_rows = offers.where(is_recent)
     last_key = F.struct(F.col(TS), *[F.col(c) for c in order])
@@ -139,13 +147,13 @@ def first_seen(offers: DataFrame) -> DataFrame:
 CURRENT_STATE_KEY = (URL, "brand", "image_url", "model", "body_id", "product_name")
 
 
-def current_state(offers: DataFrame) -> DataFrame:
+def current_state(offers: DataFrame, month_column: str | None = None) -> DataFrame:
     """On the latest day: newest time, price, availability and dealer per offer and photo.
 
     Groups by URL, brand, photo, model, body and product name. All four values
     come from the group's last row by time, position and price.
     """
-    day = latest_day(offers)
+    day = latest_day(offers, month_column=month_column)
     last = F.max_by(
         F.struct(F.col(TS).alias("t"), F.col("offer_price").alias("p"),
                  F.col("availability").alias("a"), F.col("creator_name").alias("c")),

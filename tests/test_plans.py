@@ -73,3 +73,23 @@ def test_replayed_micro_batch_adds_nothing(spark, sf001, tmp_path):
     expected = brute.flatten(brute.rows(sf001, "raw_listings"))
     got = spark.read.parquet(f"{out}/offers").select(*OFFERS.fieldNames())
     assert_same_rows(spark_rows(got), expected, "replayed")
+
+
+def test_month_bound_on_layers_prunes_and_keeps_results(spark, sf001, tmp_path):
+    from offerscope.operators import alerts, datasets, history
+    path = str(tmp_path / "layer")
+    layers.append_layer(spark.read.parquet(f"{sf001}/offer_rows.parquet"), path)
+    layer = layers.read_layer(spark, path, OFFERS)
+    dealers = spark.read.parquet(f"{sf001}/dealer_guide.parquet")
+    pairs = [
+        (lambda m: history.recent(layer, 10, month_column=m)),
+        (lambda m: history.latest_batch(layer, month_column=m)),
+        (lambda m: history.latest_day(layer, month_column=m)),
+        (lambda m: datasets.price_changes(layer, as_of="2025-12-18 14:00:00", month_column=m)),
+        (lambda m: datasets.dealer_geo(layer, dealers, month_column=m)),
+        (lambda m: alerts.daily_digest(layer, as_of="2025-12-18 14:00:00", month_column=m)),
+    ]
+    for build in pairs:
+        assert_same_rows(spark_rows(build("month")), spark_rows(build(None)), "month bound")
+    plan = executed(history.recent(layer, 10, month_column="month"))
+    assert re.search(r"PartitionFilters: \[isnotnull\(month#\d+\), \(month#\d+ >= .*Subquery", plan)
