@@ -29,11 +29,10 @@ def with_month(df: DataFrame, ts: str = TS) -> DataFrame:
 def append_layer(df: DataFrame, path: str, ts: str = TS) -> None:
     """Append rows to a month-partitioned layer, sorted by time within each file.
 
-    ``month`` is derived from the load time when missing. Existing files are
-    never rewritten or removed.
+    ``month`` is always derived from the load time, so partitions and times
+    agree. Existing files are never rewritten or removed.
     """
-    if "month" not in df.columns:
-        df = with_month(df, ts)
+    df = with_month(df, ts)
     (df.repartitionByRange("month", ts)
        .sortWithinPartitions("month", ts)
        .write.mode("append").partitionBy("month").parquet(path))

@@ -86,7 +86,6 @@ def stream_alerts(spark: SparkSession, offers_landing: str, out_path: str, check
     a Parquet sink at ``out_path``; the file sink's log makes output exactly-once."""
     stream = spark.readStream.schema(OFFERS).parquet(offers_landing)
     writer = (alert_rows(stream).writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", out_path)
-              .queryName("offer_alerts"))
+              .option("checkpointLocation", checkpoint).option("path", out_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

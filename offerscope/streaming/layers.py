@@ -19,11 +19,8 @@ from offerscope.sources.layers import with_month
 from offerscope.streaming.sinks import write_batch
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool,
-           name: str | None) -> StreamingQuery:
+def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    if name:
-        writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -51,7 +48,7 @@ def maintain_layers(spark: SparkSession, raw_landing: str, root: str, checkpoint
         finally:
             rows.unpersist()
 
-    return _start(stream, handle, checkpoint, available_now, "maintain_layers")
+    return _start(stream, handle, checkpoint, available_now)
 
 
 def ingest_pages(spark: SparkSession, pages_landing: str, root: str, checkpoint: str,
@@ -76,4 +73,4 @@ def ingest_pages(spark: SparkSession, pages_landing: str, root: str, checkpoint:
         finally:
             chosen.unpersist()
 
-    return _start(stream, handle, checkpoint, available_now, "ingest_pages")
+    return _start(stream, handle, checkpoint, available_now)
