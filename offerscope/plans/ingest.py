@@ -7,6 +7,7 @@ outcome row with ``parsed`` false instead of failing the load.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -39,7 +40,8 @@ def stats_rows(raw: DataFrame) -> DataFrame:
 
 
 def run_ingest(spark: SparkSession, fetched: DataFrame, root: str, as_of=None,
-               source: str = documents.DEFAULT_SOURCE, retention_days: int | None = None) -> LoadResult:
+               source: str = documents.DEFAULT_SOURCE, retention_days: int | None = None,
+               load_id: int | None = None) -> LoadResult:
     """Load fetched pages into the raw, offers and listing-stats layers under ``root``.
 
     Each usable page (status 200 with a chosen document) gives one raw row;
@@ -49,16 +51,30 @@ def run_ingest(spark: SparkSession, fetched: DataFrame, root: str, as_of=None,
     outcomes are written to ``{root}/outcomes``, so the returned frames read
     stored tables. With ``retention_days`` the raw layer is expired afterwards,
     relative to ``as_of`` or, without it, the newest load time.
+
+    With a ``load_id`` every layer gets ``month=…/load_id=…`` partitions
+    written with dynamic overwrite: running the same load again (after a
+    driver failure, say) replaces its own rows instead of adding them twice.
+    Without one, rows are appended.
     """
-    raw_path, offers_path, stats_path, outcomes_path = (
-        f"{root}/{RAW_LAYER}", f"{root}/{OFFERS_LAYER}", f"{root}/{STATS_LAYER}", f"{root}/outcomes")
+    raw_path, offers_path, stats_path = (f"{root}/{RAW_LAYER}", f"{root}/{OFFERS_LAYER}",
+                                         f"{root}/{STATS_LAYER}")
+    run = load_id if load_id is not None else uuid.uuid4().hex
+    outcomes_path = f"{root}/outcomes/run={run}"
+
+    def write(df: DataFrame, path: str) -> None:
+        if load_id is None:
+            layers.append_layer(df, path)
+        else:
+            layers.replace_load(df, path, load_id)
+
     chosen = pages.choose_documents(fetched).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         raw = pages.raw_rows(chosen, source, as_of)
-        layers.append_layer(raw, raw_path)
-        layers.append_layer(documents.flatten_offers(raw, source=source), offers_path)
-        layers.append_layer(stats_rows(raw), stats_path)
-        pages.outcome_rows(chosen).write.mode("append").parquet(outcomes_path)
+        write(raw, raw_path)
+        write(documents.flatten_offers(raw, source=source), offers_path)
+        write(stats_rows(raw), stats_path)
+        pages.outcome_rows(chosen).write.mode("overwrite").parquet(outcomes_path)
     finally:
         chosen.unpersist()
     outcomes = spark.read.parquet(outcomes_path)

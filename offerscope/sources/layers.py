@@ -38,6 +38,23 @@ def append_layer(df: DataFrame, path: str, ts: str = TS) -> None:
        .write.mode("append").partitionBy("month").parquet(path))
 
 
+def replace_load(df: DataFrame, path: str, load_id, column: str = "load_id", ts: str = TS) -> None:
+    """Write one load's rows into ``month=…/{column}=…`` partitions, replacing
+    whatever an earlier attempt of the same load wrote there.
+
+    Dynamic partition overwrite touches only the partitions this load writes,
+    so re-running a failed or replayed load never duplicates rows.
+    """
+    (with_month(df, ts)
+       .withColumn(column, F.lit(load_id).cast("bigint"))
+       .repartitionByRange("month", ts)
+       .sortWithinPartitions("month", ts)
+       .write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic")
+       .partitionBy("month", column)
+       .parquet(path))
+
+
 def read_layer(spark: SparkSession, path: str, schema: T.StructType, since=None,
                ts: str = TS) -> DataFrame:
     """Scan a layer, optionally from ``since`` on.

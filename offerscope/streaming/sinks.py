@@ -9,20 +9,12 @@ replaces exactly what the first attempt wrote and never duplicates it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from offerscope.sources.layers import with_month
+from offerscope.sources.layers import replace_load
 
 BATCH_COLUMN = "batch_id"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, ts: str = "query_dttm") -> None:
     """Write one micro-batch's rows into ``month=…/batch_id=…`` partitions."""
-    if "month" not in df.columns:
-        df = with_month(df, ts)
-    (df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-       .sortWithinPartitions("month", ts)
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy("month", BATCH_COLUMN)
-       .parquet(path))
+    replace_load(df, path, batch_id, column=BATCH_COLUMN, ts=ts)

@@ -87,3 +87,18 @@ def test_cheaper_in_latest_load(spark, root):
     got = spark_rows(ingest.cheaper_in_latest_load_job(spark, root))
     assert_same_rows(got, expected, "cheaper")
 
+
+
+def test_rerun_of_a_load_replaces_its_rows(spark, sf001):
+    out = fresh_dir(spark, "ingest-rerun")
+    fetched = spark.read.parquet(f"{sf001}/fetched_pages.parquet")
+    first = ingest.run_ingest(spark, fetched, out, load_id=7).report.collect()
+    n_raw = spark.read.parquet(f"{out}/raw").count()
+    n_offers = spark.read.parquet(f"{out}/offers").count()
+    again = ingest.run_ingest(spark, fetched, out, load_id=7)
+    assert spark.read.parquet(f"{out}/raw").count() == n_raw
+    assert spark.read.parquet(f"{out}/offers").count() == n_offers
+    assert again.verification.collect()[0]["total_rows"] == n_raw
+    assert first == again.report.collect()
+    ingest.run_ingest(spark, fetched, out, load_id=8)
+    assert spark.read.parquet(f"{out}/raw").count() == 2 * n_raw
