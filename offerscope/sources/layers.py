@@ -38,17 +38,21 @@ def append_layer(df: DataFrame, path: str, ts: str = TS) -> None:
        .write.mode("append").partitionBy("month").parquet(path))
 
 
-def replace_load(df: DataFrame, path: str, load_id, column: str = "load_id", ts: str = TS) -> None:
+def replace_load(df: DataFrame, path: str, load_id, column: str = "load_id", ts: str = TS,
+                 cluster: bool = True) -> None:
     """Write one load's rows into ``month=…/{column}=…`` partitions, replacing
     whatever an earlier attempt of the same load wrote there.
 
     Dynamic partition overwrite touches only the partitions this load writes,
-    so re-running a failed or replayed load never duplicates rows.
+    so re-running a failed or replayed load never duplicates rows. With
+    ``cluster`` the rows are first range-partitioned by time, as in
+    :func:`append_layer`; without it each task writes its own rows, sorted,
+    which suits small micro-batches.
     """
-    (with_month(df, ts)
-       .withColumn(column, F.lit(load_id).cast("bigint"))
-       .repartitionByRange("month", ts)
-       .sortWithinPartitions("month", ts)
+    rows = with_month(df, ts).withColumn(column, F.lit(load_id).cast("bigint"))
+    if cluster:
+        rows = rows.repartitionByRange("month", ts)
+    (rows.sortWithinPartitions("month", ts)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy("month", column)

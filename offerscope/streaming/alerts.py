@@ -45,8 +45,10 @@ def _percent(change: int, previous: int) -> float:
 
 
 def _alerts_for_url(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["query_dttm", "offer_number", "offer_price"], kind="mergesort")
+    parts = list(batches)
+    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    if len(rows) > 1:
+        rows = rows.sort_values(["query_dttm", "offer_number", "offer_price"], kind="mergesort")
     if state.exists:
         last_ts, last_number, last_price, first_ts = state.get
         seen = True
@@ -54,20 +56,22 @@ def _alerts_for_url(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
         last_ts = last_number = last_price = first_ts = None
         seen = False
     out = []
-    for r in rows.itertuples(index=False):
+    ts_col, n_col, p_col = rows["query_dttm"].tolist(), rows["offer_number"].tolist(), rows["offer_price"].tolist()
+    for i, (ts, n, price) in enumerate(zip(ts_col, n_col, p_col)):
+        kind = prev = None
         if not seen:
-            out.append(("new_offer", r.offer_url, r.brand, r.model, r.body_id, r.product_name,
-                        r.creator_name, r.query_dttm, 0, int(r.offer_price), int(r.offer_price), 0.0))
-            seen, first_ts = True, r.query_dttm
-        elif last_price is not None and last_price > 0 and r.offer_price < last_price:
-            change = int(r.offer_price) - int(last_price)
-            out.append(("price_drop", r.offer_url, r.brand, r.model, r.body_id, r.product_name,
-                        r.creator_name, r.query_dttm, int(last_price), int(r.offer_price), change,
-                        _percent(change, int(last_price))))
-        newer = (last_ts is None
-                 or (r.query_dttm, r.offer_number, r.offer_price) >= (last_ts, last_number, last_price))
-        if newer:
-            last_ts, last_number, last_price = r.query_dttm, int(r.offer_number), int(r.offer_price)
+            kind, prev = "new_offer", 0
+            seen, first_ts = True, ts
+        elif last_price is not None and last_price > 0 and price < last_price:
+            kind, prev = "price_drop", int(last_price)
+        if kind is not None:
+            r = rows.iloc[i]
+            change = int(price) - prev
+            pct = _percent(change, prev) if kind == "price_drop" else 0.0
+            out.append((kind, r["offer_url"], r["brand"], r["model"], r["body_id"], r["product_name"],
+                        r["creator_name"], ts, prev, int(price), change, pct))
+        if last_ts is None or (ts, n, price) >= (last_ts, last_number, last_price):
+            last_ts, last_number, last_price = ts, int(n), int(price)
     state.update((last_ts, last_number, last_price, first_ts))
     if out:
         yield pd.DataFrame(out, columns=_ALERT_COLUMNS)

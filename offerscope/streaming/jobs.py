@@ -48,7 +48,7 @@ def layer_maintenance_stream_job(spark: SparkSession, root: str) -> DataFrame:
     landing, out, ckpt = f"{base}/landing", f"{base}/layers", f"{base}/checkpoint"
     raw = read_table(spark, root, "raw_listings")
     _two_arrivals(raw, "query_dttm", landing,
-                  lambda: layers.maintain_layers(spark, landing, out, ckpt, max_files_per_trigger=1))
+                  lambda: layers.maintain_layers(spark, landing, out, ckpt))
     return spark.read.parquet(f"{out}/offers").select(*OFFER_COLUMNS)
 
 
@@ -58,7 +58,7 @@ def page_ingest_stream_job(spark: SparkSession, root: str) -> DataFrame:
     landing, out, ckpt = f"{base}/landing", f"{base}/layers", f"{base}/checkpoint"
     fetched = read_table(spark, root, "fetched_pages")
     _two_arrivals(fetched, "fetched_at", landing,
-                  lambda: layers.ingest_pages(spark, landing, out, ckpt, max_files_per_trigger=1))
+                  lambda: layers.ingest_pages(spark, landing, out, ckpt))
     return spark.read.parquet(f"{out}/raw").select(*RAW_COLUMNS)
 
 

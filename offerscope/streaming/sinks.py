@@ -17,4 +17,4 @@ BATCH_COLUMN = "batch_id"
 
 def write_batch(df: DataFrame, path: str, batch_id: int, ts: str = "query_dttm") -> None:
     """Write one micro-batch's rows into ``month=…/batch_id=…`` partitions."""
-    replace_load(df, path, batch_id, column=BATCH_COLUMN, ts=ts)
+    replace_load(df, path, batch_id, column=BATCH_COLUMN, ts=ts, cluster=False)
