@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from offerscope.functions.text import utf8_bytes
 from offerscope.functions.time import as_of_or_now
+from offerscope.operators.joins import lookup_join
 from offerscope.operators.history import (
     OBSERVATION_ORDER, SEGMENT, TS, URL, apply_filters, change_columns, current_state,
     enrich_dealers, first_seen, recent, recent_with_previous,
@@ -23,16 +24,21 @@ def latest_snapshot(offers: DataFrame, brand: Sequence[str] | None = None,
 
     Filters apply first and keep or drop whole segments. ``rn`` is the rank of
     the snapshot by time within the segment, always 1 here: all rows of one
-    snapshot tie. Spark plans ``rank() = 1`` with a partial group limit before
-    the shuffle, so only each task's candidate rows per segment move.
-    Output: the input columns without ``site`` and ``month``, then ``rn``.
+    snapshot tie. The newest time per segment comes from an aggregate
+    (combined map-side, one row per segment) joined back to the rows; the
+    per-segment table is broadcast when its size is proven small, so the rows
+    themselves are not shuffled. Output: the input columns without ``site``
+    and ``month``, then ``rn``.
     """
     rows = apply_filters(offers, brand, model, body_id)
-    w = Window.partitionBy(*SEGMENT).orderBy(F.col(TS).desc())
+    newest = rows.groupBy(*SEGMENT).agg(F.max(TS).alias("_newest"))
+    newest = newest.select(*[F.col(c).alias(f"_seg_{c}") for c in SEGMENT], "_newest")
+    cond = rows[TS] == newest["_newest"]
+    for c in SEGMENT:
+        cond = cond & rows[c].eqNullSafe(newest[f"_seg_{c}"])
     keep = [c for c in rows.columns if c not in ("site", "month")]
-    return (rows.withColumn("rn", F.rank().over(w))
-                .where(F.col("rn") == 1)
-                .select(*keep, F.col("rn").cast("int").alias("rn")))
+    return (lookup_join(rows, newest, cond, "inner")
+            .select(*keep, F.lit(1).cast("int").alias("rn")))
 
 
 PRICE_CHANGE_COLUMNS = (

@@ -36,8 +36,9 @@ def test_dealer_lookup_is_broadcast(spark, sf001):
     assert "BroadcastHashJoin" in executed(od.enrich_dealers_job(spark, sf001))
 
 
-def test_snapshot_uses_partial_group_limit(spark, sf001):
-    assert "WindowGroupLimit" in executed(od.latest_snapshot_job(spark, sf001))
+def test_snapshot_does_not_shuffle_rows(spark, sf001):
+    plan = executed(od.latest_snapshot_job(spark, sf001))
+    assert "BroadcastHashJoin" in plan and "Window" not in plan
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):
