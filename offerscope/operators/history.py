@@ -131,7 +131,10 @@ def recent_with_previous(offers: DataFrame, seconds: int = 10, inclusive: bool =
     older_last = (offers.where(~is_recent)
                   .groupBy(URL)
                   .agg(F.max_by("offer_price", last_key).alias("_older_price")))
-    chained = with_previous(recent_rows, URL, TS, order, "offer_price", "_in_recent", flag="_has_in_recent")
+    # The recent slice is one load: always split it by load time, which needs
+    # no hot-key pass over it.
+    chained = with_previous(recent_rows, URL, TS, order, "offer_price", "_in_recent",
+                            flag="_has_in_recent", hot_rows=0)
     out = chained.join(older_last, URL, "left")
     prev = F.when(F.col("_has_in_recent"), F.col("_in_recent")).otherwise(F.col("_older_price"))
     seen = F.col("_has_in_recent") | F.col("_older_price").isNotNull()
