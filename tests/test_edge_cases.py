@@ -260,3 +260,20 @@ def test_load_report_warnings(spark):
 def test_verify_load_without_rows(spark):
     r = quality.verify_load(raw_df(spark, ["{}"]), "nowhere").collect()[0]
     assert tuple(r) == (0, None, None)
+
+
+def test_retention_boundaries(spark, tmp_path):
+    from offerscope.sources import layers
+    as_of = dt.datetime(2025, 3, 31, 13, 0, 0)
+    cutoff = as_of - dt.timedelta(days=30)                 # 2025-03-01 13:00:00
+    times = [dt.datetime(2025, 1, 15), dt.datetime(2025, 2, 20),           # wholly expired months
+             cutoff - dt.timedelta(seconds=1), cutoff,                      # split month: one goes, one stays
+             dt.datetime(2025, 3, 20), dt.datetime(2025, 4, 1)]             # untouched
+    rows = [("autos.example", t, "{}", "", "", "", "", "", 0) for t in times]
+    path = str(tmp_path / "raw")
+    layers.append_layer(spark.createDataFrame(rows, RAW), path)
+    layers.expire_raw(spark, path, RAW, as_of, 30)
+    kept = sorted(r["query_dttm"] for r in layers.read_layer(spark, path, RAW).collect())
+    assert kept == [cutoff, dt.datetime(2025, 3, 20), dt.datetime(2025, 4, 1)]
+    months = sorted(r["month"] for r in layers.read_layer(spark, path, RAW).collect())
+    assert months == [202503, 202503, 202504]
