@@ -17,10 +17,12 @@ with that newest state; alerts already emitted are not retracted.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -78,7 +80,12 @@ def _alerts_for_url(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
 
 
 def alert_rows(offer_stream: DataFrame) -> DataFrame:
-    """The stateful alert transform on a streaming DataFrame of offer rows."""
+    """The stateful alert transform on a streaming DataFrame of offer rows.
+
+    The per-URL step is shipped to the Python workers by value, so they need
+    numpy and pandas but not this package.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     listed = offer_stream.where(F.col("offer_url") != "").select(*_COLUMNS)
     return listed.groupBy("offer_url").applyInPandasWithState(
         _alerts_for_url, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
