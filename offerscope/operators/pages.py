@@ -115,11 +115,12 @@ def choose_documents(pages: DataFrame, fallback: bool = True) -> DataFrame:
 
     Only pages with status 200 are parsed; others get a NULL ``document``.
     Adds ``document``, ``chosen_by``, ``_probe`` and ``_brand``, ``_model``,
-    ``_body_id``, ``_condition``, ``_task_id``. Loaders persist this once and
-    derive raw rows and outcomes from it, so each page is parsed once.
+    ``_body_id``, ``_condition``, ``_task_id``, and drops the page text, which
+    nothing downstream needs. Loaders persist this once and derive raw rows
+    and outcomes from it, so each page is parsed once.
     """
     ok = F.col("status") == 200
-    chosen = _with_choice(pages, fallback, F.when(ok, F.col("html")))
+    chosen = _with_choice(pages, fallback, F.when(ok, F.col("html"))).drop("html")
     fields = listing_url_fields(F.col("url"), F.col("page_id"))
     return chosen.select("*", *[c.alias(f"_{k}") for k, c in fields.items()])
 

@@ -48,7 +48,7 @@ def run_ingest(spark: SparkSession, fetched: DataFrame, root: str, as_of=None,
     its offers and header stats are flattened from the same rows. The load
     time is ``as_of`` when given, else each page's fetch time. The parsed
     pages are persisted once for the three appends and the outcomes, and the
-    outcomes are written to ``{root}/outcomes``, so the returned frames read
+    outcomes are written under ``{root}/outcomes``, so the returned frames read
     stored tables. With ``retention_days`` the raw layer is expired afterwards,
     relative to ``as_of`` or, without it, the newest load time.
 
