@@ -1,4 +1,8 @@
-"""Hand-built rows for the rules the shared tables exercise only rarely."""
+"""Hand-built rows for the rules the shared tables exercise only rarely.
+
+Every page, document, dealer and offer below is made up for these tests;
+several are deliberately malformed (broken JSON, single quotes, bad URLs).
+"""
 
 import datetime as dt
 import json

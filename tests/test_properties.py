@@ -1,5 +1,7 @@
 """Properties on generated rows: the skew-safe look-back equals a plain window,
-results ignore partitioning, flattening counts follow the stated counts."""
+results ignore partitioning, flattening counts follow the stated counts.
+
+The offer rows and documents are generated, not real listings."""
 
 import datetime as dt
 import json
