@@ -40,6 +40,15 @@ def jsonld_blocks(html: Column) -> Column:
                       F.array().cast("array<string>"))
 
 
+def parse_listing_url(pages: DataFrame, url: str = "url", index: str = "page_id") -> DataFrame:
+    """Add ``brand, model, body_id, condition, task_id`` read from each URL's path.
+
+    See :mod:`offerscope.functions.url` for the positional rule and fallback.
+    """
+    fields = listing_url_fields(F.col(url), F.col(index))
+    return pages.select("*", *[c.alias(k) for k, c in fields.items()])
+
+
 def extract_jsonld(pages: DataFrame) -> DataFrame:
     """Per page: the list of JSON-LD bodies and their number."""
     blocks = jsonld_blocks(F.col("html"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from offerscope.operators import documents, pages
 from offerscope.sources.tables import read_documents
@@ -67,10 +66,8 @@ def price_summary_by_seller_job(spark: SparkSession, root: str) -> DataFrame:
 # --- fetched pages ----------------------------------------------------------------
 
 def parse_listing_url_job(spark: SparkSession, root: str) -> DataFrame:
-    from offerscope.functions.url import listing_url_fields
-    p = _pages(spark, root)
-    f = listing_url_fields(F.col("url"), F.col("page_id"))
-    return p.select("page_id", "url", *[c.alias(k) for k, c in f.items()])
+    fields = pages.parse_listing_url(_pages(spark, root).select("page_id", "url"))
+    return fields.select("page_id", "url", "brand", "model", "body_id", "condition", "task_id")
 
 
 def extract_jsonld_job(spark: SparkSession, root: str) -> DataFrame:
