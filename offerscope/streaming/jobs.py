@@ -23,8 +23,9 @@ def _midpoint(df: DataFrame, ts: str):
     return lo + (hi - lo) / 2
 
 
-def _land(df: DataFrame, path: str, files: int) -> None:
-    df.repartition(files).write.mode("append").parquet(path)
+def _land(df: DataFrame, path: str) -> None:
+    """Land rows as new files, one per task of the source scan."""
+    df.write.mode("append").parquet(path)
 
 
 def _run(start) -> None:
@@ -34,11 +35,11 @@ def _run(start) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def _two_arrivals(df: DataFrame, ts: str, landing: str, start, files: int = 3) -> None:
+def _two_arrivals(df: DataFrame, ts: str, landing: str, start) -> None:
     mid = _midpoint(df, ts)
-    _land(df.where(F.col(ts) < F.lit(mid)), landing, files)
+    _land(df.where(F.col(ts) < F.lit(mid)), landing)
     _run(start)
-    _land(df.where(F.col(ts) >= F.lit(mid)), landing, files)
+    _land(df.where(F.col(ts) >= F.lit(mid)), landing)
     _run(start)
 
 
@@ -68,5 +69,5 @@ def alert_stream_job(spark: SparkSession, root: str) -> DataFrame:
     landing, out, ckpt = f"{base}/landing", f"{base}/alerts", f"{base}/checkpoint"
     offers = read_table(spark, root, "offer_rows")
     _two_arrivals(offers, "query_dttm", landing,
-                  lambda: alerts.stream_alerts(spark, landing, out, ckpt), files=1)
+                  lambda: alerts.stream_alerts(spark, landing, out, ckpt))
     return spark.read.schema(alerts.ALERT_SCHEMA).parquet(out)
