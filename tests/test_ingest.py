@@ -102,3 +102,20 @@ def test_rerun_of_a_load_replaces_its_rows(spark, sf001):
     assert first == again.report.collect()
     ingest.run_ingest(spark, fetched, out, load_id=8)
     assert spark.read.parquet(f"{out}/raw").count() == 2 * n_raw
+
+
+def test_ingest_with_retention(spark, sf001):
+    out = fresh_dir(spark, "ingest-retention")
+    fetched = spark.read.parquet(f"{sf001}/fetched_pages.parquet")
+    result = ingest.run_ingest(spark, fetched, out, retention_days=30)
+    raw = spark.read.parquet(f"{out}/raw")
+    newest = raw.agg({"query_dttm": "max"}).first()[0]
+    cutoff = newest - dt.timedelta(days=30)
+    kept = [r["query_dttm"] for r in raw.collect()]
+    assert kept and min(kept) >= cutoff
+    expected = sum(1 for e in brute.to_raw(brute.rows(sf001, "fetched_pages")) if e["query_dttm"] >= cutoff)
+    assert len(kept) == expected
+    # derived layers keep their history
+    offers = spark.read.parquet(f"{out}/offers")
+    assert offers.agg({"query_dttm": "min"}).first()[0] < cutoff
+    assert result.verification.collect()[0]["total_rows"] == expected
