@@ -91,11 +91,15 @@ def alert_rows(offer_stream: DataFrame) -> DataFrame:
         _alerts_for_url, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
-def stream_alerts(spark: SparkSession, offers_landing: str, out_path: str, checkpoint: str,
+def stream_alerts(spark: SparkSession, offers_landing, out_path: str, checkpoint: str,
                   available_now: bool = True) -> StreamingQuery:
-    """Run the alert stream from offer files arriving in ``offers_landing`` into
-    a Parquet sink at ``out_path``; the file sink's log makes output exactly-once."""
-    stream = spark.readStream.schema(OFFERS).parquet(offers_landing)
+    """Run the alert stream from offer rows arriving in ``offers_landing`` (a
+    folder of Parquet files or a streaming DataFrame of offer rows) into a
+    Parquet sink at ``out_path``; the file sink's log makes output exactly-once."""
+    if isinstance(offers_landing, DataFrame):
+        stream = offers_landing
+    else:
+        stream = spark.readStream.schema(OFFERS).parquet(offers_landing)
     writer = (alert_rows(stream).writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", out_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -25,19 +25,28 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool) ->
     return writer.start()
 
 
-def maintain_layers(spark: SparkSession, raw_landing: str, root: str, checkpoint: str,
+def _file_stream(spark: SparkSession, source, schema, max_files_per_trigger: int | None) -> DataFrame:
+    """A streaming DataFrame: ``source`` itself, or a Parquet file stream over a folder."""
+    if isinstance(source, DataFrame):
+        return source
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source)
+
+
+def maintain_layers(spark: SparkSession, raw_landing, root: str, checkpoint: str,
                     source: str = documents.DEFAULT_SOURCE, available_now: bool = True,
                     max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Flatten raw documents arriving in ``raw_landing`` into ``{root}/offers``
     and ``{root}/listing_stats``.
 
-    Rows are flattened whatever their age: a late load is processed like any
-    other and nothing is dropped by a watermark.
+    ``raw_landing`` is a folder of Parquet files with the raw-layer schema, or
+    any streaming DataFrame with those columns (a Kafka source parsed with
+    ``from_json``, say). Rows are flattened whatever their age: a late load is
+    processed like any other and nothing is dropped by a watermark.
     """
-    reader = spark.readStream.schema(RAW)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(raw_landing)
+    stream = _file_stream(spark, raw_landing, RAW, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -51,18 +60,16 @@ def maintain_layers(spark: SparkSession, raw_landing: str, root: str, checkpoint
     return _start(stream, handle, checkpoint, available_now)
 
 
-def ingest_pages(spark: SparkSession, pages_landing: str, root: str, checkpoint: str,
+def ingest_pages(spark: SparkSession, pages_landing, root: str, checkpoint: str,
                  source: str = documents.DEFAULT_SOURCE, available_now: bool = True,
                  max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Turn fetched pages arriving in ``pages_landing`` into raw documents in
+    """Turn fetched pages arriving in ``pages_landing`` (a folder of Parquet
+    files or a streaming DataFrame of pages) into raw documents in
     ``{root}/raw``; every page's outcome goes to ``{root}/outcomes``.
 
     Pages without a document are counted as failed outcomes, never errors.
     """
-    reader = spark.readStream.schema(PAGES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(pages_landing)
+    stream = _file_stream(spark, pages_landing, PAGES, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         chosen = pages.choose_documents(batch).persist(StorageLevel.MEMORY_AND_DISK)
