@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+# Scratch folders of local sessions started without the setting, by application.
+_LOCAL_SCRATCH: dict[str, str] = {}
 
 
 def build_session(app_name: str = "offerscope", master: str | None = None,
@@ -46,19 +48,26 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Read from ``spark.checkpoint.dir``. When it is unset and the session runs
-    in local mode, a private scratch folder is created and recorded in the
-    session, so later calls reuse it. On a cluster the setting is required.
+    in local mode, a private scratch folder is created once per application
+    and used as the checkpoint folder. On a cluster the setting is required.
     """
     value = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if value:
-        return value.rstrip("/")
+        value = value.rstrip("/")
+        sc = spark.sparkContext
+        if sc.getCheckpointDir() is None:
+            # Set after start-up, the setting has not reached the context yet.
+            sc.setCheckpointDir(value + "/rdd")
+        return value
     if not _is_local(spark):
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} must name a shared folder for checkpoints and written tables")
-    value = tempfile.mkdtemp(prefix="offerscope-")
-    spark.conf.set(CHECKPOINT_DIR_KEY, value)
-    spark.sparkContext.setCheckpointDir(value + "/rdd")
-    return value
+    app = spark.sparkContext.applicationId
+    if app not in _LOCAL_SCRATCH:
+        scratch = tempfile.mkdtemp(prefix="offerscope-")
+        spark.sparkContext.setCheckpointDir(scratch + "/rdd")
+        _LOCAL_SCRATCH[app] = scratch
+    return _LOCAL_SCRATCH[app]
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
