@@ -49,9 +49,12 @@ def flatten_offers(raw: DataFrame, source: str | None = DEFAULT_SOURCE, max_offe
     rows = raw if source is None else raw.where(F.col("source") == source)
     doc = parse_json(F.col("raw_json"), PRODUCT)
     rows = rows.select("source", "query_dttm", "brand", "model", "body_id", doc.alias("d"))
-    count = json_integer(F.col("d.offers.offerCount"))
-    rows = rows.withColumn("_count", count)
-    items = F.col("d.offers.offers")
+    # Per-document values are computed once, before the rows are multiplied.
+    rows = rows.select("source", "query_dttm", "brand", "model", "body_id",
+                       json_integer(F.col("d.offers.offerCount")).alias("_count"),
+                       _text(json_string(F.col("d.name"))).alias("_name"),
+                       F.col("d.offers.offers").alias("_items"))
+    items = F.col("_items")
     # No positions, hence no rows, unless the stated count is a positive integer.
     positions = F.when(F.col("_count") > 0,
                        F.sequence(F.lit(1), F.least(F.col("_count"), F.lit(max_offers)).cast("int"))
@@ -63,7 +66,7 @@ def flatten_offers(raw: DataFrame, source: str | None = DEFAULT_SOURCE, max_offe
     o = F.col("o")
     out = exploded.select(
         F.col("source").alias("site"), "query_dttm", "brand", "model", "body_id",
-        _text(json_string(F.col("d.name"))).alias("product_name"),
+        F.col("_name").alias("product_name"),
         F.col("_count").alias("total_offers"),
         F.col("n").cast("bigint").alias("offer_number"),
         _text(o["url"]).alias("offer_url"),
