@@ -63,6 +63,7 @@ def parses(parsed: Column) -> Column:
 
 
 def is_empty_object(text: Column) -> Column:
+    """True for the text of a JSON object with no members."""
     return text.rlike(EMPTY_OBJECT)
 
 

@@ -30,6 +30,7 @@ def month_of(ts: Column) -> Column:
 
 
 def seconds(n: int) -> Column:
+    """A day-time interval of ``n`` seconds."""
     return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(n))
 
 

@@ -25,6 +25,7 @@ def export_json(df: DataFrame, path: str) -> None:
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read JSON Lines files back with a declared schema."""
     return spark.read.schema(schema).option("encoding", "UTF-8").json(path)
 
 

@@ -9,6 +9,7 @@ from offerscope.schemas import DEALERS, TABLE_SCHEMAS
 
 
 def table_path(root: str, name: str) -> str:
+    """The Parquet path of a named table under a tables folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
