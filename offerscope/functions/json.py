@@ -57,9 +57,16 @@ def json_string(leaf: Column) -> Column:
                   F.variant_get(leaf, "$", "string"))
 
 
-def parses(parsed: Column) -> Column:
-    """True when a ``from_json`` result came from well-formed JSON."""
-    return parsed.isNotNull() & parsed[CORRUPT_FIELD].isNull()
+def parse_strict(text: Column, schema: T.StructType) -> Column:
+    """Parse a JSON object only if the whole text is one well-formed object.
+
+    ``from_json`` stops reading after the first complete object, so text such
+    as ``{"a": 1} x}`` would pass. Wrapped in brackets, the text must form a
+    one-element array, which makes the parser read it to the end. Returns the
+    parsed struct, or NULL when the text is not strict JSON.
+    """
+    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    return F.get(F.from_json(wrapped, T.ArrayType(schema), STRICT_JSON_OPTIONS), 0)
 
 
 def is_empty_object(text: Column) -> Column:

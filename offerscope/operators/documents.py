@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerscope.functions.json import (
-    json_integer, json_number, json_string, one_row_if, parse_json, parses,
+    json_integer, json_number, json_string, one_row_if, parse_json, parse_strict,
 )
 from offerscope.functions.text import DEFAULT_CURRENCY, UNKNOWN_NAME
 from offerscope.functions.time import global_max, month_of
-from offerscope.schemas import BLOCK_PROBE, OFFER_COLUMNS, PRODUCT, PRODUCT_HEADER
+from offerscope.schemas import BLOCK_FIELDS, OFFER_COLUMNS, PRODUCT, PRODUCT_HEADER
 
 # Source label of documents captured from the main classifieds site.
 DEFAULT_SOURCE = "autos.example"
@@ -201,9 +201,9 @@ def product_summary(raw: DataFrame) -> DataFrame:
     are NULL when the document has no ``offers`` object, the two rating values
     NULL when it has no ``aggregateRating``.
     """
-    probe = parse_json(F.col("raw_json"), BLOCK_PROBE)
+    strict = parse_strict(F.col("raw_json"), BLOCK_FIELDS)
     doc = parse_json(F.col("raw_json"), PRODUCT)
-    r = raw.select(*RAW_KEY, one_row_if(parses(probe), doc).alias("d"))
+    r = raw.select(*RAW_KEY, one_row_if(strict.isNotNull(), doc).alias("d"))
     offers, rating = F.col("d.offers"), F.col("d.aggregateRating")
     has_offers, has_rating = offers.isNotNull(), rating.isNotNull()
 

@@ -14,12 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerscope.functions.json import is_empty_object, json_string, one_row_if, parse_json, parses
+from offerscope.functions.json import is_empty_object, json_string, one_row_if, parse_strict
 from offerscope.functions.text import UNKNOWN_NAME, utf8_bytes
 from offerscope.functions.time import month_of, ts_literal
 from offerscope.functions.url import listing_url_fields
 from offerscope.operators.documents import DEFAULT_SOURCE
-from offerscope.schemas import BLOCK_PROBE, RAW_COLUMNS
+from offerscope.schemas import BLOCK_FIELDS, RAW_COLUMNS
 
 # Whitespace as Python's str.isspace() has it: Unicode White_Space (\s under
 # (?U)) plus the four ASCII separators U+001C..U+001F.
@@ -57,7 +57,8 @@ def extract_jsonld(pages: DataFrame) -> DataFrame:
 
 
 def _probed(blocks: Column) -> Column:
-    return F.transform(blocks, lambda b: F.struct(b.alias("text"), parse_json(b, BLOCK_PROBE).alias("p")))
+    """Each block's text with its strict parse (NULL when it is not strict JSON)."""
+    return F.transform(blocks, lambda b: F.struct(b.alias("text"), parse_strict(b, BLOCK_FIELDS).alias("p")))
 
 
 def _choice(probed: Column, fallback: bool) -> tuple[Column, Column, Column]:
@@ -66,11 +67,11 @@ def _choice(probed: Column, fallback: bool) -> tuple[Column, Column, Column]:
     ``probed`` is a column holding the output of :func:`_probed`, computed once
     per page in an earlier projection.
     """
-    product = F.get(F.filter(probed, lambda x: parses(x["p"]) & (x["p"]["@type"] == PRODUCT_TYPE)), 0)
+    product = F.get(F.filter(probed, lambda x: x["p"].isNotNull() & (x["p"]["@type"] == PRODUCT_TYPE)), 0)
     if not fallback:
         return product["text"], F.when(product.isNotNull(), F.lit("product")), product["p"]
     first = F.get(probed, 0)
-    first_ok = first.isNotNull() & parses(first["p"]) & ~is_empty_object(first["text"])
+    first_ok = first.isNotNull() & first["p"].isNotNull() & ~is_empty_object(first["text"])
     chosen = F.when(product.isNotNull(), product).when(first_ok, first)
     how = F.when(product.isNotNull(), F.lit("product")).when(first_ok, F.lit("first_block"))
     return chosen["text"], how, chosen["p"]

@@ -98,6 +98,8 @@ PRODUCT_HEADER = _struct(
 
 CORRUPT_FIELD = "_corrupt_record"
 
-# Used to decide whether a JSON-LD block parses and what it declares itself to
-# be. Only loosely typed leaves, so a valid block never counts as corrupt.
+# What a JSON-LD block declares itself to be, read by the strict check. Only
+# loosely typed leaves, so a well-formed block never fails on a type.
+BLOCK_FIELDS = _struct(("@type", S), ("name", T.VariantType()))
+# The same with the corrupt-record column, to see the text of a broken block.
 BLOCK_PROBE = _struct(("@type", S), ("name", T.VariantType()), (CORRUPT_FIELD, S))

@@ -116,6 +116,8 @@ LD = '<script type="application/ld+json">{}</script>'
     (["{'@type': 'Product'}"], None, None),
     (['{"@type": ["Product", "Car"]}'], 0, "first_block"),
     (['{"@type": "product"}'], 0, "first_block"),
+    (['{"@type": "Product"} x}', '{"@type": "Product", "name": "P"}'], 1, "product"),
+    (['{"@type": "Product"}}'], None, None),
 ])
 def test_select_product(spark, blocks, chosen, how):
     html = "<html>" + "".join(LD.format(b) for b in blocks) + "</html>"

@@ -45,6 +45,14 @@ def test_json_string_and_probe(spark):
     assert one(spark, broken["_corrupt_record"]) == '{"name": "a",}'
 
 
+def test_strict_parse_rejects_trailing_text(spark):
+    from offerscope.functions.json import parse_strict
+    from offerscope.schemas import BLOCK_FIELDS
+    assert one(spark, parse_strict(F.lit('{"@type": "X"}'), BLOCK_FIELDS))["@type"] == "X"
+    for bad in ('{"@type": "X"} y}', '{"@type": "X"}}', '{"@type": "X",}', "{'@type': 'X'}"):
+        assert one(spark, parse_strict(F.lit(bad), BLOCK_FIELDS)) is None, bad
+
+
 def test_text_helpers(spark):
     assert one(spark, utf8_bytes(F.lit("Ёж a"))) == 6
     assert one(spark, with_thousands(F.lit(1234567))) == "1,234,567"
