@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offerscope.functions.time import global_max
 from offerscope.operators.datasets import latest_snapshot
-from offerscope.operators.history import SEGMENT, TS, URL, price_history
+from offerscope.operators.history import SEGMENT, TS, URL, price_history, recent
 
 
 def _listed(offers: DataFrame) -> DataFrame:
@@ -141,3 +141,29 @@ def relisting_gaps(offers: DataFrame) -> DataFrame:
     return (marked.where(missed > 0)
                   .select(URL, *SEGMENT, F.col("day").alias("last_seen_day"), "seen_again_day",
                           missed.cast("bigint").alias("missed_loads")))
+
+
+def price_position(offers: DataFrame, seconds: int = 10, month_column: str | None = None) -> DataFrame:
+    """Where each listed offer of the latest load stands in its segment's prices.
+
+    ``price_rank`` is 1 plus the number of the segment's latest-load rows with
+    a lower price (ties share a rank) and ``price_percentile`` is
+    ``(price_rank - 1) / (segment_offers - 1)``, 0 for a segment of one row.
+    Ranks come from per-(segment, price) counts and a running sum over that
+    compact table, so a segment with a large share of the load is never
+    sorted in one task.
+    """
+    rows = recent(_listed(offers), seconds, inclusive=True, month_column=month_column)
+    per_price = rows.groupBy(*SEGMENT, "offer_price").agg(F.count(F.lit(1)).alias("_n"))
+    by_price = Window.partitionBy(*SEGMENT).orderBy("offer_price")
+    whole = Window.partitionBy(*SEGMENT)
+    ranks = per_price.select(
+        *SEGMENT, "offer_price",
+        (F.sum("_n").over(by_price) - F.col("_n") + 1).cast("bigint").alias("price_rank"),
+        F.sum("_n").over(whole).cast("bigint").alias("segment_offers"))
+    pct = F.when(F.col("segment_offers") > 1,
+                 (F.col("price_rank") - 1).cast("double") / (F.col("segment_offers") - 1).cast("double")
+                 ).otherwise(F.lit(0.0))
+    return (rows.join(ranks, [*SEGMENT, "offer_price"], "inner")
+                .select(URL, *SEGMENT, "creator_name", F.col(TS).alias("check_date"), "offer_price",
+                        "segment_offers", "price_rank", pct.alias("price_percentile")))

@@ -440,3 +440,20 @@ SELECT offer_url, brand, model, body_id, day AS last_seen_day, nd AS seen_again_
        CAST(ni - idx - 1 AS BIGINT) AS missed_loads
 FROM m WHERE ni - idx - 1 > 0
 """
+
+
+def price_position_job(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.price_position(_offers(spark, root), seconds=10)
+
+
+PRICE_POSITION_SQL = """
+WITH r AS (SELECT * FROM offer_rows
+           WHERE offer_url <> ''
+             AND query_dttm >= (SELECT max(query_dttm) FROM offer_rows WHERE offer_url <> '') - INTERVAL 10 SECOND)
+SELECT offer_url, brand, model, body_id, creator_name, query_dttm AS check_date, offer_price,
+       count(*) OVER (PARTITION BY brand, model, body_id) AS segment_offers,
+       rank() OVER (PARTITION BY brand, model, body_id ORDER BY offer_price) AS price_rank,
+       coalesce(percent_rank() OVER (PARTITION BY brand, model, body_id ORDER BY offer_price), 0.0)
+         AS price_percentile
+FROM r
+"""

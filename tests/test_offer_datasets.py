@@ -34,6 +34,7 @@ CASES = [
     ("segment_turnover", od.segment_turnover_job, od.SEGMENT_TURNOVER_SQL),
     ("dealer_price_moves", od.dealer_price_moves_job, od.DEALER_PRICE_MOVES_SQL),
     ("relisting_gaps", od.relisting_gaps_job, od.RELISTING_GAPS_SQL),
+    ("price_position", od.price_position_job, od.PRICE_POSITION_SQL),
 ]
 
 
