@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offerscope.functions.time import global_max
 from offerscope.operators.datasets import latest_snapshot
-from offerscope.operators.history import SEGMENT, TS, URL, price_history, recent
+from offerscope.operators.history import SEGMENT, TS, URL, enrich_dealers, price_history, recent
 
 
 def _listed(offers: DataFrame) -> DataFrame:
@@ -167,3 +167,21 @@ def price_position(offers: DataFrame, seconds: int = 10, month_column: str | Non
     return (rows.join(ranks, [*SEGMENT, "offer_price"], "inner")
                 .select(URL, *SEGMENT, "creator_name", F.col(TS).alias("check_date"), "offer_price",
                         "segment_offers", "price_rank", pct.alias("price_percentile")))
+
+
+def dealer_share_trend(offers: DataFrame, dealers: DataFrame) -> DataFrame:
+    """Per region, week (starting Monday) and dealer: distinct listed offers
+    and the dealer's share of the region's offers that week.
+
+    Regions come from the dealer lookup by exact name (``''`` when unmatched);
+    a dealer listed in two regions counts in both. The share is taken over the
+    compact per-dealer table, so only aggregates are windowed.
+    """
+    week = F.to_date(F.date_trunc("week", F.col(TS)))
+    rows = enrich_dealers(_listed(offers), dealers)
+    per_dealer = rows.groupBy("iso_code", week.alias("week"), "creator_name").agg(
+        F.count_distinct(URL).alias("offers"))
+    region = Window.partitionBy("iso_code", "week")
+    return per_dealer.select(
+        "iso_code", "week", "creator_name", "offers",
+        (F.col("offers").cast("double") / F.sum("offers").over(region).cast("double")).alias("share"))

@@ -457,3 +457,20 @@ SELECT offer_url, brand, model, body_id, creator_name, query_dttm AS check_date,
          AS price_percentile
 FROM r
 """
+
+
+def dealer_share_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.dealer_share_trend(_offers(spark, root), _dealers(spark, root))
+
+
+DEALER_SHARE_TREND_SQL = """
+WITH r AS (SELECT coalesce(d.iso_code, '') AS iso_code,
+                  CAST(date_trunc('week', o.query_dttm) AS DATE) AS week, o.creator_name, o.offer_url
+           FROM offer_rows o LEFT JOIN dealer_guide d ON o.creator_name = d.dealer_name
+           WHERE o.offer_url <> ''),
+g AS (SELECT iso_code, week, creator_name, count(DISTINCT offer_url) AS offers
+      FROM r GROUP BY iso_code, week, creator_name)
+SELECT iso_code, week, creator_name, offers,
+       CAST(offers AS DOUBLE) / sum(offers) OVER (PARTITION BY iso_code, week) AS share
+FROM g
+"""

@@ -35,6 +35,7 @@ CASES = [
     ("dealer_price_moves", od.dealer_price_moves_job, od.DEALER_PRICE_MOVES_SQL),
     ("relisting_gaps", od.relisting_gaps_job, od.RELISTING_GAPS_SQL),
     ("price_position", od.price_position_job, od.PRICE_POSITION_SQL),
+    ("dealer_share_trend", od.dealer_share_trend_job, od.DEALER_SHARE_TREND_SQL),
 ]
 
 
