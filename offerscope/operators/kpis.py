@@ -185,3 +185,28 @@ def dealer_share_trend(offers: DataFrame, dealers: DataFrame) -> DataFrame:
     return per_dealer.select(
         "iso_code", "week", "creator_name", "offers",
         (F.col("offers").cast("double") / F.sum("offers").over(region).cast("double")).alias("share"))
+
+
+def price_cut_depth(offers: DataFrame) -> DataFrame:
+    """Per segment and week (starting Monday): how deep dealers cut prices.
+
+    Every observation whose price fell from a positive previous price is one
+    cut; its depth is the drop in percent of the previous price (positive,
+    two decimals). The median and 90th percentile are exact, interpolated
+    between neighbouring depths. Spark's percentile keeps a count per
+    distinct value (one map serves both quantiles) and merges counts
+    map-side, and depths take at most 10,000 values (0.01 to 100.00 for
+    non-negative prices), so a hot segment neither grows the buffer nor
+    lands whole in one task.
+    """
+    cuts = (price_history(_listed(offers))
+            .where(F.col("is_price_drop") == 1)
+            .select(*SEGMENT, F.to_date(F.date_trunc("week", F.col(TS))).alias("week"),
+                    (-F.col("price_change_percent")).alias("depth")))
+    per_week = (cuts.groupBy(*SEGMENT, "week")
+                    .agg(F.count(F.lit(1)).alias("cuts"),
+                         F.percentile("depth", F.array(F.lit(0.5), F.lit(0.9))).alias("_q"),
+                         F.max("depth").alias("max_cut_percent")))
+    return per_week.select(*SEGMENT, "week", "cuts",
+                           F.col("_q")[0].alias("median_cut_percent"),
+                           F.col("_q")[1].alias("p90_cut_percent"), "max_cut_percent")

@@ -40,6 +40,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "relisting_gaps": od.relisting_gaps_job,
     "price_position": od.price_position_job,
     "dealer_share_trend": od.dealer_share_trend_job,
+    "price_cut_depth": od.price_cut_depth_job,
     "flatten_offers": dj.flatten_offers_job,
     "extract_listing_stats": dj.extract_listing_stats_job,
     "pages_to_offers": dj.pages_to_offers_job,

@@ -474,3 +474,22 @@ SELECT iso_code, week, creator_name, offers,
        CAST(offers AS DOUBLE) / sum(offers) OVER (PARTITION BY iso_code, week) AS share
 FROM g
 """
+
+
+def price_cut_depth_job(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.price_cut_depth(_offers(spark, root))
+
+
+PRICE_CUT_DEPTH_SQL = """
+WITH l AS (SELECT * FROM offer_rows WHERE offer_url <> ''),
+h AS (SELECT *, coalesce(lag(offer_price) OVER (PARTITION BY offer_url
+                         ORDER BY query_dttm, offer_number, offer_price), 0) AS prev FROM l),
+c AS (SELECT brand, model, body_id, CAST(date_trunc('week', query_dttm) AS DATE) AS week,
+             -(round_even(CAST((offer_price - prev) * 100 AS DOUBLE) / prev * 100, 0) / 100) AS depth
+      FROM h WHERE prev > 0 AND offer_price < prev)
+SELECT brand, model, body_id, week, count(*) AS cuts,
+       quantile_cont(depth, 0.5) AS median_cut_percent,
+       quantile_cont(depth, 0.9) AS p90_cut_percent,
+       max(depth) AS max_cut_percent
+FROM c GROUP BY brand, model, body_id, week
+"""

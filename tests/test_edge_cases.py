@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from offerscope.functions.url import listing_url_fields
-from offerscope.operators import datasets, documents, history, pages, quality
+from offerscope.operators import datasets, documents, history, kpis, pages, quality
 from offerscope.schemas import OFFERS, PAGES, RAW
 
 T0 = dt.datetime(2025, 3, 1, 13, 0, 0)
@@ -198,6 +198,27 @@ def test_price_changes_first_rise_fall_same_and_half_even(spark):
     assert seen == {"a", "b", "d", "e"}
 
 
+def test_price_cut_depth_weeks_quantiles_and_padding(spark):
+    h = dt.timedelta(hours=1)
+    monday = dt.datetime(2025, 3, 3, 9, 0, 0)                     # T0 is a Saturday
+    rows = [
+        offer(T0, "a", 1000), offer(T0 + h, "a", 900),             # 10 % cut
+        offer(monday, "a", 450),                                     # 50 % cut, next week
+        offer(T0, "b", 1000), offer(T0 + h, "b", 800),             # 20 % cut
+        offer(T0, "c", 0), offer(T0 + h, "c", 50),                 # rise from 0: no cut
+        offer(T0, "d", 100), offer(T0 + h, "d", 99),               # 1 % cut
+        offer(T0 + 2 * h, "d", 99),                                  # unchanged: no cut
+        offer(T0, "", 500), offer(T0 + h, "", 100),                # padding rows
+        offer(T0, "e", 300, model="m5"), offer(T0 + h, "e", 200, model="m5"),
+    ]
+    got = sorted(tuple(r) for r in kpis.price_cut_depth(offers_df(spark, rows)).collect())
+    week1, week2 = dt.date(2025, 2, 24), dt.date(2025, 3, 3)
+    # Depths 1, 10, 20: median 10; 90th percentile at position 1.8 -> 10 + 0.8 * 10.
+    assert got == [("b", "m3", "1", week1, 3, 10.0, 18.0, 20.0),
+                   ("b", "m3", "1", week2, 1, 50.0, 50.0, 50.0),
+                   ("b", "m5", "1", week1, 1, 33.33, 33.33, 33.33)]
+
+
 def test_previous_price_tie_order_and_duplicates(spark):
     rows = [offer(T0, "a", 300, n=2), offer(T0, "a", 100, n=1), offer(T0, "a", 200, n=1),
             offer(T0, "a", 200, n=1)]

@@ -36,6 +36,7 @@ CASES = [
     ("relisting_gaps", od.relisting_gaps_job, od.RELISTING_GAPS_SQL),
     ("price_position", od.price_position_job, od.PRICE_POSITION_SQL),
     ("dealer_share_trend", od.dealer_share_trend_job, od.DEALER_SHARE_TREND_SQL),
+    ("price_cut_depth", od.price_cut_depth_job, od.PRICE_CUT_DEPTH_SQL),
 ]
 
 
