@@ -22,7 +22,8 @@ def executed(df) -> str:
 
 JOBS = [od.price_changes_job, od.latest_snapshot_job, od.dealer_geo_job, od.active_offers_job,
         od.price_trend_job, od.model_liquidity_job, od.daily_digest_job, dj.flatten_offers_job,
-        dj.pages_to_offers_job, dj.select_product_job, dj.price_summary_by_seller_job]
+        dj.pages_to_offers_job, dj.select_product_job, dj.price_summary_by_seller_job,
+        od.price_cut_depth_job]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
@@ -41,6 +42,12 @@ def test_snapshot_does_not_shuffle_rows(spark, sf001):
     assert "BroadcastHashJoin" in plan and "Window" not in plan
 
 
+def test_cut_quantiles_combine_map_side(spark, sf001):
+    plan = executed(od.price_cut_depth_job(spark, sf001))
+    assert "partial_percentile" in plan and "SortAggregate" not in plan
+    assert plan.count("partial_percentile") == 1
+
+
 def test_scan_reads_only_needed_columns(spark, sf001):
     plan = executed(od.first_seen_job(spark, sf001))
     assert "ReadSchema: struct<query_dttm:timestamp_ntz,offer_url:string>" in plan
