@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerscope.llm import decontaminate as dc
+from offerscope.llm import line_quality as lq
 from offerscope.llm import sharding, source_mix
 from offerscope.session import shared_dir
 
@@ -42,3 +43,10 @@ def sharding_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     return (sharding.assign_shards(docs, F.col("bytes") + 16, F.col("hash"))
             .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                     F.lit(None).cast("int").alias("grown_shard")))
+
+
+def line_quality_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Measures and verdict of each document, by rules and line labels."""
+    docs = _table(spark, sf_dir, "documents")
+    field = lq.fit_line_field(docs, _table(spark, sf_dir, "labels"))
+    return lq.judge_lines(docs, field, keep=["doc_id"])
