@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from offerscope.llm import decontaminate as dc
 from offerscope.llm import line_quality as lq
 from offerscope.llm import sharding, source_mix
+from offerscope.llm.near_dedup import near_duplicates
 from offerscope.session import shared_dir
 
 
@@ -50,3 +51,8 @@ def line_quality_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _table(spark, sf_dir, "documents")
     field = lq.fit_line_field(docs, _table(spark, sf_dir, "labels"))
     return lq.judge_lines(docs, field, keep=["doc_id"])
+
+
+def near_duplicates_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The near-duplicate class of each document and the class's size."""
+    return near_duplicates(_table(spark, sf_dir, "documents"))
