@@ -15,7 +15,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with very many edges is pre-aggregated, and its join side can be split.
     """
     edges = edges.select("a", "b").where("a != b").checkpoint()
-    state = None
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
@@ -23,6 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         edges = small.union(least.toDF("a", "b")).distinct().checkpoint()
-        last, state = state, edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20)"))).first()
-        if state == last:
+        ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+        ends = ends.union(edges.select("b", F.lit(0), F.lit(1)))
+        # Done when every node has either one edge up or edges down only.
+        if ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").isEmpty():
             return edges.toDF("node", "component").union(edges.select("b", "b").distinct())

@@ -32,8 +32,10 @@ SKETCH_ROWS, SKETCH_BITS = 2, 17
 #: Shingles in a smaller share of the documents all weigh as if in this one.
 RARE = 0.01
 #: Of PLACES, those that must agree before two texts are compared. At a
-#: similarity of 0.8, fewer do in 1 of 50,000 cases.
-LEAST_AGREEING = PLACES // 2
+#: similarity of 0.8, fewer do in 1 of 1,000 cases.
+LEAST_AGREEING = 21
+#: From here on partners are equally promising, so that a large group picks the same ones.
+SURE = PLACES * 5 // 6
 #: In each round, members of a bucket that the others meet, and the most
 #: promising partners whose texts are compared.
 PARTNERS, COMPARED = 4, 3
@@ -184,36 +186,36 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = nodes.select("key", F.inline(F.array(*map(band, range(BANDS)))))
     shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
     members = members.join(shared, "bucket").checkpoint()
-    classes = members.select("key", F.col("key").alias("class")).distinct()
+    # The round is a column, as a changing constant would make Spark compile each round's code anew.
+    classes = members.select("key", F.col("key").alias("class"), F.lit(0).alias("turn")).distinct().checkpoint()
     texts = _texts(docs, nodes.join(classes.select("key"), "key").where("doc_id is not null"))
-    turn = 0
     while True:
-        turn += 1
         # The first members in several orders, other ones for each third of the bands and each round.
-        orders = [F.xxhash64(F.lit(turn), F.lit(i), "order") for i in range(PARTNERS)]
+        orders = [F.xxhash64("turn", F.lit(i), "order") for i in range(PARTNERS)]
         placed = members.join(classes, "key")
-        hubs = (placed.groupBy("bucket", "order")
+        named = lambda side: classes.select(F.col("key").alias(side), F.col("class").alias(f"class_{side}"))
+        hubs = (placed.groupBy("bucket", "order", "turn")
                 .agg(F.min("class").alias("low"), F.max("class").alias("high"),
                      *(F.min(F.col("key").bitwiseXOR(o)).alias(f"h{i}") for i, o in enumerate(orders)))
                 .where("low != high")
                 .select("bucket", F.explode(F.array_distinct(F.array(*(F.col(f"h{i}").bitwiseXOR(o) for i, o in enumerate(orders))))).alias("b")))
         pairs = (placed.join(hubs, "bucket").select(F.col("key").alias("a"), "b", F.col("class").alias("class_a")).distinct()
-                 .join(classes.toDF("b", "class_b"), "b").where("class_a != class_b"))
+                 .join(named("b"), "b").where("class_a != class_b"))
         places = nodes.select("key", "places")
         same = F.size(F.filter(F.zip_with("places_a", "places_b", lambda x, y: x == y), lambda same: same))
         likely = (pairs.join(places.toDF("a", "places_a"), "a").join(places.toDF("b", "places_b"), "b")
-                  .select("a", F.struct(same.alias("same"), "b").alias("found")).where(F.col("found.same") >= LEAST_AGREEING))
+                  .select("a", F.struct(F.least(same, F.lit(SURE)).alias("same"), "b").alias("found")).where(F.col("found.same") >= LEAST_AGREEING))
         # A text has at most PARTNERS x BANDS partners here.
         best = F.slice(F.sort_array(F.collect_list("found"), asc=False), 1, COMPARED)
         pairs = likely.groupBy("a").agg(best.alias("best")).select("a", F.explode("best.b").alias("b"))
         links = similar_pairs(pairs, texts, frequencies).checkpoint()
         if links.isEmpty():
             break
-        between = links.join(classes.toDF("a", "class_a"), "a").join(classes.toDF("b", "class_b"), "b")
+        between = links.join(named("a"), "a").join(named("b"), "b")
         merged = connected_components(between.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
         classes = (classes.join(merged.toDF("class", "into"), "class", "left")
-                   .select("key", F.coalesce("into", "class").alias("class")).checkpoint())
-    found = (signed.select("doc_id", "key").join(classes, "key", "left")
+                   .select("key", F.coalesce("into", "class").alias("class"), (F.col("turn") + 1).alias("turn")).checkpoint())
+    found = (signed.select("doc_id", "key").join(classes.select("key", "class"), "key", "left")
              .select("doc_id", F.coalesce("class", "key").alias("class")).checkpoint())
     named = found.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     return found.join(named, "class").select("doc_id", "class_id", "class_size")
