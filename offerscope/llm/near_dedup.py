@@ -38,7 +38,7 @@ LEAST_AGREEING = 21
 SURE = PLACES * 5 // 6
 #: In each round, members of a bucket that the others meet, and the most
 #: promising partners whose texts are compared.
-PARTNERS, COMPARED = 4, 3
+PARTNERS, COMPARED = 4, 4
 
 
 @dataclass
@@ -167,7 +167,7 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, frequencies: Frequencies)
     return with_texts.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, rounds: int = 3) -> DataFrame:
     """doc_id, class_id and class_size of every row of `docs` (doc_id, text).
 
     class_id is the least doc_id of the class; a document without a near
@@ -176,8 +176,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Rows without a doc_id join only classes with just the same words.
 
     In each round, the members of a bucket meet PARTNERS of them, so large
-    groups make few pairs. Rounds go on between members of different classes,
-    with other partners each time, until one finds no new link.
+    groups make few pairs. Up to `rounds` rounds go on between members of
+    different classes, with other partners each time, while they find links.
+    In a group of thousands of texts, one that is similar to a few of the
+    others only may need more rounds to be found.
     """
     frequencies = document_frequencies(docs)
     signed = signatures(docs, frequencies).checkpoint()
@@ -189,7 +191,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # The round is a column, as a changing constant would make Spark compile each round's code anew.
     classes = members.select("key", F.col("key").alias("class"), F.lit(0).alias("turn")).distinct().checkpoint()
     texts = _texts(docs, nodes.join(classes.select("key"), "key").where("doc_id is not null"))
-    while True:
+    for _ in range(rounds):
         # The first members in several orders, other ones for each third of the bands and each round.
         orders = [F.xxhash64("turn", F.lit(i), "order") for i in range(PARTNERS)]
         placed = members.join(classes, "key")
