@@ -9,7 +9,8 @@ from offerscope.llm import decontaminate as dc
 from offerscope.llm import line_quality as lq
 from offerscope.llm import sharding, source_mix
 from offerscope.llm.near_dedup import near_duplicates
-from offerscope.session import shared_dir
+from offerscope.llm.warc import read_warc, write_warc
+from offerscope.session import fresh_dir, shared_dir
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -56,3 +57,10 @@ def line_quality_query(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicates_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate class of each document and the class's size."""
     return near_duplicates(_table(spark, sf_dir, "documents"))
+
+
+def warc_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pages written as WARC archives, as read back from them."""
+    folder = fresh_dir(spark, "warc")
+    write_warc(_table(spark, sf_dir, "pages"), folder)
+    return read_warc(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
