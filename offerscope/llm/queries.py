@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from offerscope.llm import decontaminate as dc
 from offerscope.llm import line_quality as lq
 from offerscope.llm import sharding, source_mix
+from offerscope.llm.line_dedup import dedup_lines
 from offerscope.llm.near_dedup import near_duplicates
+from offerscope.llm.page_text import extract_text
+from offerscope.llm.secret_scan import scan_secrets, span_text
 from offerscope.llm.warc import read_warc, write_warc
 from offerscope.session import fresh_dir, shared_dir
 
@@ -64,3 +67,22 @@ def warc_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = fresh_dir(spark, "warc")
     write_warc(_table(spark, sf_dir, "pages"), folder)
     return read_warc(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def secret_scan_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets in each document: counts by pattern, and all spans."""
+    found = scan_secrets(_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    base = F.filter("secrets", lambda s: s["kind"] < 3)
+    return found.select("doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
+                        F.sha2(span_text(base), 256).alias("base_sha256"), span_text(F.col("secrets")).alias("spans"))
+
+
+def page_text_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Main text of each page."""
+    return extract_text(_table(spark, sf_dir, "pages"))
+
+
+def line_dedup_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's text without blocks of lines that an earlier one has."""
+    return dedup_lines(_table(spark, sf_dir, "documents").select("doc_id", "text"))

@@ -21,7 +21,7 @@ def cut_points(sizes: np.ndarray, shards: int) -> np.ndarray:
 
     Returns shards - 1 indices; a shard reaches from one up to the next.
     Within the smallest feasible capacity, cuts lie as near to equal shares
-    as possible.
+    as possible. No shard is empty if there are as many sizes as shards.
     """
     sums = np.r_[0, np.cumsum(sizes, dtype=np.int64)]
     total = int(sums[-1])
@@ -44,7 +44,7 @@ def cut_points(sizes: np.ndarray, shards: int) -> np.ndarray:
         share = i * total / shards
         near = int(np.searchsorted(sums, share))
         near -= near > 0 and share - sums[near - 1] < sums[min(near, len(sizes))] - share
-        at = min(max(near, least, at), reach(at, low))
+        at = min(max(near, least, at + 1), reach(at, low), max(at, len(sizes) - shards + i))
         cuts.append(at)
     return np.array(cuts, np.int64)
 
@@ -59,11 +59,9 @@ def assign_shards(docs: DataFrame, size: Column, text_hash: Column, shards: int
     """
     docs = docs.withColumn("size", size.cast("long")).withColumn("_hash", text_hash)
     cell = F.shiftrightunsigned("_hash", 64 - CELL_BITS)
-    found = docs.groupBy(cell.alias("cell")).agg(F.sum("size").alias("size")).collect()
-    sizes = np.zeros(1 << CELL_BITS, np.int64)
-    for row in found:
-        sizes[row["cell"]] = row["size"]
-    cuts = F.array(*(F.lit(int(c)) for c in cut_points(sizes, shards)))
+    found = sorted(map(tuple, docs.groupBy(cell.alias("cell")).agg(F.sum("size").alias("size")).collect()))
+    starts = [c for c, _ in found] + [1 << CELL_BITS]
+    cuts = F.array(*(F.lit(int(starts[i])) for i in cut_points(np.array([s for _, s in found], np.int64), shards)))
     shard = F.size(F.filter(cuts, lambda c: c <= cell))
     docs = docs.withColumn("shard", shard).withColumn("_part", F.pmod(F.xxhash64("doc_id", "_hash"), F.lit(_NUMBERED_APART)))
     earlier = Window.partitionBy("shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

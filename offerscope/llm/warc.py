@@ -76,6 +76,10 @@ def write_warc(pages: DataFrame, folder: str, shard_bytes: int = 256 << 20, file
         yield pa.RecordBatch.from_arrays([pa.array([], pa.int64())], ["shard"])
 
     rows.mapInArrow(write, "shard long").write.format("noop").mode("overwrite").save()
+    fs, path = pyarrow.fs.FileSystem.from_uri(folder)
+    fs.create_dir(path, recursive=True)
+    with fs.open_output_stream(f"{path}/complete.manifest.json") as out:
+        out.write(json.dumps({"files": [], "shards": count}).encode())
 
 
 def _shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
@@ -149,7 +153,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """
     manifests = spark.read.text(f"{folder}/*.manifest.json").select(F.from_json("value", "files array<struct<name string, bytes long, sha1 string>>").alias("m"))
     files = manifests.select(F.inline("m.files"))
-    archives = spark.read.format("binaryFile").load(f"{folder}/shard-*.warc.gz")
+    archives = spark.read.format("binaryFile").option("pathGlobFilter", "shard-*.warc.gz").load(folder)
     archives = archives.select(F.element_at(F.split("path", "/"), -1).alias("name"), "content").join(files, "name")
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
