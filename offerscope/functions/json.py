@@ -66,7 +66,8 @@ def parse_strict(text: Column, schema: T.StructType) -> Column:
     parsed struct, or NULL when the text is not strict JSON.
     """
     wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    return F.get(F.from_json(wrapped, T.ArrayType(schema), STRICT_JSON_OPTIONS), 0)
+    parsed = F.from_json(wrapped, T.ArrayType(schema), STRICT_JSON_OPTIONS)
+    return F.when(F.size(parsed) == 1, F.get(parsed, 0))
 
 
 def is_empty_object(text: Column) -> Column:

@@ -30,7 +30,7 @@ def round_half_even(value: Column, digits: int) -> Column:
 
 def percent(part: Column, whole: Column, digits: int) -> Column:
     """``part * 100 / whole`` as a rounded double; NULL when whole is 0."""
-    ratio = F.try_divide((part * F.lit(100)).cast("double"), whole.cast("double"))
+    ratio = F.try_divide(part.cast("double") * F.lit(100.0), whole.cast("double"))
     return round_half_even(ratio, digits)
 
 

@@ -89,7 +89,8 @@ def segment_turnover(offers: DataFrame) -> DataFrame:
     day = F.to_date(TS)
     seen = _listed(offers).groupBy(*SEGMENT, URL, day.alias("day")).agg(F.count(F.lit(1)).alias("_n"))
     by_seg = Window.partitionBy(*SEGMENT).orderBy("day")
-    days = (seen.select(*SEGMENT, "day").distinct()
+    # A day on which only padding rows were loaded is a load day, too.
+    days = (offers.select(*SEGMENT, day.alias("day")).distinct()
                 .withColumn("prev_day", F.lag("day").over(by_seg))
                 .withColumn("next_day", F.lead("day").over(by_seg)))
     by_offer = Window.partitionBy(*SEGMENT, URL).orderBy("day")
@@ -104,9 +105,9 @@ def segment_turnover(offers: DataFrame) -> DataFrame:
         F.count_if(appeared).alias("appeared"))
     gone = (marked.where(leaves).groupBy(*SEGMENT, F.col("next_day").alias("day"))
                   .agg(F.count(F.lit(1)).alias("gone")))
-    return (per_day.join(gone, [*SEGMENT, "day"], "left")
-                   .select(*SEGMENT, "day", "listed", "appeared",
-                           F.coalesce(F.col("gone"), F.lit(0)).cast("bigint").alias("gone")))
+    count = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name)
+    return (days.join(per_day, [*SEGMENT, "day"], "left").join(gone, [*SEGMENT, "day"], "left")
+                .select(*SEGMENT, "day", count("listed"), count("appeared"), count("gone")))
 
 
 def dealer_price_moves(offers: DataFrame) -> DataFrame:
@@ -131,7 +132,7 @@ def relisting_gaps(offers: DataFrame) -> DataFrame:
     day = F.to_date(TS)
     seen = _listed(offers).groupBy(*SEGMENT, URL, day.alias("day")).agg(F.count(F.lit(1)).alias("_n"))
     by_seg = Window.partitionBy(*SEGMENT).orderBy("day")
-    days = (seen.select(*SEGMENT, "day").distinct()
+    days = (offers.select(*SEGMENT, day.alias("day")).distinct()
                 .withColumn("load_index", F.row_number().over(by_seg)))
     by_offer = Window.partitionBy(*SEGMENT, URL).orderBy("day")
     marked = (seen.join(days, [*SEGMENT, "day"], "inner")

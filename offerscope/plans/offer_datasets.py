@@ -385,12 +385,12 @@ WITH s AS (SELECT DISTINCT brand, model, body_id, offer_url, CAST(query_dttm AS
            FROM offer_rows WHERE offer_url <> ''),
 d AS (SELECT brand, model, body_id, day,
              lag(day) OVER (PARTITION BY brand, model, body_id ORDER BY day) AS prev_day
-      FROM (SELECT DISTINCT brand, model, body_id, day FROM s)),
+      FROM (SELECT DISTINCT brand, model, body_id, CAST(query_dttm AS DATE) AS day FROM offer_rows)),
 cur AS (SELECT d.brand, d.model, d.body_id, d.day, d.prev_day, s.offer_url
-        FROM d JOIN s ON s.brand = d.brand AND s.model = d.model AND s.body_id = d.body_id
+        FROM d LEFT JOIN s ON s.brand = d.brand AND s.model = d.model AND s.body_id = d.body_id
              AND s.day = d.day)
-SELECT c.brand, c.model, c.body_id, c.day, count(*) AS listed,
-       count(*) FILTER (WHERE NOT EXISTS (
+SELECT c.brand, c.model, c.body_id, c.day, count(c.offer_url) AS listed,
+       count(c.offer_url) FILTER (WHERE NOT EXISTS (
            SELECT 1 FROM s p WHERE p.brand = c.brand AND p.model = c.model AND p.body_id = c.body_id
              AND p.offer_url = c.offer_url AND p.day = c.prev_day)) AS appeared,
        (SELECT count(*) FROM s p WHERE p.brand = c.brand AND p.model = c.model
@@ -431,7 +431,7 @@ WITH s AS (SELECT DISTINCT brand, model, body_id, offer_url, CAST(query_dttm AS
            FROM offer_rows WHERE offer_url <> ''),
 d AS (SELECT brand, model, body_id, day,
              row_number() OVER (PARTITION BY brand, model, body_id ORDER BY day) AS idx
-      FROM (SELECT DISTINCT brand, model, body_id, day FROM s)),
+      FROM (SELECT DISTINCT brand, model, body_id, CAST(query_dttm AS DATE) AS day FROM offer_rows)),
 m AS (SELECT s.offer_url, s.brand, s.model, s.body_id, s.day, d.idx,
              lead(s.day) OVER (PARTITION BY s.brand, s.model, s.body_id, s.offer_url ORDER BY s.day) AS nd,
              lead(d.idx) OVER (PARTITION BY s.brand, s.model, s.body_id, s.offer_url ORDER BY s.day) AS ni

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 # CSV dialect of the reports: a header line, UTF-8, fields quoted when needed
 # and quotes inside fields doubled, as spreadsheet tools expect.
 CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"',
+               "multiLine": "true",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 # Reading back: an empty string is written quoted ("") and a NULL as nothing.
