@@ -10,13 +10,16 @@ strings give weaker evidence. Everything is a built-in SQL function.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+#: The lookahead at three letters spares most places in a text the slower names.
+ASSIGN = r"""(?=[PpSsTtAa][AaEeOoPp][SsCcKkIi])((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
 _DIGITS, _SMALL, _LARGE = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Encodings in the order in which they are tried, with their symbols in order.
@@ -25,68 +28,80 @@ ENCODINGS = [("[0-9a-f]+", _DIGITS + _SMALL[:6]), ("[0-9A-F]+", _DIGITS + _LARGE
 _STEPS = 4  # p-values are counted in quarter powers of two
 
 
-def _matches(text: Column, pattern: str, group: int | None = None) -> Column:
-    """start, end (exclusive, in code points), token and a group's length of all matches."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    parts = F.regexp_extract_all(text, F.lit(pattern), F.lit(group or 0))
-    pairs = F.zip_with(F.slice(F.split(text, pattern, -1), 1, F.size(found)), F.arrays_zip(found.alias("token"), parts.alias("part")),
-                       lambda gap, m: F.struct(F.length(gap).alias("gap"), m["token"].alias("token"), F.length(m["part"]).alias("size")))
-    nothing = F.array().cast("array<struct<start:int,end:int,token:string,size:int>>")
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """body(value), with the value worked out once however often it is used."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _matches(text: Column, pattern: str) -> Column:
+    """start, end (exclusive, in code points) and token of all matches."""
+    pairs = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+                       lambda gap, token: F.struct(F.length(gap).alias("gap"), token.alias("token")))
+    nothing = F.array().cast("array<struct<start:int,end:int,token:string>>")
 
     def add(held: Column, m: Column) -> Column:
         start = held["at"] + m["gap"]
         end = start + F.length(m["token"])
-        row = F.struct(start.alias("start"), end.alias("end"), m["token"].alias("token"), m["size"].alias("size"))
-        return F.struct(end.alias("at"), F.concat(held["rows"], F.array(row)).alias("rows"))
+        return F.struct(end.alias("at"), F.concat(held["rows"], F.array(F.struct(start.alias("start"), end.alias("end"), m["token"].alias("token")))).alias("rows"))
 
-    rows = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), nothing.alias("rows")), add, lambda held: held["rows"])
+    # The text after the last match has no token.
+    rows = F.aggregate(F.filter(pairs, lambda m: m["token"].isNotNull()), F.struct(F.lit(0).alias("at"), nothing.alias("rows")), add, lambda held: held["rows"])
     return F.when(text.rlike(pattern), rows).otherwise(nothing)
 
 
 def _tail(z: Column) -> Column:
     """Chance that a normal value exceeds z, to about a hundredth of itself for z above 0."""
-    z = F.greatest(z, F.lit(0.0))
-    return 0.5 * F.exp(-0.717 * z - 0.416 * z * z)
+    return _let(F.greatest(z, F.lit(0.0)), lambda z: 0.5 * F.exp(-0.717 * z - 0.416 * z * z))
 
 
-def _surprise(token: Column, symbols: str) -> Column:
+def _surprise(token: Column, symbols: Column) -> Column:
     """How far the tests speak against random symbols: -log2 of p, in steps."""
-    k, n = float(len(symbols)), F.length(token).cast("double")
-    chars = F.split(token, "")
-    values = F.transform(chars, lambda c: F.instr(F.lit(symbols), c).cast("double") - (k + 1) / 2)
-    total = lambda items: F.aggregate(items, F.lit(0.0), lambda a, x: a + x)
-    squares = total(F.transform(chars, lambda c: n - F.length(F.replace(token, c, F.lit("")))))
-    chi, free = squares * k / n - n, k - 1
-    uneven = (F.pow(F.greatest(chi, F.lit(0.0)) / free, F.lit(1 / 3)) - (1 - 2 / (9 * free))) / (2 / (9 * free)) ** 0.5
-    pairs = F.zip_with(F.slice(values, F.lit(1), F.size(values) - 1), F.slice(values, F.lit(2), F.size(values) - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-    changes = total(F.transform(pairs, lambda p: F.when((p["a"] > 0) != (p["b"] > 0), 1.0).otherwise(0.0)))
-    runs = F.abs(2 * changes - (n - 1)) / F.sqrt(n - 1)
-    serial = F.abs(total(F.transform(pairs, lambda p: p["a"] * p["b"]))) / ((k * k - 1) / 12) / F.sqrt(n - 1)
-    p = F.least(F.lit(1.0), 3 * F.least(_tail(uneven), 2 * _tail(runs), 2 * _tail(serial)))
-    return F.floor(-F.log2(F.greatest(p, F.lit(1e-60))) * _STEPS).cast("int")
-
-
-def find_spans(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add `base`, the spans of the known patterns, and `likely`, candidates with
-    their test results, to `docs`. NULL is an empty text."""
-    value = F.coalesce(F.col(text), F.lit(""))
-    docs = docs.withColumns({"_assign": _matches(value, ASSIGN, 2), "_access": _matches(value, ACCESS), "_hex": _matches(value, HEX), "_long": _matches(value, CANDIDATE)})
+    k, n = F.length(symbols).cast("double"), F.length(token).cast("double")
+    squares = F.aggregate(F.split(token, ""), F.lit(0.0), lambda a, c: a + n - F.length(F.replace(token, c, F.lit(""))))
+    free = k - 1
+    uneven = (F.pow(F.greatest(squares * k / n - n, F.lit(0.0)) / free, F.lit(1 / 3)) - (1 - 2 / (9 * free))) / F.sqrt(2 / (9 * free))
+    values = F.transform(F.split(token, ""), lambda c: F.instr(symbols, c).cast("double") - (k + 1) / 2)
+    pairs = _let(values, lambda v: F.zip_with(F.slice(v, F.lit(1), F.size(v) - 1), F.slice(v, F.lit(2), F.size(v) - 1),
+                                              lambda a, b: F.struct(((a > 0) != (b > 0)).cast("double").alias("change"), (a * b).alias("product"))))
+    sums = F.aggregate(pairs, F.struct(F.lit(0.0).alias("change"), F.lit(0.0).alias("product")),
+                       lambda a, x: F.struct((a["change"] + x["change"]).alias("change"), (a["product"] + x["product"]).alias("product")))
+
+    def least(s: Column) -> Column:
+        runs = F.abs(2 * s["change"] - (n - 1)) / F.sqrt(n - 1)
+        serial = F.abs(s["product"]) / ((k * k - 1) / 12) / F.sqrt(n - 1)
+        return F.least(F.lit(1.0), 3 * F.least(_tail(uneven), 2 * _tail(runs), 2 * _tail(serial)))
+
+    return F.floor(-F.log2(F.greatest(_let(sums, least), F.lit(1e-60))) * _STEPS).cast("int")
+
+
+def _test(m: Column) -> Column:
+    """A candidate's place, its group (encoding and length band) and test result."""
+    def judge(body: Column) -> Column:
+        encoding = F
+        for i, (pattern, _) in enumerate(ENCODINGS):
+            encoding = encoding.when(body.rlike(f"^{pattern}$"), i)
+        band = F.floor(2 * F.log2(F.length(body).cast("double"))).cast("int")
+        symbols = F.array(*(F.lit(symbols) for _, symbols in ENCODINGS))
+        return _let(encoding, lambda e: F.struct(m["start"].alias("start"), m["end"].alias("end"), (band * len(ENCODINGS) + e).alias("group"),
+                                                 _surprise(body, F.get(symbols, e)).alias("surprise")))
+
+    return _let(F.replace(m["token"], F.lit("="), F.lit("")), judge)
+
+
+def find_spans(text: Column) -> Column:
+    """`base`, the spans of the known patterns, and `likely`, other candidates
+    with their test results. NULL is an empty text."""
+    text = F.coalesce(text, F.lit(""))
     span = lambda kind: lambda m: F.struct(m["start"].alias("start"), F.lit(kind).alias("kind"), m["end"].alias("end"))
-    base = F.concat(F.transform(F.filter("_assign", lambda m: m["size"] >= 6), span(0)), F.transform("_access", span(1)), F.transform("_hex", span(2)))
-    docs = docs.withColumn("base", base)
-    apart = F.filter("_long", lambda m: m["token"].rlike("[0-9]") & m["token"].rlike("[A-Za-z]")
-                     & ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
+    assigned = F.filter(_matches(text, ASSIGN), lambda m: F.length(F.regexp_extract(m["token"], ASSIGN, 2)) >= 6)
+    base = F.concat(F.transform(assigned, span(0)), F.transform(_matches(text, ACCESS), span(1)), F.transform(_matches(text, HEX), span(2)))
 
-    def test(m: Column) -> Column:
-        body = F.regexp_replace(m["token"], "=+", "")
-        band = F.floor(2 * F.log2(F.length(body).cast("double"))).cast("int")
-        group = surprise = F
-        for i, (pattern, symbols) in enumerate(ENCODINGS):
-            fits = body.rlike(f"^{pattern}$")
-            group, surprise = group.when(fits, band * len(ENCODINGS) + i), surprise.when(fits, _surprise(body, symbols))
-        return F.struct(m["start"].alias("start"), m["end"].alias("end"), group.alias("group"), surprise.alias("surprise"))
+    def others(base: Column) -> Column:
+        apart = F.filter(_matches(text, CANDIDATE), lambda m: m["token"].rlike("[0-9]") & m["token"].rlike("[A-Za-z]")
+                         & ~F.exists(base, lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
+        return F.struct(base.alias("base"), F.filter(F.transform(apart, _test), lambda m: m["group"].isNotNull()).alias("likely"))
 
-    return docs.withColumn("likely", F.filter(F.transform(apart, test), lambda m: m["group"].isNotNull())).drop("_assign", "_access", "_hex", "_long")
+    return _let(base, others)
 
 
 def scan_secrets(docs: DataFrame, text: str = "text", false_discoveries: float = 0.05) -> DataFrame:
@@ -96,20 +111,23 @@ def scan_secrets(docs: DataFrame, text: str = "text", false_discoveries: float =
     Of the strings found not to be random, at most the share
     `false_discoveries` are expected to be random after all (Benjamini and
     Hochberg), for each encoding and length band. NULL and empty texts have no
-    secrets; repeated rows are scanned alike. Columns named base, likely or
-    secrets are replaced.
+    secrets; repeated rows are scanned alike. A column named secrets is
+    replaced.
     """
-    found = find_spans(docs, text)
     # At most a few hundred bands and 800 steps, whatever the input.
-    steps = (find_spans(docs.select(text), text).select(F.inline("likely")).groupBy("group", "surprise").count())
+    steps = (docs.select(find_spans(F.col(text)).alias("found")).select(F.inline("found.likely")).groupBy("group", "surprise").count())
     rising = Window.partitionBy("group").orderBy(F.desc("surprise")).rowsBetween(Window.unboundedPreceding, 0)
     share = F.sum("count").over(rising) / F.sum("count").over(Window.partitionBy("group"))
     limits = (steps.withColumn("rejected", F.pow(F.lit(2.0), -F.col("surprise") / _STEPS) <= false_discoveries * share)
               .where("rejected").groupBy("group").agg(F.min("surprise").alias("limit")))
     limit_of = limits.agg(F.map_from_entries(F.collect_list(F.struct("group", "limit")))).scalar()
-    random = F.filter("likely", lambda m: m["surprise"] < F.coalesce(F.try_element_at("_limits", m["group"]), F.lit(1 << 30)))
-    added = F.transform(random, lambda m: F.struct(m["start"].alias("start"), F.lit(3).alias("kind"), m["end"].alias("end")))
-    return found.withColumn("_limits", limit_of).withColumn("secrets", F.sort_array(F.concat("base", added))).drop("base", "likely", "_limits")
+
+    def decide(found: Column) -> Column:
+        random = F.filter(found["likely"], lambda m: m["surprise"] < F.coalesce(F.try_element_at("_limits", m["group"]), F.lit(1 << 30)))
+        added = F.transform(random, lambda m: F.struct(m["start"].alias("start"), F.lit(3).alias("kind"), m["end"].alias("end")))
+        return F.sort_array(F.concat(found["base"], added))
+
+    return docs.withColumn("_limits", limit_of).withColumn("secrets", _let(find_spans(F.col(text)), decide)).drop("_limits")
 
 
 def span_text(spans: Column) -> Column:
