@@ -33,14 +33,15 @@ def _text(c: Column) -> Column:
     return F.coalesce(c, F.lit(""))
 
 
-def flatten_offers(raw: DataFrame, source: str | None = DEFAULT_SOURCE, max_offers: int = MAX_OFFERS,
+def flatten_offers(raw: DataFrame, source: str | None = DEFAULT_SOURCE, max_offers: int | None = MAX_OFFERS,
                    pad: bool = True, latest_only: bool = False) -> DataFrame:
     """One offers-layer row per position ``1..min(offerCount, max_offers)``.
 
     Only documents of ``source`` (all when None) whose stated ``offerCount``
     reads as a positive integer give rows. The row count follows the stated
     count, not the array: positions past the array are padding rows with
-    ``''`` and 0, unless ``pad=False`` drops them. ``latest_only=True`` keeps
+    ``''`` and 0, unless ``pad=False`` drops them. With ``max_offers=None`` no
+    listed offer is cut off; only padding still ends at MAX_OFFERS. ``latest_only=True`` keeps
     only documents stamped at the newest load time of the whole input, of any
     source. Output has the offers-layer columns, ``month`` included.
     """
@@ -55,9 +56,10 @@ def flatten_offers(raw: DataFrame, source: str | None = DEFAULT_SOURCE, max_offe
                        _text(json_string(F.col("d.name"))).alias("_name"),
                        F.col("d.offers.offers").alias("_items"))
     items = F.col("_items")
+    most = F.greatest(F.size(items), F.lit(MAX_OFFERS)) if max_offers is None else F.lit(max_offers)
     # No positions, hence no rows, unless the stated count is a positive integer.
     positions = F.when(F.col("_count") > 0,
-                       F.sequence(F.lit(1), F.least(F.col("_count"), F.lit(max_offers)).cast("int"))
+                       F.sequence(F.lit(1), F.least(F.col("_count"), most).cast("int"))
                        ).otherwise(F.array().cast("array<int>"))
     slots = F.transform(positions, lambda i: F.struct(i.alias("n"), F.try_element_at(items, i).alias("o")))
     exploded = rows.select("*", F.inline(slots))

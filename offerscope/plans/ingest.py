@@ -41,7 +41,8 @@ def stats_rows(raw: DataFrame) -> DataFrame:
 
 def run_ingest(spark: SparkSession, fetched: DataFrame, root: str, as_of=None,
                source: str = documents.DEFAULT_SOURCE, retention_days: int | None = None,
-               load_id: int | None = None) -> LoadResult:
+               load_id: int | None = None,
+               max_offers: int | None = documents.MAX_OFFERS) -> LoadResult:
     """Load fetched pages into the raw, offers and listing-stats layers under ``root``.
 
     Each usable page (status 200 with a chosen document) gives one raw row;
@@ -55,7 +56,8 @@ def run_ingest(spark: SparkSession, fetched: DataFrame, root: str, as_of=None,
     With a ``load_id`` every layer gets ``month=…/load_id=…`` partitions
     written with dynamic overwrite: running the same load again (after a
     driver failure, say) replaces its own rows instead of adding them twice.
-    Without one, rows are appended.
+    Without one, rows are appended. ``max_offers`` bounds the offers stored per
+    page; None stores all that a page lists.
     """
     raw_path, offers_path, stats_path = (f"{root}/{RAW_LAYER}", f"{root}/{OFFERS_LAYER}",
                                          f"{root}/{STATS_LAYER}")
@@ -72,7 +74,7 @@ def run_ingest(spark: SparkSession, fetched: DataFrame, root: str, as_of=None,
     try:
         raw = pages.raw_rows(chosen, source, as_of)
         write(raw, raw_path)
-        write(documents.flatten_offers(raw, source=source), offers_path)
+        write(documents.flatten_offers(raw, source=source, max_offers=max_offers), offers_path)
         write(stats_rows(raw), stats_path)
         pages.outcome_rows(chosen).write.mode("overwrite").parquet(outcomes_path)
     finally:
@@ -83,7 +85,7 @@ def run_ingest(spark: SparkSession, fetched: DataFrame, root: str, as_of=None,
     report = quality.load_report(outcomes.withColumn("run_at", run_at))
     if retention_days is not None:
         ref = as_of if as_of is not None else stored.agg(F.max("query_dttm")).first()[0]
-        layers.expire_raw(spark, raw_path, RAW, ref, retention_days)
+        layers.expire_raw(spark, raw_path, ref, retention_days)
     verification = quality.verify_load(layers.read_layer(spark, raw_path, RAW), source)
     return LoadResult(outcomes, verification, report)
 
@@ -112,7 +114,7 @@ def single_source_ingest(spark: SparkSession, fetched: DataFrame, raw_path: str,
         raise RuntimeError("no fetched page yielded a JSON-LD document")
     layers.append_layer(raw, raw_path)
     raw.unpersist()
-    layers.expire_raw(spark, raw_path, RAW, as_of, days)
+    layers.expire_raw(spark, raw_path, as_of, days)
     return quality.verify_load(layers.read_layer(spark, raw_path, RAW), source)
 
 

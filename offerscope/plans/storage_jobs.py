@@ -47,7 +47,7 @@ def expire_raw_job(spark: SparkSession, root: str) -> DataFrame:
     """Store the raw documents as a layer, apply 30-day retention, read it back."""
     path = fresh_dir(spark, "raw-layer")
     layers.append_layer(read_table(spark, root, "raw_listings"), path)
-    layers.expire_raw(spark, path, RAW, RETENTION_AS_OF, RETENTION_DAYS)
+    layers.expire_raw(spark, path, RETENTION_AS_OF, RETENTION_DAYS)
     return layers.read_layer(spark, path, RAW)
 
 

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from offerscope.functions.time import month_of, ts_literal
-from offerscope.session import shared_dir
 
 TS = "query_dttm"
 
@@ -61,50 +61,48 @@ def replace_load(df: DataFrame, path: str, load_id, column: str = "load_id", ts:
 
 def read_layer(spark: SparkSession, path: str, schema: T.StructType, since=None,
                ts: str = TS) -> DataFrame:
-    """Scan a layer, optionally from ``since`` on.
+    """Scan a layer without its expired rows, optionally from ``since`` on.
 
-    The ``month`` bound is added explicitly next to the time bound: a filter on
+    A ``month`` bound is added explicitly next to each time bound: a filter on
     the timestamp alone cannot prune a partition column derived from it. On a
     partitioned folder it prunes whole month folders; on a single file it is
     pushed to the Parquet reader.
     """
     df = spark.read.schema(schema).parquet(path)
-    if since is None:
-        return df
-    start = ts_literal(since)
-    return df.where((F.col("month") >= month_of(start)) & (F.col(ts) >= start))
-
-
-def _month_value(value) -> int:
-    if isinstance(value, str):
-        value = _dt.datetime.fromisoformat(value)
-    return value.year * 100 + value.month
-
-
-def expire_raw(spark: SparkSession, path: str, schema: T.StructType, as_of, days: int = 30,
-               ts: str = TS) -> None:
-    """Retention: drop rows with load time before ``as_of - days`` from a layer.
-
-    Month partitions entirely before the cutoff month are overwritten with
-    nothing; the cutoff month is overwritten with its surviving rows, which are
-    first materialised with a reliable checkpoint because they are read from
-    the folder being replaced. Later months are not touched. A row exactly at
-    the cutoff survives. Only this layer changes; derived layers keep their
+    starts = [_retention_start(spark, path), None if since is None else ts_literal(since)]
+    for start in starts:
+        if start is not None:
+            df = df.where((F.col("month") >= month_of(start)) & (F.col(ts) >= start))
+    return df
+
+
+def _retention_path(path: str) -> str:
+    # Spark skips names with a leading underscore when it lists the layer.
+    return f"{path.rstrip('/')}/_retention"
+
+
+def _retention_start(spark: SparkSession, path: str) -> Column | None:
+    """The newest retention bound of a layer; None if it never had one."""
+    try:
+        bounds = spark.read.parquet(_retention_path(path))
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return bounds.select(F.max("start")).scalar()
+
+
+def expire_raw(spark: SparkSession, path: str, as_of, days: int = 30) -> None:
+    """Retention: hide rows with load time before ``as_of - days`` from readers.
+
+    The bound is recorded in the layer's folder and :func:`read_layer` applies
+    it, so expired months are not even listed for reading. A row exactly at
+    the bound survives, and a later call never brings expired rows back. No
+    file is rewritten or removed: the call is atomic, costs the same for any
+    layer and partition layout, and leaves freeing the space of expired
+    ``month=`` folders to whoever owns the storage. Derived layers keep their
     history.
     """
-    shared_dir(spark)  # checkpoints go to the shared folder
     as_of_dt = _dt.datetime.fromisoformat(as_of) if isinstance(as_of, str) else as_of
-    cutoff = as_of_dt - _dt.timedelta(days=days)
-    cutoff_month = _month_value(cutoff)
-    layer = spark.read.schema(schema).parquet(path)
-    months = [r[0] for r in layer.where(F.col("month") <= cutoff_month)
-              .select("month").distinct().collect()]
-    data_cols = [c for c in layer.columns if c != "month"]
-    for m in sorted(months):
-        target = f"{path.rstrip('/')}/month={m}"
-        if m < cutoff_month:
-            keep = layer.where(F.lit(False)).select(*data_cols)
-        else:
-            keep = (layer.where((F.col("month") == m) & (F.col(ts) >= ts_literal(cutoff)))
-                         .select(*data_cols).checkpoint(eager=True))
-        keep.sortWithinPartitions(ts).write.mode("overwrite").parquet(target)
+    start = ts_literal(as_of_dt - _dt.timedelta(days=days))
+    spark.range(1).select(start.alias("start")).coalesce(1).write.mode("append").parquet(_retention_path(path))

@@ -37,7 +37,8 @@ def _file_stream(spark: SparkSession, source, schema, max_files_per_trigger: int
 
 def maintain_layers(spark: SparkSession, raw_landing, root: str, checkpoint: str,
                     source: str = documents.DEFAULT_SOURCE, available_now: bool = True,
-                    max_files_per_trigger: int | None = None) -> StreamingQuery:
+                    max_files_per_trigger: int | None = None,
+                    max_offers: int | None = documents.MAX_OFFERS) -> StreamingQuery:
     """Flatten raw documents arriving in ``raw_landing`` into ``{root}/offers``
     and ``{root}/listing_stats``.
 
@@ -45,13 +46,14 @@ def maintain_layers(spark: SparkSession, raw_landing, root: str, checkpoint: str
     any streaming DataFrame with those columns (a Kafka source parsed with
     ``from_json``, say). Rows are flattened whatever their age: a late load is
     processed like any other and nothing is dropped by a watermark.
+    ``max_offers`` bounds the offers stored per document; None stores all.
     """
     stream = _file_stream(spark, raw_landing, RAW, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write_batch(documents.flatten_offers(rows, source=source), f"{root}/offers", batch_id)
+            write_batch(documents.flatten_offers(rows, source=source, max_offers=max_offers), f"{root}/offers", batch_id)
             stats = with_month(documents.extract_listing_stats(rows))
             write_batch(stats, f"{root}/listing_stats", batch_id)
         finally:

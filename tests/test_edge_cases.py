@@ -299,8 +299,20 @@ def test_retention_boundaries(spark, tmp_path):
     rows = [("autos.example", t, "{}", "", "", "", "", "", 0) for t in times]
     path = str(tmp_path / "raw")
     layers.append_layer(spark.createDataFrame(rows, RAW), path)
-    layers.expire_raw(spark, path, RAW, as_of, 30)
+    layers.expire_raw(spark, path, as_of, 30)
     kept = sorted(r["query_dttm"] for r in layers.read_layer(spark, path, RAW).collect())
     assert kept == [cutoff, dt.datetime(2025, 3, 20), dt.datetime(2025, 4, 1)]
     months = sorted(r["month"] for r in layers.read_layer(spark, path, RAW).collect())
     assert months == [202503, 202503, 202504]
+    layers.expire_raw(spark, path, as_of - dt.timedelta(days=9), 30)       # an earlier bound brings nothing back
+    assert layers.read_layer(spark, path, RAW).count() == 3
+
+
+def test_offer_limit_can_be_lifted(spark):
+    listed = [{"url": f"u{i}", "price": i} for i in range(250)]
+    doc = lambda stated: json.dumps({"@type": "Product", "offers": {"offerCount": stated, "offers": listed}})
+    raw = raw_df(spark, [doc(250)])
+    assert documents.flatten_offers(raw, source=None).count() == 200
+    rows = documents.flatten_offers(raw, source=None, max_offers=None).collect()
+    assert [r["offer_url"] for r in sorted(rows, key=lambda r: r["offer_number"])] == [f"u{i}" for i in range(250)]
+    assert documents.flatten_offers(raw_df(spark, [doc(10**12)]), source=None, max_offers=None).count() == 250

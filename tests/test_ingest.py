@@ -8,8 +8,9 @@ import pytest
 
 from offerscope.plans import ingest
 from offerscope.plans import offer_datasets as od
-from offerscope.schemas import OFFER_COLUMNS
+from offerscope.schemas import OFFER_COLUMNS, RAW
 from offerscope.session import fresh_dir
+from offerscope.sources import layers
 from tests import brute
 from tests.helpers import assert_same_rows, spark_rows
 
@@ -104,11 +105,15 @@ def test_rerun_of_a_load_replaces_its_rows(spark, sf001):
     assert spark.read.parquet(f"{out}/raw").count() == 2 * n_raw
 
 
-def test_ingest_with_retention(spark, sf001):
+@pytest.mark.parametrize("load_id", [None, 7])
+def test_ingest_with_retention(spark, sf001, load_id):
     out = fresh_dir(spark, "ingest-retention")
     fetched = spark.read.parquet(f"{sf001}/fetched_pages.parquet")
-    result = ingest.run_ingest(spark, fetched, out, retention_days=30)
-    raw = spark.read.parquet(f"{out}/raw")
+    if load_id:
+        ingest.run_ingest(spark, fetched, out, load_id=load_id, retention_days=30)
+    result = ingest.run_ingest(spark, fetched, out, load_id=load_id, retention_days=30)
+    assert result.report.count() == 1
+    raw = layers.read_layer(spark, f"{out}/raw", RAW)
     newest = raw.agg({"query_dttm": "max"}).first()[0]
     cutoff = newest - dt.timedelta(days=30)
     kept = [r["query_dttm"] for r in raw.collect()]
