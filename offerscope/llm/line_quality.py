@@ -141,10 +141,11 @@ def _fit(docs: list[np.ndarray], labels: np.ndarray, rounds: int) -> LineField:
         ahead, behind = np.zeros_like(score), np.zeros_like(score)
         ahead[0] = score[0]
         for t in range(1, longest):
-            new = np.logaddexp.reduce(ahead[t - 1][:, :, None] + moves, axis=1) + score[t]
+            new = np.logaddexp(ahead[t - 1][:, :1] + moves[0], ahead[t - 1][:, 1:] + moves[1]) + score[t]
             ahead[t] = np.where(there[t][:, None], new, ahead[t - 1])
         for t in range(longest - 2, -1, -1):
-            new = np.logaddexp.reduce((behind[t + 1] + score[t + 1])[:, None, :] + moves, axis=2)
+            later = behind[t + 1] + score[t + 1]
+            new = np.logaddexp(later[:, :1] + moves[:, 0], later[:, 1:] + moves[:, 1])
             behind[t] = np.where(there[t + 1][:, None], new, 0)
         total = np.logaddexp.reduce(ahead[-1], axis=1)
         content = np.where(there, np.exp(ahead[:, :, 1] + behind[:, :, 1] - total), 0)
