@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerscope.llm.bloom import bloom_filter, might_contain
@@ -26,6 +26,7 @@ WORDS = 5
 SIMILAR = 0.8
 BANDS, BAND_ROWS = 12, 3
 PLACES = BANDS * BAND_ROWS
+LONGS = -(-PLACES // 8)
 PIECE_BYTES = 1 << 20
 #: Counters for document frequencies: rows of counters, and bits of their width.
 SKETCH_ROWS, SKETCH_BITS = 2, 17
@@ -36,9 +37,9 @@ RARE = 0.01
 LEAST_AGREEING = PLACES // 2
 #: From here on partners are equally promising, so that a large group picks the same ones.
 SURE = PLACES * 5 // 6
-#: In each round, members of a bucket that the others meet, and the most
-#: promising partners whose texts are compared.
-PARTNERS, COMPARED = 4, 4
+#: Members of a bucket that the others meet, and the most promising partners
+#: whose texts are compared: in the first round, which links nearly all, and later.
+FIRST_ROUND, LATER_ROUNDS = (4, 2), (16, 8)
 
 
 @dataclass
@@ -131,18 +132,47 @@ def sample(s: Shingles, weights: np.ndarray) -> np.ndarray:
     return out
 
 
+def bands(places: np.ndarray) -> np.ndarray:
+    """A hash of each band of places: equal bands of two texts share a bucket."""
+    parts = places.view(np.uint32).astype(np.uint64).reshape(-1, BANDS, BAND_ROWS)
+    out = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), parts.shape[:2])
+    for i in range(BAND_ROWS):
+        out = mix(out * np.uint64(0x9E3779B97F4A7C15) + parts[:, :, i])
+    return out.view(np.int64)
+
+
+def pack(places: np.ndarray) -> np.ndarray:
+    """One byte of each place, eight to a long."""
+    out = np.zeros((len(places), LONGS * 8), np.uint8)
+    out[:, :PLACES] = places.view(np.uint32).astype(np.uint8)
+    return out.view(np.int64)
+
+
+def agreeing(a: str, b: str) -> Column:
+    """In how many places two packed signatures agree."""
+    differ = F.lit(0)
+    for i in range(LONGS):
+        x = F.col(a)[i].bitwiseXOR(F.col(b)[i])
+        for shift, mask in (4, 0x0F0F0F0F0F0F0F0F), (2, 0x0303030303030303), (1, 0x0101010101010101):
+            x = x.bitwiseOR(F.shiftrightunsigned(x, shift)).bitwiseAND(F.lit(mask))
+        differ += F.bit_count(x)
+    return PLACES - differ
+
+
 def signatures(docs: DataFrame, frequencies: Frequencies) -> DataFrame:
-    """doc_id, `key` (a hash of the text's words) and `places` of every document."""
+    """doc_id, `key` (a hash of the text's words), `buckets` and packed `places` of every document."""
     shared = docs.sparkSession.sparkContext.broadcast(frequencies)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in row_pieces(batches, "text", PIECE_BYTES):
             s = shingle(piece.column("text"))
             places = sample(s, shared.value.weights(s))
-            lists = pa.ListArray.from_arrays(np.arange(0, places.size + 1, PLACES, dtype=np.int32), pa.array(places.ravel()))
-            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(s.keys.view(np.int64)), lists], ["doc_id", "key", "places"])
+            lists = [pa.ListArray.from_arrays(np.arange(0, x.size + 1, x.shape[1], dtype=np.int32), pa.array(x.ravel()))
+                     for x in (bands(places), pack(places))]
+            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(s.keys.view(np.int64)), *lists],
+                                             ["doc_id", "key", "buckets", "places"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "doc_id long, key long, places array<int>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "doc_id long, key long, buckets array<long>, places array<long>")
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, frequencies: Frequencies) -> DataFrame:
@@ -175,23 +205,24 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     so are all without words, NULL included. Any chain of links makes a class.
     Rows without a doc_id join only classes with just the same words.
 
-    In each round, the members of a bucket meet PARTNERS of them, so large
-    groups make few pairs. Rounds go on between members of different classes,
-    with other partners each time, until one finds no new link.
+    In each round, the members of a bucket meet a few of them, so large groups
+    make few pairs. Rounds go on between members of different classes, with
+    other partners each time, until one finds no new link.
     """
     frequencies = document_frequencies(docs)
     signed = signatures(docs, frequencies).checkpoint()
-    nodes = signed.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("places").alias("places")).checkpoint()
-    band = lambda i: F.struct(F.xxhash64(F.lit(i), F.slice("places", i * BAND_ROWS + 1, BAND_ROWS)).alias("bucket"), F.lit(i % 3).alias("order"))
-    members = nodes.select("key", F.inline(F.array(*map(band, range(BANDS)))))
+    nodes = (signed.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets"), F.first("places").alias("places"))
+             .checkpoint())
+    members = nodes.select("key", F.posexplode("buckets").alias("order", "bucket")).withColumn("order", F.col("order") % 3)
     shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
     members = members.join(shared, "bucket").checkpoint()
     # The round is a column, as a changing constant would make Spark compile each round's code anew.
     classes = members.select("key", F.col("key").alias("class"), F.lit(0).alias("turn")).distinct().checkpoint()
     texts = _texts(docs, nodes.join(classes.select("key"), "key").where("doc_id is not null"))
+    partners, compared = FIRST_ROUND
     while True:
         # The first members in several orders, other ones for each third of the bands and each round.
-        orders = [F.xxhash64("turn", F.lit(i), "order") for i in range(PARTNERS)]
+        orders = [F.xxhash64("turn", F.lit(i), "order") for i in range(partners)]
         placed = members.join(classes, "key")
         named = lambda side: classes.select(F.col("key").alias(side), F.col("class").alias(f"class_{side}"))
         hubs = (placed.groupBy("bucket", "order", "turn")
@@ -202,11 +233,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         pairs = (placed.join(hubs, "bucket").select(F.col("key").alias("a"), "b", F.col("class").alias("class_a")).distinct()
                  .join(named("b"), "b").where("class_a != class_b"))
         places = nodes.select("key", "places")
-        same = F.size(F.filter(F.zip_with("places_a", "places_b", lambda x, y: x == y), lambda same: same))
         likely = (pairs.join(places.toDF("a", "places_a"), "a").join(places.toDF("b", "places_b"), "b")
-                  .select("a", F.struct(F.least(same, F.lit(SURE)).alias("same"), "b").alias("found")).where(F.col("found.same") >= LEAST_AGREEING))
-        # A text has at most PARTNERS x BANDS partners here.
-        best = F.slice(F.sort_array(F.collect_list("found"), asc=False), 1, COMPARED)
+                  .select("a", F.struct(F.least(agreeing("places_a", "places_b"), F.lit(SURE)).alias("same"), "b").alias("found")).where(F.col("found.same") >= LEAST_AGREEING))
+        # A text has at most partners x BANDS of them here.
+        best = F.slice(F.sort_array(F.collect_list("found"), asc=False), 1, compared)
         pairs = likely.groupBy("a").agg(best.alias("best")).select("a", F.explode("best.b").alias("b"))
         links = similar_pairs(pairs, texts, frequencies).checkpoint()
         if links.isEmpty():
@@ -215,6 +245,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         merged = connected_components(between.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
         classes = (classes.join(merged.toDF("class", "into"), "class", "left")
                    .select("key", F.coalesce("into", "class").alias("class"), (F.col("turn") + 1).alias("turn")).checkpoint())
+        partners, compared = LATER_ROUNDS
     found = (signed.select("doc_id", "key").join(classes.select("key", "class"), "key", "left")
              .select("doc_id", F.coalesce("class", "key").alias("class")).checkpoint())
     named = found.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))

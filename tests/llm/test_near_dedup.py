@@ -71,6 +71,17 @@ def test_samples_agree_as_often_as_texts_are_alike():
     assert np.mean(agreeing) == pytest.approx(common / (len(s.hashes) - common), abs=0.04)
 
 
+def test_packed_signatures_agree_in_as_many_places(frame):
+    rnd = np.random.default_rng(4)
+    a = rnd.integers(-2**31, 2**31, (50, nd.PLACES)).astype(np.int32)
+    b = np.where(rnd.random(a.shape) < 0.5, a, a + 1).astype(np.int32)
+    rows = list(zip(range(50), nd.pack(a).tolist(), nd.pack(b).tolist()))
+    got = frame(rows, "i int, a array<long>, b array<long>").select("i", nd.agreeing("a", "b").alias("n")).collect()
+    assert [r.n for r in sorted(got)] == (a == b).sum(axis=1).tolist()
+    alike = (a == b).reshape(50, nd.BANDS, nd.BAND_ROWS).all(axis=2)
+    assert ((nd.bands(a) == nd.bands(b)) == alike).all()
+
+
 def test_rare_rows(frame):
     schema = "doc_id long, text string"
     assert nd.near_duplicates(frame([], schema)).count() == 0
