@@ -37,9 +37,11 @@ RARE = 0.01
 LEAST_AGREEING = PLACES // 2
 #: From here on partners are equally promising, so that a large group picks the same ones.
 SURE = PLACES * 5 // 6
-#: Members of a bucket that the others meet, and the most promising partners
-#: whose texts are compared: in the first round, which links nearly all, and later.
-FIRST_ROUND, LATER_ROUNDS = (4, 2), (16, 8)
+#: About so many members of a bucket meet all others: in the first round, which
+#: links nearly all, and later. In a bucket of up to so many, all meet.
+FIRST_HUBS, HUBS = 4, 16
+#: Most promising partners whose texts are compared in the first round; later, all are.
+FIRST_COMPARED = 2
 
 
 @dataclass
@@ -176,7 +178,7 @@ def signatures(docs: DataFrame, frequencies: Frequencies) -> DataFrame:
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, frequencies: Frequencies) -> DataFrame:
-    """Those of the pairs (a, b) of keys whose texts are at least SIMILAR."""
+    """class_a and class_b of those pairs (a, b) of keys whose texts are at least SIMILAR."""
     shared = pairs.sparkSession.sparkContext.broadcast(frequencies)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,10 +193,10 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, frequencies: Frequencies)
                     common = float(np.minimum(wa[x][p], wb[y][q]).sum(dtype=np.float64))
                     every = float(wa[x].sum(dtype=np.float64) + wb[y].sum(dtype=np.float64)) - common
                     similar.append(common >= (SIMILAR - 1e-6) * every)
-                yield pa.RecordBatch.from_arrays([piece.column("a"), piece.column("b")], ["a", "b"]).filter(pa.array(similar))
+                yield piece.select(["class_a", "class_b"]).filter(pa.array(similar))
 
     with_texts = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return with_texts.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+    return with_texts.select("class_a", "class_b", "text_a", "text_b").mapInArrow(compare, "class_a long, class_b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -207,45 +209,43 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     In each round, the members of a bucket meet a few of them, so large groups
     make few pairs. Rounds go on between members of different classes, with
-    other partners each time, until one finds no new link.
+    other partners each time, until one finds no new link. From the third on,
+    only buckets are searched in which not all members have met.
     """
     frequencies = document_frequencies(docs)
     signed = signatures(docs, frequencies).checkpoint()
     nodes = (signed.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets"), F.first("places").alias("places"))
              .checkpoint())
     members = nodes.select("key", F.posexplode("buckets").alias("order", "bucket")).withColumn("order", F.col("order") % 3)
-    shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = members.join(shared, "bucket").checkpoint()
     # The round is a column, as a changing constant would make Spark compile each round's code anew.
     classes = members.select("key", F.col("key").alias("class"), F.lit(0).alias("turn")).distinct().checkpoint()
     texts = _texts(docs, nodes.join(classes.select("key"), "key").where("doc_id is not null"))
-    partners, compared = FIRST_ROUND
+    places = nodes.select("key", "places")
+    hubs, all_met = FIRST_HUBS, 0
     while True:
-        # The first members in several orders, other ones for each third of the bands and each round.
-        orders = [F.xxhash64("turn", F.lit(i), "order") for i in range(partners)]
-        placed = members.join(classes, "key")
-        named = lambda side: classes.select(F.col("key").alias(side), F.col("class").alias(f"class_{side}"))
-        hubs = (placed.groupBy("bucket", "order", "turn")
-                .agg(F.min("class").alias("low"), F.max("class").alias("high"),
-                     *(F.min(F.col("key").bitwiseXOR(o)).alias(f"h{i}") for i, o in enumerate(orders)))
-                .where("low != high")
-                .select("bucket", F.explode(F.array_distinct(F.array(*(F.col(f"h{i}").bitwiseXOR(o) for i, o in enumerate(orders))))).alias("b")))
-        pairs = (placed.join(hubs, "bucket").select(F.col("key").alias("a"), "b", F.col("class").alias("class_a")).distinct()
-                 .join(named("b"), "b").where("class_a != class_b"))
-        places = nodes.select("key", "places")
-        likely = (pairs.join(places.toDF("a", "places_a"), "a").join(places.toDF("b", "places_b"), "b")
-                  .select("a", F.struct(F.least(agreeing("places_a", "places_b"), F.lit(SURE)).alias("same"), "b").alias("found")).where(F.col("found.same") >= LEAST_AGREEING))
-        # A text has at most partners x BANDS of them here.
-        best = F.slice(F.sort_array(F.collect_list("found"), asc=False), 1, compared)
-        pairs = likely.groupBy("a").agg(best.alias("best")).select("a", F.explode("best.b").alias("b"))
-        links = similar_pairs(pairs, texts, frequencies).checkpoint()
-        if links.isEmpty():
+        placed = members.where(F.col("size") > all_met).join(classes, "key")
+        # Other hubs each round and for each third of the bands; buckets of one group have nearly the same.
+        chance = F.pmod(F.xxhash64("key", "turn", "order"), F.lit(1 << 20))
+        met = placed.where(chance * F.col("size") < hubs << 20).select("bucket", F.col("key").alias("b"), F.col("class").alias("class_b"))
+        pairs = (placed.select("bucket", "size", F.col("key").alias("a"), F.col("class").alias("class_a")).join(met, "bucket")
+                 .where((F.col("class_a") != F.col("class_b")) & ((F.col("a") < F.col("b")) | (F.col("size") > hubs)))
+                 .select("a", "b", "class_a", "class_b").distinct())
+        pairs = (pairs.join(places.toDF("a", "places_a"), "a").join(places.toDF("b", "places_b"), "b")
+                 .select("a", "b", "class_a", "class_b", agreeing("places_a", "places_b").alias("same")).where(F.col("same") >= LEAST_AGREEING))
+        if hubs == FIRST_HUBS:
+            # A text has some FIRST_HUBS x BANDS partners here.
+            found = F.collect_list(F.struct(F.least("same", F.lit(SURE)).alias("same"), "b", "class_b"))
+            best = pairs.groupBy("a", "class_a").agg(F.slice(F.sort_array(found, asc=False), 1, FIRST_COMPARED).alias("best"))
+            pairs = best.select("a", "class_a", F.inline("best"))
+        links = similar_pairs(pairs, texts, frequencies).distinct().checkpoint()
+        if hubs == HUBS and links.isEmpty():
             break
-        between = links.join(named("a"), "a").join(named("b"), "b")
-        merged = connected_components(between.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
+        merged = connected_components(links.toDF("a", "b"))
         classes = (classes.join(merged.toDF("class", "into"), "class", "left")
                    .select("key", F.coalesce("into", "class").alias("class"), (F.col("turn") + 1).alias("turn")).checkpoint())
-        partners, compared = LATER_ROUNDS
+        hubs, all_met = HUBS, HUBS if hubs == HUBS else 0
     found = (signed.select("doc_id", "key").join(classes.select("key", "class"), "key", "left")
              .select("doc_id", F.coalesce("class", "key").alias("class")).checkpoint())
     named = found.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
