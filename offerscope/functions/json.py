@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from offerscope.schemas import CORRUPT_FIELD
+from offerscope.schemas import BLOCK_FIELDS, CORRUPT_FIELD, OFFER_ITEM, OFFER_TEXTS
 
 STRICT_JSON_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -24,9 +24,7 @@ STRICT_JSON_OPTIONS = {
     "allowComments": "false",
 }
 
-# A JSON integer, or a string holding only digits, as rendered into a string
-# leaf by ``from_json``. Fractional and exponent numbers render with a '.'.
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_DIGITS = r"^[0-9]+\z"
 
 # An object with no members, allowing JSON whitespace inside the braces.
 EMPTY_OBJECT = r"^\{[ \t\n\r]*\}$"
@@ -38,12 +36,13 @@ def parse_json(text: Column, schema: T.StructType) -> Column:
 
 
 def json_integer(leaf: Column) -> Column:
-    """A numeric leaf read as ``bigint``: a JSON integer or a digit string.
+    """A variant leaf read as ``bigint``: a JSON integer or a digit string.
 
     Missing, fractional or non-numeric values give NULL; callers add their own
     default.
     """
-    return F.when(leaf.rlike(_INTEGER_TEXT), leaf.try_cast("bigint"))
+    kind, text = F.schema_of_variant(leaf), F.try_variant_get(leaf, "$", "string")
+    return F.when((kind == "BIGINT") | ((kind == "STRING") & text.rlike(_DIGITS)), text.try_cast("bigint"))
 
 
 def json_number(leaf: Column) -> Column:
@@ -70,6 +69,28 @@ def parse_strict(text: Column, schema: T.StructType) -> Column:
     return F.when(F.size(parsed) == 1, F.get(parsed, 0))
 
 
+def parse_document(text: Column, schema: T.StructType) -> Column:
+    """Parse a JSON object against a declared schema; NULL if it is not strict JSON.
+
+    Fields of another type than declared are NULL. Only documents that have
+    one, or that do not parse, are read more than once.
+    """
+    well_formed = parse_strict(text, BLOCK_FIELDS).isNotNull()
+    return F.coalesce(parse_strict(text, schema), F.when(well_formed, parse_json(text, schema)))
+
+
+def listed_offers(text: Column, parsed: Column) -> Column:
+    """The offers array of a parsed Product document, in which an element that
+    is not an offer is empty.
+
+    One such element makes ``from_json`` give up the whole array; only then
+    are the elements parsed one by one.
+    """
+    texts = parse_json(text, OFFER_TEXTS)["offers"]["offers"]
+    one_by_one = F.transform(texts, lambda t: parse_json(t, OFFER_ITEM))
+    return F.coalesce(parsed["offers"]["offers"], F.when(parsed.isNotNull(), one_by_one))
+
+
 def is_empty_object(text: Column) -> Column:
     """True for the text of a JSON object with no members."""
     return text.rlike(EMPTY_OBJECT)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from offerscope.functions.text import utf8_bytes
 from offerscope.functions.time import as_of_or_now
-from offerscope.operators.joins import lookup_join
 from offerscope.operators.history import (
     OBSERVATION_ORDER, SEGMENT, TS, URL, apply_filters, change_columns, current_state,
     enrich_dealers, first_seen, recent, recent_with_previous,
@@ -37,7 +36,7 @@ def latest_snapshot(offers: DataFrame, brand: Sequence[str] | None = None,
     for c in SEGMENT:
         cond = cond & rows[c].eqNullSafe(newest[f"_seg_{c}"])
     keep = [c for c in rows.columns if c not in ("site", "month")]
-    return (lookup_join(rows, newest, cond, "inner")
+    return (rows.join(newest, cond, "inner")
             .select(*keep, F.lit(1).cast("int").alias("rn")))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerscope.functions.json import (
-    json_integer, json_number, json_string, one_row_if, parse_json, parse_strict,
+    json_integer, json_number, json_string, listed_offers, one_row_if, parse_document, parse_json, parse_strict,
 )
 from offerscope.functions.text import DEFAULT_CURRENCY, UNKNOWN_NAME
 from offerscope.functions.time import global_max, month_of
@@ -48,13 +48,13 @@ def flatten_offers(raw: DataFrame, source: str | None = DEFAULT_SOURCE, max_offe
     if latest_only:
         raw = latest_raw(raw)
     rows = raw if source is None else raw.where(F.col("source") == source)
-    doc = parse_json(F.col("raw_json"), PRODUCT)
-    rows = rows.select("source", "query_dttm", "brand", "model", "body_id", doc.alias("d"))
+    doc = parse_document(F.col("raw_json"), PRODUCT)
+    rows = rows.select("source", "query_dttm", "brand", "model", "body_id", "raw_json", doc.alias("d"))
     # Per-document values are computed once, before the rows are multiplied.
     rows = rows.select("source", "query_dttm", "brand", "model", "body_id",
                        json_integer(F.col("d.offers.offerCount")).alias("_count"),
                        _text(json_string(F.col("d.name"))).alias("_name"),
-                       F.col("d.offers.offers").alias("_items"))
+                       listed_offers(F.col("raw_json"), F.col("d")).alias("_items"))
     items = F.col("_items")
     most = F.greatest(F.size(items), F.lit(MAX_OFFERS)) if max_offers is None else F.lit(max_offers)
     # No positions, hence no rows, unless the stated count is a positive integer.
@@ -93,12 +93,13 @@ def extract_listing_stats(raw: DataFrame, latest_only: bool = False) -> DataFram
     """One header row per document: stated count, low and high price.
 
     Values come from the document header, not from the listed offers, and are
-    NULL when missing or not integers. Only the header is parsed.
+    NULL when missing, not integers or in a document that is not strict JSON.
+    Only the header is parsed.
     ``latest_only=True`` keeps documents stamped at the newest load time.
     """
     if latest_only:
         raw = latest_raw(raw)
-    head = parse_json(F.col("raw_json"), PRODUCT_HEADER)
+    head = parse_document(F.col("raw_json"), PRODUCT_HEADER)
     r = raw.select("query_dttm", "condition", "body_id", "model", "brand", head.alias("h"))
     return r.select(
         "query_dttm",
@@ -111,7 +112,8 @@ def extract_listing_stats(raw: DataFrame, latest_only: bool = False) -> DataFram
 
 def _cars_base(raw: DataFrame, non_empty: bool = False) -> DataFrame:
     """Raw key columns and the parsed offers array, for documents that have one."""
-    items = parse_json(F.col("raw_json"), PRODUCT)["offers"]["offers"]
+    text = F.col("raw_json")
+    items = listed_offers(text, parse_document(text, PRODUCT))
     keep = items.isNotNull() & (F.size(items) > 0) if non_empty else items.isNotNull()
     return raw.select(*RAW_KEY, one_row_if(keep, items).alias("_items"))
 

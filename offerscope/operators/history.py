@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from offerscope.functions.text import percent
 from offerscope.functions.time import global_max, seconds as seconds_interval, since_month
-from offerscope.operators.joins import lookup_join
 from offerscope.operators.ordering import with_previous
 
 TS = "query_dttm"
@@ -131,10 +130,8 @@ def recent_with_previous(offers: DataFrame, seconds: int = 10, inclusive: bool =
     older_last = (offers.where(~is_recent)
                   .groupBy(URL)
                   .agg(F.max_by("offer_price", last_key).alias("_older_price")))
-    # The recent slice is one load: always split it by load time, which needs
-    # no hot-key pass over it.
     chained = with_previous(recent_rows, URL, TS, order, "offer_price", "_in_recent",
-                            flag="_has_in_recent", hot_rows=0)
+                            flag="_has_in_recent")
     out = chained.join(older_last, URL, "left")
     prev = F.when(F.col("_has_in_recent"), F.col("_in_recent")).otherwise(F.col("_older_price"))
     seen = F.col("_has_in_recent") | F.col("_older_price").isNotNull()
@@ -176,7 +173,7 @@ def enrich_dealers(offers: DataFrame, dealers: DataFrame) -> DataFrame:
     appears k times, an unmatched row once with ``''`` and ``0.0``.
     """
     d = dealers.select(F.col("dealer_name").alias("_dealer_name"), "iso_code", "city", "lat", "lon")
-    joined = lookup_join(offers, d, offers["creator_name"] == d["_dealer_name"], "left")
+    joined = offers.join(d, offers["creator_name"] == d["_dealer_name"], "left")
     return joined.select(
         *[c for c in offers.columns],
         F.coalesce(F.col("iso_code"), F.lit("")).alias("iso_code"),

@@ -1,90 +1,65 @@
 """Ordered look-backs that stay balanced when one key holds most rows.
 
 The offer history is ordered per ``offer_url`` by load time, then position and
-price. A plain ``lag`` over ``Window.partitionBy(offer_url)`` sends every row
-of a URL to one task; the padding URL ``''`` alone can hold a large share of
-all rows. Here the look-back is split in two levels instead:
-
-1. inside one ``(key, load time)`` group, ``lag`` over the remaining order
-   columns;
-2. for the first row of each group, the last value of the key's previous load
-   time: the last row of every group, taken from the same window, with a
-   ``lag`` over that compact one-row-per-load table.
-
-The result equals the single-window ``lag`` over ``(ts, *order)`` exactly.
-Only keys found to be hot take this path; the rest use one plain window.
+price. A URL has a few rows per load, so a plain window per URL is balanced.
+Only the padding URL ``''`` can hold a large share of all rows. Its rows are
+told apart by a plain filter and never meet in one task: equal places in the
+order are reduced to one each, the look-back runs over those, and its result
+is joined back.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerscope.operators.joins import fits_broadcast
-
-
-# A key with more rows than this is "hot": its look-back is split by load time.
-HOT_KEY_ROWS = 1_000_000
-# Most hot keys handled by the split path; past this, every key takes it.
-MAX_HOT_KEYS = 100_000
+# The URL of padding rows.
+PADDING = ""
 
 
-def _split_by_load(df: DataFrame, key: str, ts: str, order: list[str], value: str) -> DataFrame:
-    """Two-level look-back: adds ``_prev`` and ``_has_prev``."""
-    inner = Window.partitionBy(key, ts).orderBy(*order)
-    rows = (df.withColumn("_prev_in_load", F.lag(value).over(inner))
-              .withColumn("_first_in_load", F.row_number().over(inner) == 1)
-              .withColumn("_last_in_load", F.lead(F.lit(1)).over(inner).isNull()))
-    by_time = Window.partitionBy(key).orderBy(ts)
-    loads = (rows.where(F.col("_last_in_load"))
-                 .select(key, ts, F.col(value).alias("_last_of_load"))
-                 .withColumn("_prev_load_value", F.lag("_last_of_load").over(by_time))
-                 .withColumn("_has_prev_load", F.row_number().over(by_time) > 1)
-                 .select(key, ts, "_prev_load_value", "_has_prev_load"))
-    joined = rows.join(loads, [key, ts], "inner")
-    return (joined
-            .withColumn("_prev", F.when(F.col("_first_in_load"), F.col("_prev_load_value"))
-                                  .otherwise(F.col("_prev_in_load")))
-            .withColumn("_has_prev", ~F.col("_first_in_load") | F.col("_has_prev_load"))
-            .drop("_prev_in_load", "_first_in_load", "_last_in_load", "_prev_load_value",
-                  "_has_prev_load"))
+def _by_place(df: DataFrame, key: str, order: list[str], value: str) -> DataFrame:
+    """Look-back over distinct places: adds ``_prev`` and ``_has_prev``.
 
-
-def _plain(df: DataFrame, key: str, ts: str, order: list[str], value: str) -> DataFrame:
+    ``value`` is one of the order columns, so of several rows in one place the
+    first sees the place before, the others see their own value.
+    """
+    place = [key, *order]
+    before = Window.partitionBy(key).orderBy(*order)
+    places = (df.select(*place).distinct()
+                .withColumn("_before", F.lag(value).over(before))
+                .withColumn("_has_before", F.row_number().over(before) > 1))
+    places = places.select(*(F.col(c).alias(f"_at_{c}") for c in place), "_before", "_has_before")
+    same = reduce(lambda a, b: a & b, (df[c].eqNullSafe(F.col(f"_at_{c}")) for c in place))
+    first = F.row_number().over(Window.partitionBy(*place).orderBy(F.lit(0))) == 1
+    return (df.join(places, same)
+              .withColumn("_first", first)
+              .withColumn("_prev", F.when(F.col("_first"), F.col("_before")).otherwise(F.col(value)))
+              .withColumn("_has_prev", ~F.col("_first") | F.col("_has_before"))
+              .select(*df.columns, "_prev", "_has_prev"))
+
+
+def _by_key(df: DataFrame, key: str, order: list[str], value: str) -> DataFrame:
     """One window per key: adds ``_prev`` and ``_has_prev``."""
-    w = Window.partitionBy(key).orderBy(ts, *order)
+    w = Window.partitionBy(key).orderBy(*order)
     return (df.withColumn("_prev", F.lag(value).over(w))
               .withColumn("_has_prev", F.row_number().over(w) > 1))
 
 
 def with_previous(df: DataFrame, key: str, ts: str, order: Sequence[str], value: str,
-                  out: str, flag: str | None = None, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                  out: str, flag: str | None = None) -> DataFrame:
     """Add ``out``: ``value`` of the row just before each row within ``key``.
 
-    Rows are ordered by ``ts`` and then ``order``. ``out`` is NULL for the
-    first row of a key. When ``flag`` is given it is added as a boolean that
-    tells whether a previous row exists, so a NULL ``value`` upstream is not
-    mistaken for a first row.
-
-    Keys with more than ``hot_rows`` rows are found first with a per-key count
-    (combined map-side). Their rows take the two-level path; all other rows a
-    plain window per key. The hot-key list is at most ``rows / hot_rows``
-    long and is broadcast only after its size is checked; when it is too long
-    every key takes the two-level path.
+    Rows are ordered by ``ts``, then ``order``, then ``value``. ``out`` is
+    NULL for the first row of a key. When ``flag`` is given it is added as a
+    boolean that tells whether a previous row exists, so a NULL ``value``
+    upstream is not mistaken for a first row.
     """
-    order = list(order)
-    hot = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-             .where(F.col("_rows") > hot_rows).select(key))
-    if hot_rows <= 0 or not fits_broadcast(hot, MAX_HOT_KEYS):
-        result = _split_by_load(df, key, ts, order, value)
-    else:
-        hot_keys = F.broadcast(hot)
-        normal = _plain(df.join(hot_keys, key, "left_anti"), key, ts, order, value)
-        split = _split_by_load(df.join(hot_keys, key, "left_semi"), key, ts, order, value)
-        result = normal.unionByName(split)
-    result = result.withColumnRenamed("_prev", out)
-    if flag:
-        return result.withColumnRenamed("_has_prev", flag)
-    return result.drop("_has_prev")
+    order = list(dict.fromkeys([ts, *order, value]))
+    padding = F.col(key).eqNullSafe(PADDING)
+    result = (_by_key(df.where(~padding), key, order, value)
+              .unionByName(_by_place(df.where(padding), key, order, value))
+              .withColumnRenamed("_prev", out))
+    return result.withColumnRenamed("_has_prev", flag) if flag else result.drop("_has_prev")

@@ -72,17 +72,20 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
 
 IMAGE = _struct(("contentUrl", S), ("name", S), ("creator", _struct(("name", S))))
 
+# A number may be written as one or as a string; a variant tells them apart.
+NUMBER = T.VariantType()
+
 OFFER_ITEM = _struct(
-    ("url", S), ("price", S), ("availability", S), ("priceCurrency", S),
+    ("url", S), ("price", NUMBER), ("availability", S), ("priceCurrency", S),
     ("priceValidUntil", S), ("image", IMAGE),
 )
 
 AGGREGATE_OFFER = _struct(
-    ("offerCount", S), ("lowPrice", S), ("highPrice", S), ("priceCurrency", S),
+    ("offerCount", NUMBER), ("lowPrice", NUMBER), ("highPrice", NUMBER), ("priceCurrency", S),
     ("offers", T.ArrayType(OFFER_ITEM)),
 )
 
-RATING = _struct(("bestRating", S), ("worstRating", S), ("reviewCount", S), ("ratingValue", S))
+RATING = _struct(("bestRating", S), ("worstRating", S), ("reviewCount", NUMBER), ("ratingValue", S))
 
 # The Product document. ``name`` is a variant so that a non-string name can be
 # told apart from a string one.
@@ -93,13 +96,14 @@ PRODUCT = _struct(
 
 # Header only: enough for listing stats, so the offers array is skipped.
 PRODUCT_HEADER = _struct(
-    ("offers", _struct(("offerCount", S), ("lowPrice", S), ("highPrice", S))),
+    ("offers", _struct(("offerCount", NUMBER), ("lowPrice", NUMBER), ("highPrice", NUMBER))),
 )
 
+# The offers array with each element as its own text.
+OFFER_TEXTS = _struct(("offers", _struct(("offers", T.ArrayType(S)))))
+
 CORRUPT_FIELD = "_corrupt_record"
 
 # What a JSON-LD block declares itself to be, read by the strict check. Only
 # loosely typed leaves, so a well-formed block never fails on a type.
 BLOCK_FIELDS = _struct(("@type", S), ("name", T.VariantType()))
-# The same with the corrupt-record column, to see the text of a broken block.
-BLOCK_PROBE = _struct(("@type", S), ("name", T.VariantType()), (CORRUPT_FIELD, S))

@@ -3,7 +3,8 @@
 A layer folder holds ``month=yyyyMM`` partitions. Appends range-partition the
 new rows by ``(month, query_dttm)`` so each task writes one contiguous time
 range into one or two month folders, sorted by time: files stay few per
-month and their min/max statistics let later scans skip row groups.
+month and their min/max statistics let later scans skip row groups. Rows of
+one load share their time; they are dealt to tasks by segment and position.
 """
 
 from __future__ import annotations
@@ -26,6 +27,12 @@ def with_month(df: DataFrame, ts: str = TS) -> DataFrame:
     return df.select(*cols, month_of(F.col(ts)).alias("month"))
 
 
+def _in_time_ranges(df: DataFrame, ts: str) -> DataFrame:
+    """Partition by time, and rows of one time by what tells them apart."""
+    names = [c for c in ("brand", "model", "body_id", "offer_number") if c in df.columns]
+    return df.repartitionByRange("month", ts, F.xxhash64(*(names or df.columns)))
+
+
 def append_layer(df: DataFrame, path: str, ts: str = TS) -> None:
     """Append rows to a month-partitioned layer, sorted by time within each file.
 
@@ -33,7 +40,7 @@ def append_layer(df: DataFrame, path: str, ts: str = TS) -> None:
     agree. Existing files are never rewritten or removed.
     """
     df = with_month(df, ts)
-    (df.repartitionByRange("month", ts)
+    (_in_time_ranges(df, ts)
        .sortWithinPartitions("month", ts)
        .write.mode("append").partitionBy("month").parquet(path))
 
@@ -51,7 +58,7 @@ def replace_load(df: DataFrame, path: str, load_id, column: str = "load_id", ts:
     """
     rows = with_month(df, ts).withColumn(column, F.lit(load_id).cast("bigint"))
     if cluster:
-        rows = rows.repartitionByRange("month", ts)
+        rows = _in_time_ranges(rows, ts)
     (rows.sortWithinPartitions("month", ts)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")

@@ -21,21 +21,13 @@ def read_table(spark: SparkSession, root: str, name: str,
     return reader.parquet(table_path(root, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when it has fewer input splits.
+def read_documents(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read a document table (stored documents or fetched pages).
 
-    Documents and pages are large rows with heavy per-row parsing; a small
-    file holds them in one split, which would leave all but one core idle.
-    Tables with enough splits are returned unchanged, so at scale this adds
-    no shuffle.
+    Parsing runs in as many tasks as the scan has splits; for large rows, lower
+    ``spark.sql.files.maxPartitionBytes``.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
-def read_documents(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a document table (stored documents or fetched pages), spread for parsing."""
-    return spread(read_table(spark, root, name))
+    return read_table(spark, root, name)
 
 
 def load_dealers(spark: SparkSession, path: str) -> DataFrame:

@@ -6,13 +6,13 @@ For every arriving row the previous observation is the row before it in the
 URL's order (time, position, price), so
 
 * a URL with no state and no earlier row in the batch raises ``new_offer``;
-* a row whose previous price is positive and higher raises ``price_drop``.
+* a row whose previous price is positive and higher raises ``price_drop``,
+  unless the row is older than the URL's newest observation.
 
 State lives in the checkpoint's state store, so restarts resume without
 re-reading history. Padding rows (``offer_url = ''``) are not offers and are
 filtered out before grouping, which also keeps that hot key out of the
-stateful step. Rows that arrive later than a URL's newest state are compared
-with that newest state; alerts already emitted are not retracted.
+stateful step. Alerts already emitted are not retracted.
 """
 
 from __future__ import annotations
@@ -61,10 +61,11 @@ def _alerts_for_url(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
     ts_col, n_col, p_col = rows["query_dttm"].tolist(), rows["offer_number"].tolist(), rows["offer_price"].tolist()
     for i, (ts, n, price) in enumerate(zip(ts_col, n_col, p_col)):
         kind = prev = None
+        newest = last_ts is None or (ts, n, price) >= (last_ts, last_number, last_price)
         if not seen:
             kind, prev = "new_offer", 0
             seen, first_ts = True, ts
-        elif last_price is not None and last_price > 0 and price < last_price:
+        elif newest and last_price is not None and last_price > 0 and price < last_price:
             kind, prev = "price_drop", int(last_price)
         if kind is not None:
             r = rows.iloc[i]
@@ -72,7 +73,7 @@ def _alerts_for_url(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
             pct = _percent(change, prev) if kind == "price_drop" else 0.0
             out.append((kind, r["offer_url"], r["brand"], r["model"], r["body_id"], r["product_name"],
                         r["creator_name"], ts, prev, int(price), change, pct))
-        if last_ts is None or (ts, n, price) >= (last_ts, last_number, last_price):
+        if newest:
             last_ts, last_number, last_price = ts, int(n), int(price)
     state.update((last_ts, last_number, last_price, first_ts))
     if out:

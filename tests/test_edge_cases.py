@@ -76,6 +76,27 @@ def test_flatten_other_source_and_broken_json(spark):
     assert documents.flatten_offers(raw, source=None).count() == 1
 
 
+def test_element_that_is_no_offer_leaves_the_others(spark):
+    raw = raw_df(spark, [doc(3, [item("a", 1), "no offer", item("c", "-5")])])
+    flat = documents.flatten_offers(raw).orderBy("offer_number").collect()
+    assert [(r["offer_url"], r["offer_price"]) for r in flat] == [("a", 1), ("", 0), ("c", 0)]
+    cars = documents.extract_cars(raw).orderBy("number").collect()
+    assert [(r["number"], r["url"], r["price"]) for r in cars] == [(1, "a", 1), (2, "", 0), (3, "c", 0)]
+    assert documents.price_summary(raw).first()["cars"] == 3
+
+
+def test_document_followed_by_stray_text_does_not_parse(spark):
+    raw = raw_df(spark, [json.dumps(doc(1, [item("a", 1)])) + " x", json.dumps(doc(1, [item("a", 1)])) + ', {"x": 1}'])
+    assert documents.flatten_offers(raw).count() == 0
+    assert documents.extract_cars(raw).count() == 0
+    assert {r["offerCount"] for r in documents.extract_listing_stats(raw).collect()} == {None}
+
+
+def test_offers_of_another_type_leave_the_header(spark):
+    rows = documents.product_summary(raw_df(spark, [doc(4, "sold out"), doc(2, {"url": "a"})])).collect()
+    assert sorted(r["offer_count"] for r in rows) == [2, 4]
+
+
 def test_repeated_key_keeps_last_value(spark):
     text = '{"@type": "Product", "name": "first", "name": "second", "offers": {"offerCount": 1, "offers": [{"url": "a", "price": 1}]}}'
     out = documents.flatten_offers(raw_df(spark, [text])).collect()

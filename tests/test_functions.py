@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from offerscope.functions.json import is_empty_object, json_integer, json_string, parse_json
 from offerscope.functions.text import percent, round_half_even, utf8_bytes, with_thousands
-from offerscope.schemas import BLOCK_PROBE
+from offerscope.schemas import BLOCK_FIELDS
 
 
 def one(spark, col):
@@ -28,26 +28,21 @@ def test_percent_of_zero_is_null(spark):
 
 
 @pytest.mark.parametrize("text,expected", [
-    ("12", 12), ("007", 7), ("-5", -5), ("12.5", None), ("1.0E3", None), (" 12", None), ("", None),
-    ("99999999999999999999", None), (None, None),
+    ("12", 12), ('"12"', 12), ('"007"', 7), ("-5", -5), ('"-5"', None), ("12.5", None), ("1.0E3", None), ('" 12"', None),
+    ('""', None), ("99999999999999999999", None), ('"99999999999999999999"', None), ("null", None), ("[1]", None), (None, None),
 ])
 def test_json_integer(spark, text, expected):
-    assert one(spark, json_integer(F.lit(text).cast("string"))) == expected
+    assert one(spark, json_integer(F.parse_json(F.lit(text).cast("string")))) == expected
 
 
-def test_json_string_and_probe(spark):
-    probe = parse_json(F.lit('{"@type": "Product", "name": "Ёж", "x": [1, {"y": null}]}'), BLOCK_PROBE)
-    r = spark.range(1).select(probe.alias("p")).first()["p"]
-    assert r["@type"] == "Product" and r["_corrupt_record"] is None
-    numeric = parse_json(F.lit('{"name": 5}'), BLOCK_PROBE)
-    assert one(spark, json_string(numeric["name"])) is None
-    broken = parse_json(F.lit('{"name": "a",}'), BLOCK_PROBE)
-    assert one(spark, broken["_corrupt_record"]) == '{"name": "a",}'
+def test_json_string(spark):
+    named = lambda text: one(spark, json_string(parse_json(F.lit(text), BLOCK_FIELDS)["name"]))
+    assert named('{"@type": "Product", "name": "Ёж", "x": [1, {"y": null}]}') == "Ёж"
+    assert named('{"name": 5}') is None
 
 
 def test_strict_parse_rejects_trailing_text(spark):
     from offerscope.functions.json import parse_strict
-    from offerscope.schemas import BLOCK_FIELDS
     assert one(spark, parse_strict(F.lit('{"@type": "X"}'), BLOCK_FIELDS))["@type"] == "X"
     for bad in ('{"@type": "X"} y}', '{"@type": "X"}}', '{"@type": "X",}', "{'@type': 'X'}"):
         assert one(spark, parse_strict(F.lit(bad), BLOCK_FIELDS)) is None, bad

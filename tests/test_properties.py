@@ -35,16 +35,14 @@ def _offers(spark, rows, parts):
 
 
 @SETTINGS
-@given(rows=st.lists(row, min_size=1, max_size=40), parts=st.integers(1, 5),
-       hot_rows=st.sampled_from([0, 3, 1_000_000]))
-def test_split_lag_equals_plain_window(spark, rows, parts, hot_rows):
-    # hot_rows 0 sends every key through the split path, 3 mixes both paths.
+@given(rows=st.lists(row, min_size=1, max_size=40), parts=st.integers(1, 5))
+def test_split_lag_equals_plain_window(spark, rows, parts):
     df = _offers(spark, rows, parts)
     w = Window.partitionBy("offer_url").orderBy("query_dttm", "offer_number", "offer_price")
     plain = (df.withColumn("prev", F.lag("offer_price").over(w))
                .withColumn("has", F.row_number().over(w) > 1))
     split = with_previous(df, "offer_url", "query_dttm", ["offer_number", "offer_price"], "offer_price",
-                          "prev", flag="has", hot_rows=hot_rows)
+                          "prev", flag="has")
     key = ["offer_url", "query_dttm", "offer_number", "offer_price", "prev", "has"]
     assert sorted(map(tuple, plain.select(key).collect()), key=str) == \
         sorted(map(tuple, split.select(key).collect()), key=str)
