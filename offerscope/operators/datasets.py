@@ -24,9 +24,9 @@ def latest_snapshot(offers: DataFrame, brand: Sequence[str] | None = None,
     Filters apply first and keep or drop whole segments. ``rn`` is the rank of
     the snapshot by time within the segment, always 1 here: all rows of one
     snapshot tie. The newest time per segment comes from an aggregate
-    (combined map-side, one row per segment) joined back to the rows; the
-    per-segment table is broadcast when its size is proven small, so the rows
-    themselves are not shuffled. Output: the input columns without ``site``
+    (combined map-side, one row per segment) joined back to the rows. Spark
+    broadcasts that table when it is small, so the rows themselves are not
+    shuffled. Output: the input columns without ``site``
     and ``month``, then ``rn``.
     """
     rows = apply_filters(offers, brand, model, body_id)

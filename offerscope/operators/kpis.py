@@ -37,8 +37,8 @@ def price_trend(offers: DataFrame) -> DataFrame:
 def model_liquidity(offers: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` models by shortest mean listing time of offers that left.
 
-    An offer is gone when its last day is before its segment's latest day.
-    ``days_listed`` spans first to last day, gaps included. Models are ranked
+    An offer is gone when its last day is before its segment's latest day on
+    which any offer was listed; padding rows do not count. ``days_listed`` spans first to last day, gaps included. Models are ranked
     by mean days ascending, then brand and model; models with no gone offer
     are skipped.
     """
