@@ -5,7 +5,8 @@ Improved consistent weighted sampling (Ioffe) draws a signature in which two
 documents agree in each place with a probability equal to their weighted
 Jaccard similarity. Documents with an equal band of places meet in a bucket;
 each is compared with a few of the bucket's members, first by signature, then
-by exact similarity. Linked documents form a class.
+by exact similarity. Linked documents form a class. Where a large bucket still
+holds several classes, a join on the rarest shingles finds every pair left.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerscope.llm.bloom import bloom_filter, might_contain
@@ -37,8 +38,8 @@ RARE = 0.01
 LEAST_AGREEING = PLACES // 2
 #: From here on partners are equally promising, so that a large group picks the same ones.
 SURE = PLACES * 5 // 6
-#: About so many members of a bucket meet all others: in the first round, which
-#: links nearly all, and later. In a bucket of up to so many, all meet.
+#: About so many members of a bucket meet all others in the first round, which
+#: links nearly all. In a bucket of up to HUBS, all meet in the second.
 FIRST_HUBS, HUBS = 4, 16
 #: Most promising partners whose texts are compared in the first round; later, all are.
 FIRST_COMPARED = 2
@@ -199,6 +200,68 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, frequencies: Frequencies)
     return with_texts.select("class_a", "class_b", "text_a", "text_b").mapInArrow(compare, "class_a long, class_b long")
 
 
+def possible_pairs(nodes: DataFrame, texts: DataFrame, frequencies: Frequencies) -> DataFrame:
+    """a, b, class_a and class_b of all pairs of `nodes` (key, class) in different classes that can be SIMILAR.
+
+    Such texts have SIMILAR / (1 + SIMILAR) of their added weights in common.
+    With all shingles in one order, that is no more than either text weighs
+    from their first common shingle on, so only a text's first shingles need
+    to meet. Rare ones come first, as they make few pairs; those that a single
+    class has are never common to two and left out.
+    """
+    shared = nodes.sparkSession.sparkContext.broadcast(frequencies)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in row_pieces(batches, "text", PIECE_BYTES):
+            s = shingle(piece.column("text"))
+            weights = shared.value.weights(s).astype(np.float64)
+            row = np.repeat(np.arange(piece.num_rows), np.diff(s.first))
+            total = np.add.reduceat(weights, s.first[:-1])
+            yield pa.RecordBatch.from_arrays([piece.column("key").take(pa.array(row)), piece.column("class").take(pa.array(row)), pa.array(s.hashes.view(np.int64)),
+                                              pa.array(weights), pa.array(total[row])], ["key", "class", "hash", "weight", "total"])
+
+    shingles = nodes.join(texts, "key").select("key", "class", "text").mapInArrow(weigh, "key long, class long, hash long, weight double, total double")
+    common = (shingles.groupBy("hash").agg(F.count("*").alias("n"), F.min("class").alias("least"), F.max("class").alias("most"))
+              .where("least < most").select("hash", "n"))
+    onward = Window.partitionBy("key").orderBy(F.desc("n"), "hash").rowsBetween(Window.unboundedPreceding, 0)
+    least = SIMILAR / (1 + SIMILAR) - 1e-5
+    first = (shingles.join(common, "hash").withColumn("rest", F.sum("weight").over(onward))
+             .where(F.col("rest") >= least * (1 + SIMILAR) * F.col("total")).select("hash", "key", "class", "rest", "total").checkpoint())
+    # Of two texts, a is the lighter one.
+    a = first.where(F.col("rest") >= 2 * least * F.col("total")).toDF("hash", "a", "class_a", "rest_a", "total_a")
+    b = first.toDF("hash", "b", "class_b", "rest_b", "total_b")
+    return (a.join(b, "hash").where("class_a != class_b and (total_a < total_b or total_a = total_b and a < b)")
+            .where(F.least("rest_a", "rest_b") >= least * (F.col("total_a") + F.col("total_b")))
+            .select("a", "b", "class_a", "class_b").distinct())
+
+
+def _merge(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """The classes (key, class, turn) after links (class_a, class_b) between them."""
+    merged = connected_components(links.toDF("a", "b"))
+    return (classes.join(merged.toDF("class", "into"), "class", "left")
+            .select("key", F.coalesce("into", "class").alias("class"), (F.col("turn") + 1).alias("turn")).checkpoint())
+
+
+def _link_the_rest(members: DataFrame, classes: DataFrame, places: DataFrame, texts: DataFrame, frequencies: Frequencies) -> DataFrame:
+    """The classes after all links between members of large buckets that hold several."""
+    placed = members.where(F.col("size") > HUBS).join(classes, "key")
+    mixed = placed.groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most")
+    nodes = placed.join(mixed, "bucket").select("key", "class").distinct().checkpoint()
+    if nodes.isEmpty():
+        return classes
+    pairs = possible_pairs(nodes, texts, frequencies)
+    pairs = (pairs.join(places.toDF("a", "places_a"), "a").join(places.toDF("b", "places_b"), "b")
+             .select("a", "b", "class_a", "class_b", agreeing("places_a", "places_b").alias("same")).checkpoint())
+    # Each text's most promising partner first: that links most, and pairs within a class need no comparison.
+    both = pairs.union(pairs.select("b", "a", "class_b", "class_a", "same"))
+    best = both.groupBy("a", "class_a").agg(F.max(F.struct("same", "b", "class_b")).alias("best"))
+    links = similar_pairs(best.select("a", "class_a", "best.b", "best.class_b"), texts, frequencies).distinct().checkpoint()
+    classes = _merge(classes, links)
+    of = classes.select("key", "class")
+    pairs = pairs.select("a", "b").join(of.toDF("a", "class_a"), "a").join(of.toDF("b", "class_b"), "b").where("class_a != class_b")
+    return _merge(classes, similar_pairs(pairs, texts, frequencies).distinct().checkpoint())
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, class_id and class_size of every row of `docs` (doc_id, text).
 
@@ -207,10 +270,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     so are all without words, NULL included. Any chain of links makes a class.
     Rows without a doc_id join only classes with just the same words.
 
-    In each round, the members of a bucket meet a few of them, so large groups
-    make few pairs. Rounds go on between members of different classes, with
-    other partners each time, until one finds no new link. From the third on,
-    only buckets are searched in which not all members have met.
+    First, the members of each bucket meet a few of them, so large groups make
+    few pairs; then all members of small buckets meet. Where a larger one still
+    holds several classes, every pair left between them is found.
     """
     frequencies = document_frequencies(docs)
     signed = signatures(docs, frequencies).checkpoint()
@@ -223,9 +285,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = members.select("key", F.col("key").alias("class"), F.lit(0).alias("turn")).distinct().checkpoint()
     texts = _texts(docs, nodes.join(classes.select("key"), "key").where("doc_id is not null"))
     places = nodes.select("key", "places")
-    hubs, all_met = FIRST_HUBS, 0
-    while True:
-        placed = members.where(F.col("size") > all_met).join(classes, "key")
+    for hubs in FIRST_HUBS, HUBS:
+        placed = (members if hubs == FIRST_HUBS else members.where(F.col("size") <= HUBS)).join(classes, "key")
         # Other hubs each round and for each third of the bands; buckets of one group have nearly the same.
         chance = F.pmod(F.xxhash64("key", "turn", "order"), F.lit(1 << 20))
         met = placed.where(chance * F.col("size") < hubs << 20).select("bucket", F.col("key").alias("b"), F.col("class").alias("class_b"))
@@ -239,13 +300,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             found = F.collect_list(F.struct(F.least("same", F.lit(SURE)).alias("same"), "b", "class_b"))
             best = pairs.groupBy("a", "class_a").agg(F.slice(F.sort_array(found, asc=False), 1, FIRST_COMPARED).alias("best"))
             pairs = best.select("a", "class_a", F.inline("best"))
-        links = similar_pairs(pairs, texts, frequencies).distinct().checkpoint()
-        if hubs == HUBS and links.isEmpty():
-            break
-        merged = connected_components(links.toDF("a", "b"))
-        classes = (classes.join(merged.toDF("class", "into"), "class", "left")
-                   .select("key", F.coalesce("into", "class").alias("class"), (F.col("turn") + 1).alias("turn")).checkpoint())
-        hubs, all_met = HUBS, HUBS if hubs == HUBS else 0
+        classes = _merge(classes, similar_pairs(pairs, texts, frequencies).distinct().checkpoint())
+    classes = _link_the_rest(members, classes, places, texts, frequencies)
     found = (signed.select("doc_id", "key").join(classes.select("key", "class"), "key", "left")
              .select("doc_id", F.coalesce("class", "key").alias("class")).checkpoint())
     named = found.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))

@@ -58,6 +58,19 @@ def test_classes_equal_brute_force(frame):
     assert {r.doc_id for r in left.collect()} == set(got.values())
 
 
+def test_all_pairs_within_a_large_family(frame, monkeypatch):
+    # Made-up texts: three quarters of each are one passage, and each text of the second half is also close to one of the first.
+    monkeypatch.setattr(nd, "RARE", 1)  # all shingles weigh the same, as in a family that is a small part of a corpus
+    rnd = random.Random(5)
+    say = lambda n: [f"w{rnd.random()}" for _ in range(n)]
+    passage, n = say(304), 400
+    own = [say(96) for _ in range(n)]
+    texts = [" ".join(passage + x) for x in own] + [" ".join(passage + x[:-42] + say(42)) for x in own]
+    docs = frame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in nd.near_duplicates(docs).collect()}
+    assert got == {i: i % n for i in range(2 * n)}
+
+
 def test_samples_agree_as_often_as_texts_are_alike():
     words = [f"w{i}" for i in range(2000)]
     changed = [w if i % 40 else f"x{i}" for i, w in enumerate(words)]
