@@ -3,9 +3,8 @@
 The pages of a host share a template. Their element trees are aligned by
 simple tree matching, which finds the largest common subtree with the same
 order, and merged into one wrapper per host. Blocks with the same text on
-every page belong to the template; the others are slots for content. What a
-page marks as its article is content in any case, and what its elements name
-as menus, adverts, comments and the like never is.
+every page belong to the template; the others vary and can be content. Among
+those, articles and names such as menu, advert or comments help to choose.
 """
 
 from __future__ import annotations
@@ -16,6 +15,8 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
+from itertools import groupby
 
 import pandas as pd
 import pyarrow as pa
@@ -33,41 +34,59 @@ _ARTICLE = {"article", "main"}
 _OTHER = set("""ad ads advert adverts advertisement advertising sponsor sponsored promo banner menu nav navbar navigation breadcrumb breadcrumbs
     sidebar footer header masthead cookie cookies consent notice popup modal overlay comment comments reply replies disqus share sharing social
     related newsletter subscribe subscription login signup search complementary contentinfo""".split())
+#: Words beside which "header" names the head of the content.
+_CONTENT = {"article", "content", "entry", "post", "story"}
 _LEAST_PAGES = 3
 
 
-@dataclass
+@dataclass(eq=False)
 class Node:
-    """An element with its blocks of text, or, in a wrapper, such elements of many pages."""
+    """An element with its own text, or, in a wrapper, what many pages have of it."""
 
     label: str
-    outside: bool = False
-    text: str | None = ""
-    pages: int = 1
+    text: str = ""
     children: list[Node] = field(default_factory=list)
+    named: bool = False
+    article: bool = False
 
     def dump(self) -> list:
-        return [self.label, self.text, self.pages, [c.dump() for c in self.children]]
+        return [self.label, self.text, [c.dump() for c in self.children]]
 
     @classmethod
     def load(cls, x: list) -> Node:
-        return cls(x[0], False, x[1], x[2], [cls.load(c) for c in x[3]])
+        return cls(x[0], x[1], [cls.load(c) for c in x[2]])
+
+
+@dataclass
+class Wrapper:
+    """The blocks that all of so many pages share, and whether the pages differ elsewhere."""
+
+    tree: Node
+    pages: int = 1
+    varies: bool = False
+
+    def dump(self) -> str:
+        return json.dumps([self.tree.dump(), self.pages, self.varies])
+
+    @classmethod
+    def load(cls, x: str) -> Wrapper:
+        tree, pages, varies = json.loads(x)
+        return cls(Node.load(tree), pages, varies)
 
 
-def parse(page: str) -> tuple[Node, list[tuple[str, str, bool]]]:
-    """The page's tree without what is named as other than content, and its
-    pieces of text: path of labels, text, and whether an article holds it.
+def parse(page: str) -> tuple[Node, list[tuple[tuple[Node, ...], str]]]:
+    """The page's tree, and its pieces of text, each with the elements around it.
 
-    Siblings of one label that follow each other, like paragraphs, are one
-    node. Block elements and line breaks leave a space between pieces.
+    Elements that are named as other than content are marked. Block elements
+    and line breaks leave a space between pieces.
     """
     root = Node("")
-    stack, pieces, at = [(root, "", False)], [], 0
+    stack, pieces, at = [root], [], 0
+    around = (root,)
 
     def put(text: str) -> None:
-        node, path, article = stack[-1]
-        if text and not node.outside:
-            pieces.append((path, text, article))
+        if text:
+            pieces.append((around, text))
 
     for m in _TOKEN.finditer(page):
         put(html.unescape(page[at:m.start()]))
@@ -79,33 +98,33 @@ def parse(page: str) -> tuple[Node, list[tuple[str, str, bool]]]:
             put(" ")
         if m[2]:
             for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0].label.split(".")[0] == tag:
+                if stack[i].label.split(".")[0] == tag:
                     del stack[i:]
                     break
         elif tag not in _VOID:
             ends = {"p"} if tag in _CLOSES_P else {tag} if tag in ("li", "dt", "dd", "tr", "td", "th", "option") else ()
-            while len(stack) > 1 and (top := stack[-1][0].label.split(".")[0]) and (top in ends or ends and top in _INLINE and any(n.label.split(".")[0] in ends for n, *_ in stack[-4:])):
+            while len(stack) > 1 and (top := stack[-1].label.split(".")[0]) and (top in ends or ends and top in _INLINE and any(n.label.split(".")[0] in ends for n in stack[-4:])):
                 stack.pop()
                 if top in ends:
                     break
-            parent, path, article = stack[-1]
             names = re.findall(r"[a-z0-9]+", " ".join(filter(None, (x for n in _NAMES.findall(m[4] or "") for x in n))).lower())
-            article = article or tag in _ARTICLE
-            outside = parent.outside or tag in _OUTSIDE or tag == "header" and not article or tag not in ("body", "html") and tag not in _ARTICLE and not _OTHER.isdisjoint(names)
-            label = ".".join([tag, *names])
-            if parent.children and parent.children[-1].label == label and parent.children[-1].outside == outside:
-                node = parent.children[-1]
-            else:
-                node = Node(label, outside)
-                if not outside:
-                    parent.children.append(node)
-            if not outside or not parent.outside:
-                stack.append((node, f"{path}/{label}", article))
-            else:
-                stack.append((Node(label, True), path, article))
+            article = stack[-1].article or tag in _ARTICLE
+            other = _OTHER.intersection(names)
+            if article or not _CONTENT.isdisjoint(names):
+                other -= {"header"}
+            named = tag in _OUTSIDE or tag == "header" and not article or tag not in ("body", "html") and tag not in _ARTICLE and bool(other)
+            node = Node(".".join([tag, *names]), named=named, article=article)
+            stack[-1].children.append(node)
+            stack.append(node)
+        around = tuple(stack)
         if tag not in _INLINE:
             put(" ")
     put(html.unescape(page[at:]))
+    own = defaultdict(list)
+    for nodes, text in pieces:
+        own[nodes[-1]].append(text)
+    for node, texts in own.items():
+        node.text = tidy(texts)
     return root, pieces
 
 
@@ -113,18 +132,22 @@ def tidy(pieces: list[str]) -> str:
     return " ".join("".join(pieces).split())
 
 
-def align(a: Node, b: Node) -> tuple[int, list[tuple[int, int]]]:
-    """Simple tree matching: the size of the largest common subtree, and the
-    pairs of children that it matches."""
+def align(a: Node, b: Node, seen: dict) -> tuple[int, list[tuple[Node, Node]]]:
+    """Simple tree matching: how many blocks of equal text the largest common
+    subtree has, and the pairs of children that it matches."""
     if a.label != b.label:
         return 0, []
-    n, m = len(a.children), len(b.children)
+    if (a, b) in seen:
+        return seen[a, b]
+    # An element without children can only match one of the same text.
+    texts_a, texts_b = ({(c.label, c.text) for c in x.children if c.text} for x in (a, b))
+    left = [c for c in a.children if c.children or (c.label, c.text) in texts_b]
+    right = [c for c in b.children if c.children or (c.label, c.text) in texts_a]
+    n, m = len(left), len(right)
     best = [[0] * (m + 1) for _ in range(n + 1)]
-    size = {}
-    for i in range(n):
-        for j in range(m):
-            size[i, j] = align(a.children[i], b.children[j])[0]
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + size[i, j])
+    for i, x in enumerate(left):
+        for j, y in enumerate(right):
+            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + align(x, y, seen)[0])
     pairs, i, j = [], n, m
     while i and j:
         if best[i][j] == best[i - 1][j]:
@@ -133,95 +156,103 @@ def align(a: Node, b: Node) -> tuple[int, list[tuple[int, int]]]:
             j -= 1
         else:
             i, j = i - 1, j - 1
-            pairs.append((i, j))
-    return best[n][m] + 1, pairs[::-1]
+            pairs.append((left[i], right[j]))
+    seen[a, b] = best[n][m] + (a.text != "" and a.text == b.text), pairs[::-1]
+    return seen[a, b]
 
 
-def merge(a: Node, b: Node) -> Node:
-    """One wrapper of two: texts that differ become slots (None)."""
-    pairs = align(a, b)[1]
-    children, i, j = [], 0, 0
-    for x, y in [*pairs, (len(a.children), len(b.children))]:
-        children += a.children[i:x] + b.children[j:y]
-        if x < len(a.children) and y < len(b.children):
-            children.append(merge(a.children[x], b.children[y]))
-        i, j = x + 1, y + 1
-    return Node(a.label, False, a.text if a.text == b.text else None, a.pages + b.pages, children)
+def merge(a: Wrapper, b: Wrapper) -> Wrapper:
+    """One wrapper of two: only blocks that both have stay; all others vary."""
+    seen, varies = {}, a.varies or b.varies
 
+    def common(x: Node, y: Node) -> Node:
+        nonlocal varies
+        pairs = align(x, y, seen)[1]
+        same = x.text == y.text
+        full = lambda node: sum(_has_text(c) for c in node.children)
+        varies = varies or not same or not len(pairs) == full(x) == full(y)
+        return Node(x.label, x.text if same else "", [common(*p) for p in pairs])
 
-def page_tree(page: str) -> Node:
-    """The page's tree, each node with the text of its own outside of articles."""
-    root, pieces = parse(page)
-    texts = defaultdict(list)
-    for path, text, article in pieces:
-        if not article:
-            texts[path].append(text)
-
-    def fill(node: Node, path: str) -> None:
-        node.text = tidy(texts.get(path, []))
-        for c in node.children:
-            fill(c, f"{path}/{c.label}")
-
-    fill(root, "")
-    return root
+    tree = common(a.tree, b.tree)
+    return Wrapper(tree, a.pages + b.pages, varies)
 
 
-def template_paths(wrapper: Node) -> list[str]:
-    """Paths whose text is the same on all of three or more pages, unless no text differs."""
-    paths, slots = [], []
+def _has_text(node: Node) -> bool:
+    return node.text != "" or any(map(_has_text, node.children))
 
-    def walk(node: Node, path: str) -> None:
-        if node.text is None:
-            slots.append(path)
-        elif node.text and node.pages == wrapper.pages:
-            paths.append(path)
-        for c in node.children:
-            walk(c, f"{path}/{c.label}")
 
-    walk(wrapper, "")
-    return sorted(paths) if slots and wrapper.pages >= _LEAST_PAGES else []
+def template_nodes(root: Node, wrapper: Wrapper | None) -> set[Node]:
+    """The page's elements whose own text is the same on all of three or more pages, unless no text differs.
 
-
-def main_text(page: str, template: list[str]) -> str:
-    """The article's text; without an article, all text outside of the template."""
-    _, pieces = parse(page)
-    if any(article for *_, article in pieces):
-        return tidy([t for _, t, article in pieces if article])
-    return tidy([t if p not in template else " " for p, t, _ in pieces])
+    Paragraphs in a row are running text: if one varies, none is template.
+    """
+    found, flowing, seen = set(), set(), {}
+    if wrapper and wrapper.varies and wrapper.pages >= _LEAST_PAGES:
+        todo = [(root, wrapper.tree)]
+        while todo:
+            x, y = todo.pop()
+            if x.text == y.text:
+                found.add(x)
+            todo += align(x, y, seen)[1]
+            shared = {c.text for c in y.children}
+            for label, run in groupby(x.children, lambda c: c.label):
+                if label.split(".")[0] == "p" and len(run := list(run)) > 1:
+                    if any(c.text and c.text not in shared for c in run):
+                        flowing.update(run)
+    return found - flowing
+
+
+def main_text(page: str, wrapper: Wrapper | None) -> str:
+    """The text that varies, without what is named as other than content.
+
+    A name doesn't count on an element that holds an article or, on a page
+    without one, most of the varying text. If articles have at least half of
+    what is left, the rest is left out too.
+    """
+    root, pieces = parse(page)
+    template = template_nodes(root, wrapper)
+    sizes, holds = defaultdict(int), set()
+    for nodes, text in pieces:
+        if nodes[-1] not in template and (size := len(text.strip())):
+            for i, node in enumerate(nodes):
+                sizes[node] += size
+                if not node.article and nodes[-1].article:
+                    holds.add(node)
+    head = lambda node: node.label.split(".")[0] == "head"
+    wide = lambda node: node in holds or not holds and 2 * sizes[node] > sizes[root]
+    other = {node for node in sizes if node.named and (head(node) or not wide(node))}
+    kept = [(nodes[-1].article, text if nodes[-1] not in template else " ") for nodes, text in pieces if other.isdisjoint(nodes)]
+    size = lambda texts: sum(len(t.strip()) for t in texts)
+    article = [t for inside, t in kept if inside]
+    every = [t for _, t in kept]
+    return tidy(article if size(article) and 2 * size(article) >= size(every) else every)
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """host and `template`, the paths of its template, from all pages (host, html).
+    """host and `wrapper`, the blocks that its pages share, from all pages (host, html).
 
     Each task merges its pages host by host, then wrappers are merged in two
-    steps, so no task sees all pages of a large host. Hosts without a template
-    are left out.
+    steps, so no task sees all pages of a large host. Empty pages don't count.
     """
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, Node] = {}
+        held: dict[str, Wrapper] = {}
         for batch in batches:
             for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-                tree = page_tree(page or "")
-                held[host] = merge(held[host], tree) if host in held else tree
-        yield pa.RecordBatch.from_pydict({"host": list(held), "wrapper": [json.dumps(n.dump()) for n in held.values()]})
+                if page and page.strip():
+                    one = Wrapper(parse(page)[0])
+                    held[host] = merge(held[host], one) if host in held else one
+        yield pa.RecordBatch.from_pydict({"host": list(held), "wrapper": [w.dump() for w in held.values()]})
 
     def combine(group: pd.DataFrame) -> pd.DataFrame:
-        trees = [Node.load(json.loads(w)) for w in sorted(group["wrapper"])]
+        trees = [Wrapper.load(w) for w in sorted(group["wrapper"])]
         whole = trees[0]
         for t in trees[1:]:
             whole = merge(whole, t)
-        return pd.DataFrame({"host": group["host"].iloc[:1], "wrapper": [json.dumps(whole.dump())]})
+        return pd.DataFrame({"host": group["host"].iloc[:1], "wrapper": [whole.dump()]})
 
     wrappers = pages.mapInArrow(fold, "host string, wrapper string")
     wrappers = wrappers.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(64))).applyInPandas(combine, "host string, wrapper string")
-    wrappers = wrappers.groupBy("host").applyInPandas(combine, "host string, wrapper string")
-
-    def paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [template_paths(Node.load(json.loads(w))) for w in batch.column("wrapper").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(found, pa.list_(pa.string()))], ["host", "template"])
-
-    return wrappers.mapInArrow(paths, "host string, template array<string>").where("size(template) > 0")
+    return wrappers.groupBy("host").applyInPandas(combine, "host string, wrapper string")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -233,11 +264,12 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), "^[^/?#]*://([^/?#]*)", 1))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
-    rows = pages.join(induce_wrappers(pages.select("host", "html")), "host", "left").select("page_id", "url", "html", "template")
+    rows = pages.join(induce_wrappers(pages.select("host", "html")), "host", "left").select("page_id", "url", "html", "wrapper")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        load = lru_cache(64)(Wrapper.load)
         for batch in batches:
-            texts = [main_text(p or "", t or []) for p, t in zip(batch.column("html").to_pylist(), batch.column("template").to_pylist())]
+            texts = [main_text(p or "", w and load(w)) for p, w in zip(batch.column("html").to_pylist(), batch.column("wrapper").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     schema = pages.select("page_id", "url", F.col("html").alias("text")).schema

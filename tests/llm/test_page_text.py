@@ -22,3 +22,22 @@ def test_constant_blocks_are_template(frame):
     assert got == {i: f"Title {i} Text {i} more" for i in range(9)}
     same = text_of(frame, [(i, f"http://b/{i}", page) for i in range(9)])
     assert same[3] == "Welcome to our site Title {0} Text {0} more All rights reserved"
+
+
+def test_wrapper_decides_inside_and_outside_of_articles(frame):
+    page = "<body><article>{1}<div>Read more on our site</div></article><div class=text>A long text about subject {0} and more</div></body>"
+    got = text_of(frame, [(i, f"http://c/{i}", page.format(i, f"<p>Teaser {i}</p>" if i % 2 else "")) for i in range(6)])
+    assert got == {i: f"Teaser {i} " * (i % 2) + f"A long text about subject {i} and more" for i in range(6)}
+
+
+def test_names_of_page_wide_elements_do_not_count(frame):
+    page = "<body><form><div class='layout has-sidebar'><div class=sidebar>Links {0}</div>{1}</div></form></body>"
+    inner = "<article><div class=article-header>Title {0}</div><p>Text {0}</p></article>", "<div><p>Title {0}</p><p>Text {0}</p></div>"
+    got = text_of(frame, [(10 * k + i, f"http://d{k}/{i}", page.format(i, x.format(i))) for k, x in enumerate(inner) for i in range(4)])
+    assert got == {10 * k + i: f"Title {i} Text {i}" for k in range(2) for i in range(4)}
+
+
+def test_siblings_of_one_label_are_told_apart(frame):
+    page = "<body><div>Menu</div>{0}<div>Footer</div></body>"
+    got = text_of(frame, [(i, f"http://e/{i}", page.format("".join(f"<div>Text {i} {k}</div>" for k in range(i + 1)))) for i in range(5)])
+    assert got == {i: " ".join(f"Text {i} {k}" for k in range(i + 1)) for i in range(5)}
