@@ -2,15 +2,17 @@
 
 Lines that several documents hold point each document to the earliest one
 with the line. Such pairs are aligned by patience diff on their line hashes;
-common blocks are deleted from the later document. Every deleted line stays
+common blocks, and those that the alignment passes over because they moved or
+repeat, are deleted from the later document. Every deleted line stays
 in the earliest document that has it.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -58,12 +60,24 @@ def align(later: list[int], earlier: list[int]) -> list[tuple[int, int, int]]:
     return blocks
 
 
+def least_blocks(words: list[int], least_words: int) -> Iterator[tuple[int, int]]:
+    """Start and end of the shortest block of `least_words` or more from each line on, and up to each line."""
+    sums = [0, *accumulate(words)]
+    for i in range(len(words)):
+        if (end := bisect_left(sums, sums[i] + least_words)) < len(sums):
+            yield i, end
+        if (start := bisect_right(sums, sums[i + 1] - least_words) - 1) >= 0:
+            yield start, i + 1
+
+
 def common_lines(later: list[int], words: list[int], earlier: list[int], least_words: int) -> list[int]:
     """Indices of the later document's lines in common blocks of `least_words` or more.
 
-    Blocks that moved are found as the rest is aligned again until nothing is.
+    The rest is aligned again until nothing is found. What then remains is
+    compared block by block, as a longer chain of short lines can hide a block
+    that moved, and a repeated one may have no anchor.
     """
-    found, parts = [], [(0, len(later))]
+    found, parts, known = [], [(0, len(later))], None
     while parts:
         a, b = parts.pop()
         cut = [(a + i, a + i + n) for i, _, n in align(later[a:b], earlier) if sum(words[a + i:a + i + n]) >= least_words]
@@ -72,6 +86,11 @@ def common_lines(later: list[int], words: list[int], earlier: list[int], least_w
         if cut:
             edges = [a, *(x for block in cut for x in block), b]
             parts += [(x, y) for x, y in zip(edges[::2], edges[1::2]) if x < y]
+        elif sum(words[a:b]) >= least_words:
+            if known is None:
+                size = dict(zip(later, words))
+                known = {tuple(earlier[i:j]) for i, j in least_blocks([size.get(h, 1) for h in earlier], least_words)}
+            found.extend({n for i, j in least_blocks(words[a:b], least_words) if tuple(later[a + i:a + j]) in known for n in range(a + i, a + j)})
     return found
 
 

@@ -1,3 +1,5 @@
+import random
+
 from offerscope.llm.line_dedup import align, common_lines, dedup_lines
 
 LONG = [f"This is passage {i} with quite a few words in its only line, which makes {i} of them." for i in range(6)]
@@ -21,3 +23,22 @@ def test_alignment_grows_over_repeated_lines():
     assert align([1, 1], [5, 1, 1, 1]) == [(0, 1, 2)]
     assert sorted(common_lines([4, 5, 0, 1, 2], [9] * 5, [1, 2, 3, 4, 5], 18)) == [0, 1, 3, 4]
     assert common_lines([4, 5, 0], [9] * 3, [4, 7, 5], 18) == []
+
+
+def test_blocks_beside_a_longer_chain_of_short_lines():
+    # 1 is a passage, 2 and 3 are short lines on its other side.
+    assert common_lines([1, 2, 3], [60, 2, 2], [2, 3, 1], 25) == [0]
+    # The passage 4, 5 occurs twice in the later document; only 2 is unique in both.
+    assert sorted(common_lines([4, 5, 9, 4, 5, 2], [20, 20, 1, 20, 20, 1], [2, 8, 4, 5], 25)) == [0, 1, 3, 4]
+    assert sorted(common_lines([2, 6, 1, 7], [1, 3, 30, 2], [6, 1, 7, 2, 0], 25)) == [1, 2, 3]
+
+
+def test_every_common_block_is_found():
+    rnd = random.Random(2)
+    for _ in range(3000):
+        size = [rnd.choice([1, 2, 9]) for _ in range(6)]
+        later, earlier = ([rnd.randrange(6) for _ in range(rnd.randrange(12))] for _ in range(2))
+        left = sorted(set(range(len(later))) - set(common_lines(later, [size[h] for h in later], earlier, 12)))
+        runs = [left[i:j] for i in range(len(left)) for j in range(i + 1, len(left) + 1) if left[j - 1] - left[i] == j - 1 - i]
+        held = {tuple(earlier[i:j]) for i in range(len(earlier)) for j in range(i + 1, len(earlier) + 1)}
+        assert not [r for r in runs if sum(size[later[n]] for n in r) >= 12 and tuple(later[n] for n in r) in held]
