@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,9 @@ from offerscope.llm import sharding, source_mix
 from offerscope.llm.line_dedup import dedup_lines
 from offerscope.llm.near_dedup import near_duplicates
 from offerscope.llm.page_text import extract_text
+from offerscope.llm.passages import dedup_passages
 from offerscope.llm.secret_scan import scan_secrets, span_text
+from offerscope.llm.token_links import Tokenizers, align_tokens
 from offerscope.llm.warc import read_warc, write_warc
 from offerscope.session import fresh_dir, shared_dir
 
@@ -86,3 +90,17 @@ def page_text_query(spark: SparkSession, sf_dir: str) -> DataFrame:
 def line_dedup_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's text without blocks of lines that an earlier one has."""
     return dedup_lines(_table(spark, sf_dir, "documents").select("doc_id", "text"))
+
+
+def passage_dedup_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document an earlier one has, and a digest of the words left."""
+    found = dedup_passages(_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    words = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "), F.lit(" "))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def token_links_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary match in each document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    files = Tokenizers.read(f"{folder}/byte_bpe_50k.tiktoken", f"{folder}/piece_bpe_32k.model")
+    return align_tokens(_table(spark, sf_dir, "documents"), files)[0]
