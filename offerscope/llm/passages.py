@@ -73,11 +73,15 @@ def _name_pairs(s: Symbols, edges: np.ndarray, nth: int) -> Symbols:
 
 
 def recompress(words: Words, hashes: np.ndarray, rounds: int) -> Symbols:
-    """The texts' symbols after some rounds; each round leaves about three quarters."""
+    """The texts' symbols after some rounds; each leaves about three quarters.
+
+    Every second round names runs, too: more often isn't needed, and each time
+    makes symbols depend on more words around them.
+    """
     at = np.arange(len(hashes))
     s = Symbols(hashes, np.repeat(np.arange(len(words.first) - 1), words.counts()), at, at + 1)
     for nth in range(1, rounds + 1 if len(hashes) else 1):
-        s = _name_pairs(_name_runs(s, words.first), words.first, nth)
+        s = _name_pairs(_name_runs(s, words.first) if nth % 2 else s, words.first, nth)
     return s
 
 
