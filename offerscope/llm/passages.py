@@ -1,7 +1,7 @@
 """Removing long passages that an earlier document already has.
 
-Texts are recompressed in rounds: each round names runs of equal symbols, then
-pairs of neighbouring symbols, starting from words. A name depends only on
+Texts are recompressed: runs of an equal word get one symbol, then each round
+names pairs of neighbouring symbols. A name depends only on
 what it stands for, so equal passages get equal symbols everywhere, except at
 their edges. How far a symbol depends on the words around it is known, so a
 window of words can only repeat if every symbol that depends on it alone occurs
@@ -75,13 +75,15 @@ def _name_pairs(s: Symbols, edges: np.ndarray, nth: int) -> Symbols:
 def recompress(words: Words, hashes: np.ndarray, rounds: int) -> Symbols:
     """The texts' symbols after some rounds; each leaves about three quarters.
 
-    Every second round names runs, too: more often isn't needed, and each time
-    makes symbols depend on more words around them.
+    Runs are named once, of words. Later runs are rare, and each naming of
+    them makes symbols depend on more words around them.
     """
     at = np.arange(len(hashes))
     s = Symbols(hashes, np.repeat(np.arange(len(words.first) - 1), words.counts()), at, at + 1)
-    for nth in range(1, rounds + 1 if len(hashes) else 1):
-        s = _name_pairs(_name_runs(s, words.first) if nth % 2 else s, words.first, nth)
+    if len(hashes):
+        s = _name_runs(s, words.first)
+        for nth in range(rounds):
+            s = _name_pairs(s, words.first, nth)
     return s
 
 
@@ -90,7 +92,7 @@ def _lists(values: np.ndarray, text: np.ndarray, n: int, kind: pa.DataType) -> p
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(n + 1)), pa.int32()), pa.array(values, kind))
 
 
-def _shared(rows: DataFrame, key: list[str], holder: str, *more: str) -> DataFrame:
+def _shared(rows: DataFrame, key: list[str], holder: str) -> DataFrame:
     """The rows whose key has several holders, with `first`, the key's least holder.
 
     `rows` is a stored table. Very common keys are joined apart, so that their
@@ -100,7 +102,6 @@ def _shared(rows: DataFrame, key: list[str], holder: str, *more: str) -> DataFra
     held = rows.groupBy(*key).agg(F.min(holder).alias("first"), F.max(holder).alias("last"), F.count("*").alias("n")).where("first < last")
     often = F.broadcast(held.where(F.col("n") > most).select(*key, "first"))
     seldom = held.where(F.col("n") <= most).select(*key, "first")
-    rows = rows.select(*key, *_ID, *more)
     return rows.join(often, key).unionByName(rows.join(often, key, "left_anti").join(seldom, key))
 
 
@@ -114,12 +115,13 @@ def _versions(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"), "text").where("doc_id is not null and text is not null")
 
 
-def repeated_windows(docs: DataFrame, least_words: int = 50, rounds: int = 6) -> DataFrame:
-    """Windows of `least_words` words that also start in an earlier document.
+def repeated_windows(docs: DataFrame, least_words: int = 50, rounds: int = 7) -> DataFrame:
+    """Where windows of `least_words` words are that also start in an earlier document.
 
-    Returns doc_id, version (a hash of the text) and `starts`, the first word
-    of each such window, for the first document of each text; of an equal
-    later one every window repeats. `starts` is NULL if there is none.
+    Returns doc_id, version (a hash of the text) and `passages`, the places of
+    the first and after the last word of each stretch covered by such windows,
+    for the first document of each text; of an equal later one every window
+    repeats. It is a stored table, small beside the texts.
     """
     texts = _versions(docs)
     # A second hash, of other seed, tells texts apart whose versions are equal.
@@ -131,13 +133,13 @@ def repeated_windows(docs: DataFrame, least_words: int = 50, rounds: int = 6) ->
             s = recompress(words, words.hashes(), rounds)
             nth = np.arange(len(s.name)) - np.searchsorted(s.text, s.text)
             fits = np.flatnonzero((s.high - s.low <= least_words) & (s.low >= words.first[s.text]) & (s.high <= words.first[s.text + 1]))
-            ids = [piece.column(c).take(pa.array(s.text[fits])) for c in _ID]
-            yield pa.RecordBatch.from_arrays([*ids, pa.array(s.name[fits].view(np.int64)), pa.array(nth[fits], pa.int32())], [*_ID, "name", "nth"])
+            version = piece.column("version").take(pa.array(s.text[fits]))
+            yield pa.RecordBatch.from_arrays([version, pa.array(s.name[fits].view(np.int64)), pa.array(nth[fits], pa.int32())], ["version", "name", "nth"])
 
-    symbols = _stored(texts.mapInArrow(name_symbols, "doc_id long, version long, name long, nth int"), "passage-symbols")
+    symbols = _stored(texts.select("version", "text").mapInArrow(name_symbols, "version long, name long, nth int"), "passage-symbols")
     # Equal texts count as one holder, or all symbols of copied texts would be shared.
-    known = _shared(symbols, ["name"], "version", "nth").join(originals, _ID, "left_semi").groupBy(*_ID).agg(F.collect_set("nth").alias("known"))
-    left = texts.join(originals.join(known, _ID, "left"), _ID)
+    known = _shared(symbols, ["name"], "version").groupBy("version").agg(F.collect_set("nth").alias("known"))
+    left = texts.join(originals.join(known, "version", "left"), _ID)
 
     def open_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in row_pieces(batches, "text", PIECE_BYTES):
@@ -162,11 +164,21 @@ def repeated_windows(docs: DataFrame, least_words: int = 50, rounds: int = 6) ->
                                              [*_ID, "key", "check", "start"])
 
     found = _stored(left.mapInArrow(open_windows, "doc_id long, version long, key long, check long, start int"), "passage-windows")
-    repeats = _shared(found, ["key", "check"], "doc_id", "start").where("first < doc_id")
-    return originals.join(repeats.groupBy(*_ID).agg(F.collect_set("start").alias("starts")), _ID, "left")
+    repeats = _shared(found, ["key", "check"], "doc_id").where("first < doc_id").groupBy(*_ID).agg(F.sort_array(F.collect_set("start")).alias("starts"))
 
+    def join_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start, count = batch.column("starts").flatten().to_numpy(zero_copy_only=False), batch.column("starts").value_lengths().to_numpy(zero_copy_only=False)
+            of = np.repeat(np.arange(len(count)), count)
+            new = np.flatnonzero(np.r_[True, (of[1:] != of[:-1]) | (start[1:] > start[:-1] + least_words)][:len(of)])
+            bounds = np.c_[start[new], start[np.r_[new[1:], len(of)] - 1] + least_words].ravel()
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in _ID), _lists(bounds, np.repeat(of[new], 2), len(count), pa.int32())], [*_ID, "passages"])
 
-def dedup_passages(docs: DataFrame, least_words: int = 50, rounds: int = 6) -> DataFrame:
+    passages = repeats.mapInArrow(join_windows, "doc_id long, version long, passages array<int>")
+    return _stored(originals.join(passages, _ID, "left").select(*_ID, F.coalesce("passages", F.array().cast("array<int>")).alias("passages")), "passages")
+
+
+def dedup_passages(docs: DataFrame, least_words: int = 50, rounds: int = 7) -> DataFrame:
     """Every document without the passages that an earlier one has.
 
     `docs` has doc_id, by which documents are ordered, and text. Words are
@@ -183,19 +195,19 @@ def dedup_passages(docs: DataFrame, least_words: int = 50, rounds: int = 6) -> D
         raise ValueError("least_words must be 1 or more")
     kept = [f.name for f in docs.schema if f.name not in ("n_words", "n_removed")]
     found = repeated_windows(docs.select("doc_id", "text"), least_words, rounds).select(
-        F.col("doc_id").alias("_id"), F.col("version").alias("_version"), F.coalesce("starts", F.array().cast("array<int>")).alias("_starts"))
+        F.col("doc_id").alias("_id"), F.col("version").alias("_version"), F.col("passages").alias("_passages"))
     rows = docs.select(*kept).join(found, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_version")), "left")
-    rows = rows.withColumn("_copy", F.col("_starts").isNull() & F.col("doc_id").isNotNull()).drop("_id", "_version")
+    rows = rows.withColumn("_copy", F.col("_passages").isNull() & F.col("doc_id").isNotNull()).drop("_id", "_version")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in row_pieces(batches, "text", PIECE_BYTES):
             data, offsets = text_bytes(piece.column("text"))
             words = find_words(data, offsets, NOT_SPACE)
-            n, count = words.counts(), piece.column("_starts").value_lengths().fill_null(0)
-            start = piece.column("_starts").flatten().to_numpy(zero_copy_only=False) + np.repeat(words.first[:-1], count)
+            n, count = words.counts(), piece.column("_passages").value_lengths().fill_null(0)
+            bounds = piece.column("_passages").flatten().to_numpy(zero_copy_only=False) + np.repeat(words.first[:-1], count)
             copy = np.flatnonzero(piece.column("_copy").to_numpy(zero_copy_only=False) & (n >= least_words))
             change = np.zeros(len(words.starts) + 1, np.int64)
-            for begin, end in ((start, start + least_words), (words.first[copy], words.first[copy + 1])):
+            for begin, end in ((bounds[::2], bounds[1::2]), (words.first[copy], words.first[copy + 1])):
                 np.add.at(change, begin.astype(np.int64), 1)
                 np.add.at(change, end.astype(np.int64), -1)
             gone = np.cumsum(change)[:-1] > 0
