@@ -34,14 +34,16 @@ def _text(c: Column) -> Column:
 
 
 def flatten_offers(raw: DataFrame, source: str | None = DEFAULT_SOURCE, max_offers: int | None = MAX_OFFERS,
-                   pad: bool = True, latest_only: bool = False) -> DataFrame:
+                   pad: bool = True, latest_only: bool = False, all_listed: bool = False) -> DataFrame:
     """One offers-layer row per position ``1..min(offerCount, max_offers)``.
 
     Only documents of ``source`` (all when None) whose stated ``offerCount``
     reads as a positive integer give rows. The row count follows the stated
     count, not the array: positions past the array are padding rows with
     ``''`` and 0, unless ``pad=False`` drops them. With ``max_offers=None`` no
-    listed offer is cut off; only padding still ends at MAX_OFFERS. ``latest_only=True`` keeps
+    listed offer is cut off; only padding still ends at MAX_OFFERS. With
+    ``all_listed=True`` every listed offer gives a row, whatever the stated
+    count and ``max_offers``. ``latest_only=True`` keeps
     only documents stamped at the newest load time of the whole input, of any
     source. Output has the offers-layer columns, ``month`` included.
     """
@@ -61,6 +63,10 @@ def flatten_offers(raw: DataFrame, source: str | None = DEFAULT_SOURCE, max_offe
     positions = F.when(F.col("_count") > 0,
                        F.sequence(F.lit(1), F.least(F.col("_count"), most).cast("int"))
                        ).otherwise(F.array().cast("array<int>"))
+    if all_listed:
+        listed = F.coalesce(F.size(items), F.lit(0))
+        last = F.greatest(listed, F.least(F.coalesce(F.col("_count"), F.lit(0)), F.lit(MAX_OFFERS)).cast("int"))
+        positions = F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
     slots = F.transform(positions, lambda i: F.struct(i.alias("n"), F.try_element_at(items, i).alias("o")))
     exploded = rows.select("*", F.inline(slots))
     if not pad:
@@ -69,7 +75,7 @@ def flatten_offers(raw: DataFrame, source: str | None = DEFAULT_SOURCE, max_offe
     out = exploded.select(
         F.col("source").alias("site"), "query_dttm", "brand", "model", "body_id",
         F.col("_name").alias("product_name"),
-        F.col("_count").alias("total_offers"),
+        (F.coalesce("_count", F.lit(0)) if all_listed else F.col("_count")).alias("total_offers"),
         F.col("n").cast("bigint").alias("offer_number"),
         _text(o["url"]).alias("offer_url"),
         F.coalesce(json_integer(o["price"]), F.lit(0)).alias("offer_price"),
@@ -191,6 +197,13 @@ def summarise_cars(cars: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def listed_per_document(raw: DataFrame, *keep: str) -> DataFrame:
+    """How many offers each document lists, as ``offers``, beside the columns ``keep``."""
+    text = F.col("raw_json")
+    size = F.size(listed_offers(text, parse_document(text, PRODUCT)))
+    return raw.select(*keep, F.coalesce(F.when(size > 0, size), F.lit(0)).cast("bigint").alias("offers"))
+
+
 def price_summary_by_seller(raw: DataFrame) -> DataFrame:
     """Per seller over all documents: offers, mean, min and max price, and the
     currency of the seller's first offer."""

@@ -234,6 +234,15 @@ def page_outcomes(pages: DataFrame) -> DataFrame:
     return outcome_rows(choose_documents(pages))
 
 
+def url_outcomes(outcomes: DataFrame) -> DataFrame:
+    """One outcome per run and URL from page outcomes with ``run_at`` and
+    ``fetched_at``: that of the URL's last parsed fetch, or of its last fetch
+    if none parsed."""
+    fields = ("brand", "model", "parsed", "inserted", "name", "json_size")
+    last = F.max_by(F.struct(*fields), F.struct("parsed", "fetched_at", "page_id"))
+    return outcomes.groupBy("run_at", "url").agg(last.alias("o")).select("run_at", "url", "o.*")
+
+
 def check_pages(pages: DataFrame, all_of: Sequence[str], any_of: Sequence[str],
                 sample_chars: int = 50000) -> DataFrame:
     """Per page health check: status, length in characters, whether the

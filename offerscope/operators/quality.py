@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerscope.functions.text import percent, utf8_bytes, with_thousands
-from offerscope.functions.time import month_of
+from offerscope.functions.time import global_max, month_of, since_month
 
 
 def raw_profile(raw: DataFrame) -> DataFrame:
@@ -31,19 +31,21 @@ def raw_size_by_month(raw: DataFrame) -> DataFrame:
                     F.max("query_dttm").alias("last_record")))
 
 
-def verify_load(raw: DataFrame, source: str) -> DataFrame:
+def verify_load(raw: DataFrame, source: str, month_column: str | None = None) -> DataFrame:
     """After a load: rows of one source, newest load time, size of the newest document.
 
     Among rows tied at the newest time the largest document counts. With no
-    rows, the count is 0 and the other two values are NULL.
+    rows, the count is 0 and the other two values are NULL. Only documents of
+    the newest time are measured; with ``month_column``, the partition column
+    of a stored layer, the texts of other months are not read.
     """
     rows = raw.where(F.col("source") == source)
-    size = utf8_bytes(F.col("raw_json"))
+    newest = global_max(rows, "query_dttm", month_column)
+    last = rows.where((F.col("query_dttm") == newest) & since_month(newest, month_column))
     return rows.agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.max("query_dttm").alias("last_insert_time"),
-        F.max_by(size, F.struct(F.col("query_dttm"), size)).alias("last_json_size"),
-    )
+    ).withColumn("last_json_size", last.select(F.max(utf8_bytes(F.col("raw_json")))).scalar())
 
 
 def load_report(outcomes: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ outcome row with ``parsed`` false instead of failing the load.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from dataclasses import dataclass
 
@@ -16,12 +17,17 @@ from pyspark.sql import functions as F
 
 from offerscope.functions.time import ts_literal
 from offerscope.operators import datasets, documents, pages, quality
-from offerscope.schemas import LISTING_STATS_COLUMNS, RAW
+from offerscope.schemas import LISTING_STATS_COLUMNS, OUTCOMES, PAGE_LOG, RAW, RUN_LOG
 from offerscope.session import fresh_dir
 from offerscope.sources import layers
 from offerscope.sources.tables import read_documents, read_table
 
 RAW_LAYER, OFFERS_LAYER, STATS_LAYER = "raw", "offers", "listing_stats"
+# What is kept of every run: one outcome per page and per URL, the load's
+# summary and the check of the raw layer after it.
+PAGES_LOG, RUNS_LOG, REPORTS_LOG, CHECKS_LOG = "page_outcomes", "outcomes", "reports", "verifications"
+
+OUTCOME_COLUMNS = ("page_id", "url", "brand", "model", "parsed", "inserted", "name", "json_size")
 
 
 @dataclass
@@ -39,6 +45,64 @@ def stats_rows(raw: DataFrame) -> DataFrame:
     return layers.with_month(stats).select(*LISTING_STATS_COLUMNS)
 
 
+def read_run_log(spark: SparkSession, root: str) -> DataFrame:
+    """The stored outcomes of all runs, one row per run and URL."""
+    return layers.read_layer(spark, f"{root}/{RUNS_LOG}", RUN_LOG, ts="run_at").select(*OUTCOMES.fieldNames())
+
+
+def store_runs(fetched: DataFrame, root: str, loads: dict[dt.datetime, str], source: str = documents.DEFAULT_SOURCE,
+               as_of=None, **flatten) -> bool:
+    """Load pages of one or more runs into the layers and logs under ``root``.
+
+    ``fetched`` has the page columns and ``run_at``; ``loads`` names the load
+    that each run is. A layer takes only runs whose load it doesn't have yet,
+    so repeating a call, after a failure in the middle or in any order, gives
+    what one undisturbed call gives. All runs are parsed in one pass. ``flatten``
+    goes to :func:`~offerscope.operators.documents.flatten_offers`. Returns
+    whether anything was added.
+    """
+    spark = fetched.sparkSession
+    chosen = pages.choose_documents(fetched).persist(StorageLevel.MEMORY_AND_DISK)
+    added = False
+
+    def add(layer: str, rows, ts: str = "query_dttm") -> None:
+        nonlocal added
+        state = layers.layer_state(spark, f"{root}/{layer}")
+        new = {run: name for run, name in loads.items() if state is None or name not in state.loads}
+        if new:
+            part = chosen if len(new) == len(loads) else chosen.where(F.col("run_at").isin(list(new)))
+            added |= layers.append_layer(rows(part), f"{root}/{layer}", ts, loads=list(new.values()))
+
+    def page_log(part: DataFrame) -> DataFrame:
+        names = F.create_map(*[x for run, name in loads.items() for x in (ts_literal(run), F.lit(name))])
+        return pages.outcome_rows(part, keep=("run_at", "fetched_at")).withColumn("load", names[F.col("run_at")])
+
+    def flat(part: DataFrame) -> DataFrame:
+        return documents.flatten_offers(pages.raw_rows(part, source, as_of), source=source, **flatten)
+
+    try:
+        add(RAW_LAYER, lambda part: pages.raw_rows(part, source, as_of))
+        add(OFFERS_LAYER, flat)
+        add(STATS_LAYER, lambda part: stats_rows(pages.raw_rows(part, source, as_of)))
+        add(PAGES_LOG, page_log, "run_at")
+        # The run log comes last: a run that has its row here is complete.
+        add(RUNS_LOG, lambda part: pages.url_outcomes(pages.outcome_rows(part, keep=("run_at", "fetched_at"))), "run_at")
+    finally:
+        chosen.unpersist()
+    return added
+
+
+def check_raw(spark: SparkSession, root: str, source: str, run_at, store: bool) -> DataFrame:
+    """The post-load check of the raw layer, one row; kept in the log of checks if ``store``."""
+    raw = layers.read_layer(spark, f"{root}/{RAW_LAYER}", RAW)
+    found = quality.verify_load(raw, source, month_column="month")
+    found = spark.createDataFrame(found.collect(), found.schema)
+    if store:
+        row = found.select(ts_literal(run_at).alias("run_at"), F.lit(source).alias("source"), "*")
+        layers.append_layer(row, f"{root}/{CHECKS_LOG}", "run_at")
+    return found
+
+
 def run_ingest(spark: SparkSession, fetched: DataFrame, root: str, as_of=None,
                source: str = documents.DEFAULT_SOURCE, retention_days: int | None = None,
                load_id: int | None = None,
@@ -47,47 +111,29 @@ def run_ingest(spark: SparkSession, fetched: DataFrame, root: str, as_of=None,
 
     Each usable page (status 200 with a chosen document) gives one raw row;
     its offers and header stats are flattened from the same rows. The load
-    time is ``as_of`` when given, else each page's fetch time. The parsed
-    pages are persisted once for the three appends and the outcomes, and the
-    outcomes are written under ``{root}/outcomes``, so the returned frames read
-    stored tables. With ``retention_days`` the raw layer is expired afterwards,
-    relative to ``as_of`` or, without it, the newest load time.
-
-    With a ``load_id`` every layer gets ``month=…/load_id=…`` partitions
-    written with dynamic overwrite: running the same load again (after a
-    driver failure, say) replaces its own rows instead of adding them twice.
-    Without one, rows are appended. ``max_offers`` bounds the offers stored per
-    page; None stores all that a page lists.
+    time is ``as_of`` when given, else each page's fetch time. The run's
+    outcomes, its report and the check of the raw layer are kept in logs beside
+    the layers, and the returned frames read what was stored. With
+    ``retention_days`` the raw layer is expired before the check, relative to
+    ``as_of`` or, without it, the newest load time.
+
+    With a ``load_id``, running the same load again (after a driver failure,
+    say) adds only what is missing of it. Without one, rows are always added.
+    ``max_offers`` bounds the offers stored per page; None stores all that a
+    page lists.
     """
-    raw_path, offers_path, stats_path = (f"{root}/{RAW_LAYER}", f"{root}/{OFFERS_LAYER}",
-                                         f"{root}/{STATS_LAYER}")
-    run = load_id if load_id is not None else uuid.uuid4().hex
-    outcomes_path = f"{root}/outcomes/run={run}"
-
-    def write(df: DataFrame, path: str) -> None:
-        if load_id is None:
-            layers.append_layer(df, path)
-        else:
-            layers.replace_load(df, path, load_id)
-
-    chosen = pages.choose_documents(fetched).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        raw = pages.raw_rows(chosen, source, as_of)
-        write(raw, raw_path)
-        write(documents.flatten_offers(raw, source=source, max_offers=max_offers), offers_path)
-        write(stats_rows(raw), stats_path)
-        pages.outcome_rows(chosen).write.mode("overwrite").parquet(outcomes_path)
-    finally:
-        chosen.unpersist()
-    outcomes = spark.read.parquet(outcomes_path)
-    stored = layers.read_layer(spark, raw_path, RAW)
-    run_at = ts_literal(as_of) if as_of is not None else stored.select(F.max("query_dttm")).scalar()
-    report = quality.load_report(outcomes.withColumn("run_at", run_at))
+    load = str(load_id) if load_id is not None else uuid.uuid4().hex
+    when = ts_literal(as_of) if as_of is not None else F.coalesce(F.max("fetched_at"), F.localtimestamp())
+    run_at = fetched.agg(F.max("fetched_at"), when).first()[1]
+    added = store_runs(fetched.withColumn("run_at", ts_literal(run_at)), root, {run_at: load}, source, as_of, max_offers=max_offers)
+    outcomes = layers.read_layer(spark, f"{root}/{PAGES_LOG}", PAGE_LOG, ts="run_at").where(F.col("load") == load)
     if retention_days is not None:
-        ref = as_of if as_of is not None else stored.agg(F.max("query_dttm")).first()[0]
-        layers.expire_raw(spark, raw_path, ref, retention_days)
-    verification = quality.verify_load(layers.read_layer(spark, raw_path, RAW), source)
-    return LoadResult(outcomes, verification, report)
+        newest = layers.read_layer(spark, f"{root}/{RAW_LAYER}", RAW).agg(F.max("query_dttm")).first()[0]
+        if as_of is not None or newest is not None:
+            layers.expire_raw(spark, f"{root}/{RAW_LAYER}", as_of if as_of is not None else newest, retention_days)
+    report = quality.load_report(outcomes)
+    layers.append_layer(report, f"{root}/{REPORTS_LOG}", "run_at", loads=[load])
+    return LoadResult(outcomes.select(*OUTCOME_COLUMNS), check_raw(spark, root, source, run_at, store=added), report)
 
 
 def daily_ingest_job(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,11 @@ what it reads back, so a run shows the stored result, not the input.
 
 from __future__ import annotations
 
+import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offerscope.operators import alerts, datasets
 from offerscope.plans.offer_datasets import REPORT_TIME
@@ -38,6 +42,22 @@ def append_layer_job(spark: SparkSession, root: str) -> DataFrame:
     return layers.read_layer(spark, path, OFFERS)
 
 
+def compact_layer_job(spark: SparkSession, root: str) -> DataFrame:
+    """The offers appended day by day, the closed months compacted, and the layer read back."""
+    path = fresh_dir(spark, "daily-layer")
+    offers = read_table(spark, root, "offer_rows")
+    days = [r[0] for r in offers.select(F.to_date("query_dttm").cast("timestamp_ntz")).distinct().collect()]
+
+    def append_day(day: dt.datetime) -> None:
+        rows = offers.where((F.col("query_dttm") >= F.lit(day)) & (F.col("query_dttm") < F.lit(day + dt.timedelta(days=1))))
+        layers.append_layer(rows, path, cluster=False)
+
+    with ThreadPoolExecutor(8) as writers:  # as several loaders would
+        list(writers.map(append_day, days))
+    layers.compact_layer(spark, path, OFFERS, as_of=REPORT_TIME)
+    return layers.read_layer(spark, path, OFFERS)
+
+
 def read_layer_job(spark: SparkSession, root: str) -> DataFrame:
     """Scan the stored offers from the first of December on."""
     return layers.read_layer(spark, table_path(root, "offer_rows"), OFFERS, since=LAYER_SINCE)

@@ -44,6 +44,21 @@ LISTING_STATS = _struct(
 )
 LISTING_STATS_COLUMNS = [f.name for f in LISTING_STATS.fields]
 
+# What is known of an offer from some of its observations: first and last one,
+# and its lowest price above 0.
+OFFER_STATE = _struct(
+    ("offer_url", S), ("brand", S), ("model", S), ("body_id", S), ("creator_name", S),
+    ("first_seen", TS), ("last_seen", TS), ("offer_number", L), ("current_price", L),
+    ("lowest_price", L), ("lowest_price_at", TS), ("month", I),
+)
+
+# Alerts raised as offer rows arrive.
+ALERTS = _struct(
+    ("alert_type", S), ("offer_url", S), ("brand", S), ("model", S), ("body_id", S), ("product_name", S),
+    ("creator_name", S), ("query_dttm", TS), ("previous_price", L), ("current_price", L), ("price_change", L),
+    ("price_change_percent", D), ("month", I),
+)
+
 # Raw HTTP fetches of search pages.
 PAGES = _struct(
     ("page_id", L), ("url", S), ("status", I), ("html", S), ("fetched_at", TS),
@@ -55,6 +70,14 @@ OUTCOMES = _struct(
     ("inserted", T.BooleanType()), ("name", S), ("json_size", L),
 )
 
+# The same as kept by the loader, partitioned by month, and the outcome of every
+# page of a load.
+RUN_LOG = _struct(*((f.name, f.dataType) for f in OUTCOMES.fields), ("month", I))
+PAGE_LOG = _struct(
+    ("load", S), ("page_id", L), ("run_at", TS), ("fetched_at", TS), ("url", S), ("brand", S), ("model", S),
+    ("parsed", T.BooleanType()), ("inserted", T.BooleanType()), ("name", S), ("json_size", L), ("month", I),
+)
+
 # Dealer lookup, joined to offers by exact dealer name.
 DEALERS = _struct(
     ("dealer_name", S), ("iso_code", S), ("city", S), ("lat", D), ("lon", D),

@@ -1,107 +1,77 @@
 """Alert rows emitted as loads of offer rows arrive, instead of polling.
 
-The stream is grouped by ``offer_url`` and each URL keeps a small state: the
-ordering key and price of its newest observation and its first-seen time.
-For every arriving row the previous observation is the row before it in the
-URL's order (time, position, price), so
+Each micro-batch is compared with the stored state of its offers (see
+:mod:`.offer_state`), which it then updates:
 
-* a URL with no state and no earlier row in the batch raises ``new_offer``;
+* an offer without a state raises ``new_offer`` with its first row;
 * a row whose previous price is positive and higher raises ``price_drop``,
-  unless the row is older than the URL's newest observation.
+  unless the row is older than the offer's newest observation.
 
-State lives in the checkpoint's state store, so restarts resume without
-re-reading history. Padding rows (``offer_url = ''``) are not offers and are
-filtered out before grouping, which also keeps that hot key out of the
-stateful step. Alerts already emitted are not retracted.
+The alerts of a batch are stored before the state that they depend on changes,
+and each is stored once, so a replayed batch neither repeats nor loses alerts.
+Padding rows are not offers. Alerts already emitted are not retracted.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from offerscope.schemas import OFFERS
-
-ALERT_SCHEMA = ("alert_type string, offer_url string, brand string, model string, body_id string, "
-                "product_name string, creator_name string, query_dttm timestamp_ntz, "
-                "previous_price bigint, current_price bigint, price_change bigint, "
-                "price_change_percent double")
-_ALERT_COLUMNS = [c.split()[0] for c in ALERT_SCHEMA.split(", ")]
-STATE_SCHEMA = "last_ts timestamp_ntz, last_number bigint, last_price bigint, first_ts timestamp_ntz"
-
-_COLUMNS = ["offer_url", "brand", "model", "body_id", "product_name", "creator_name", "query_dttm",
-            "offer_number", "offer_price"]
-
 
-def _percent(change: int, previous: int) -> float:
-    # Same rule as the batch datasets: the double ratio, rint(x * 100) / 100.
-    return float(np.rint(change * 100 / previous * 100) / 100)
+from offerscope.operators.history import TS, URL, change_columns
+from offerscope.operators.offer_state import merge_states
+from offerscope.schemas import ALERTS, OFFERS
+from offerscope.streaming.layers import file_stream, start_batches
+from offerscope.streaming.offer_state import stored_states, update_states
+from offerscope.streaming.sinks import batch_name, write_batch
 
+_ORDER = (TS, "offer_number", "offer_price")
 
-def _alerts_for_url(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    parts = list(batches)
-    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    if len(rows) > 1:
-        rows = rows.sort_values(["query_dttm", "offer_number", "offer_price"], kind="mergesort")
-    if state.exists:
-        last_ts, last_number, last_price, first_ts = state.get
-        seen = True
-    else:
-        last_ts = last_number = last_price = first_ts = None
-        seen = False
-    out = []
-    ts_col, n_col, p_col = rows["query_dttm"].tolist(), rows["offer_number"].tolist(), rows["offer_price"].tolist()
-    for i, (ts, n, price) in enumerate(zip(ts_col, n_col, p_col)):
-        kind = prev = None
-        newest = last_ts is None or (ts, n, price) >= (last_ts, last_number, last_price)
-        if not seen:
-            kind, prev = "new_offer", 0
-            seen, first_ts = True, ts
-        elif newest and last_price is not None and last_price > 0 and price < last_price:
-            kind, prev = "price_drop", int(last_price)
-        if kind is not None:
-            r = rows.iloc[i]
-            change = int(price) - prev
-            pct = _percent(change, prev) if kind == "price_drop" else 0.0
-            out.append((kind, r["offer_url"], r["brand"], r["model"], r["body_id"], r["product_name"],
-                        r["creator_name"], ts, prev, int(price), change, pct))
-        if newest:
-            last_ts, last_number, last_price = ts, int(n), int(price)
-    state.update((last_ts, last_number, last_price, first_ts))
-    if out:
-        yield pd.DataFrame(out, columns=_ALERT_COLUMNS)
 
+def new_alerts(offers: DataFrame, states: DataFrame) -> DataFrame:
+    """Alerts that a batch of offer rows raises, given what is known of offers before it.
 
-def alert_rows(offer_stream: DataFrame) -> DataFrame:
-    """The stateful alert transform on a streaming DataFrame of offer rows.
-
-    The per-URL step is shipped to the Python workers by value, so they need
-    numpy and pandas but not this package.
+    ``states`` may have several states of an offer, and other offers.
     """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    listed = offer_stream.where(F.col("offer_url") != "").select(*_COLUMNS)
-    return listed.groupBy("offer_url").applyInPandasWithState(
-        _alerts_for_url, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def stream_alerts(spark: SparkSession, offers_landing, out_path: str, checkpoint: str,
-                  available_now: bool = True) -> StreamingQuery:
+    rows = offers.where(F.col(URL) != "")
+    known = merge_states(states.join(rows.select(URL).distinct(), URL, "left_semi"))
+    last = known.select(URL, F.struct(F.col("last_seen").alias(TS), "offer_number", F.col("current_price").alias("offer_price")).alias("last"))
+    before = Window.partitionBy(URL).orderBy(*_ORDER)
+    rows = (rows.withColumns({"nth": F.row_number().over(before), "previous": F.lag("offer_price").over(before), "previous_at": F.lag(F.struct(*_ORDER)).over(before)})
+            .join(last, URL, "left"))
+    # The row before is the batch's or the stored one, whichever is newer.
+    stored = F.col("last").isNotNull() & (F.col("previous_at").isNull() | (F.col("previous_at") < F.col("last")))
+    previous = F.coalesce(F.when(stored, F.col("last.offer_price")).otherwise(F.col("previous")), F.lit(0))
+    is_new = F.col("last").isNull() & (F.col("nth") == 1)
+    is_newest = F.col("last").isNull() | (F.struct(*_ORDER) >= F.col("last"))
+    rows = rows.withColumn("previous_price", F.when(is_new, 0).otherwise(previous).cast("bigint"))
+    change = change_columns(F.col("offer_price"), F.col("previous_price"))
+    kind = F.when(is_new, "new_offer").when(is_newest & (change["is_price_drop"] == 1), "price_drop")
+    return rows.withColumn("alert_type", kind).where("alert_type is not null").select(
+        "alert_type", URL, "brand", "model", "body_id", "product_name", "creator_name", TS, "previous_price",
+        F.col("offer_price").alias("current_price"), change["price_change"].alias("price_change"),
+        change["price_change_percent"].alias("price_change_percent"))
+
+
+def stream_alerts(spark: SparkSession, offers_landing, out_path: str, checkpoint: str, available_now: bool = True,
+                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Run the alert stream from offer rows arriving in ``offers_landing`` (a
-    folder of Parquet files or a streaming DataFrame of offer rows) into a
-    Parquet sink at ``out_path``; the file sink's log makes output exactly-once."""
-    if isinstance(offers_landing, DataFrame):
-        stream = offers_landing
-    else:
-        stream = spark.readStream.schema(OFFERS).parquet(offers_landing)
-    writer = (alert_rows(stream).writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", out_path))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    folder of Parquet files or a streaming DataFrame of offer rows).
+
+    Alerts are appended to the layer ``{out_path}/alerts``; the offers' states
+    are kept in ``{out_path}/states``.
+    """
+    stream = file_stream(spark, offers_landing, OFFERS, max_files_per_trigger)
+    alerts, states = f"{out_path}/alerts", f"{out_path}/states"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        name = batch_name(batch, checkpoint, batch_id)
+        rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_batch(new_alerts(rows, stored_states(spark, states)).select(*[c for c in ALERTS.fieldNames() if c != "month"]), alerts, name)
+            update_states(rows, states, name)
+        finally:
+            rows.unpersist()
+
+    return start_batches(stream, handle, checkpoint, available_now)

@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerscope.schemas import OFFER_COLUMNS, RAW_COLUMNS
+from offerscope.schemas import ALERTS, OFFERS, RAW
 from offerscope.session import fresh_dir
+from offerscope.sources.layers import read_layer
 from offerscope.sources.tables import read_table
-from offerscope.streaming import alerts, layers
+from offerscope.streaming import alerts, layers, offer_state
 
 
 def _midpoint(df: DataFrame, ts: str):
@@ -50,7 +51,7 @@ def layer_maintenance_stream_job(spark: SparkSession, root: str) -> DataFrame:
     raw = read_table(spark, root, "raw_listings")
     _two_arrivals(raw, "query_dttm", landing,
                   lambda: layers.maintain_layers(spark, landing, out, ckpt))
-    return spark.read.parquet(f"{out}/offers").select(*OFFER_COLUMNS)
+    return read_layer(spark, f"{out}/offers", OFFERS)
 
 
 def page_ingest_stream_job(spark: SparkSession, root: str) -> DataFrame:
@@ -60,14 +61,23 @@ def page_ingest_stream_job(spark: SparkSession, root: str) -> DataFrame:
     fetched = read_table(spark, root, "fetched_pages")
     _two_arrivals(fetched, "fetched_at", landing,
                   lambda: layers.ingest_pages(spark, landing, out, ckpt))
-    return spark.read.parquet(f"{out}/raw").select(*RAW_COLUMNS)
+    return read_layer(spark, f"{out}/raw", RAW)
 
 
 def alert_stream_job(spark: SparkSession, root: str) -> DataFrame:
     """Offer rows arrive in two loads; new-offer and price-drop alerts are emitted."""
     base = fresh_dir(spark, "alert-stream")
-    landing, out, ckpt = f"{base}/landing", f"{base}/alerts", f"{base}/checkpoint"
+    landing, out, ckpt = f"{base}/landing", f"{base}/out", f"{base}/checkpoint"
     offers = read_table(spark, root, "offer_rows")
     _two_arrivals(offers, "query_dttm", landing,
                   lambda: alerts.stream_alerts(spark, landing, out, ckpt))
-    return spark.read.schema(alerts.ALERT_SCHEMA).parquet(out)
+    return read_layer(spark, f"{out}/alerts", ALERTS).drop("month")
+
+
+def offer_state_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Offer rows arrive in two loads; the table of current offers is kept up to date."""
+    base = fresh_dir(spark, "offer-state")
+    landing, out, ckpt = f"{base}/landing", f"{base}/offers", f"{base}/checkpoint"
+    _two_arrivals(read_table(spark, root, "offer_rows"), "query_dttm", landing,
+                  lambda: offer_state.maintain_offer_state(spark, landing, out, ckpt))
+    return offer_state.read_offer_state(spark, out)

@@ -4,7 +4,9 @@ The same transforms as the batch loaders run on each micro-batch inside
 ``foreachBatch``: raw documents are flattened into the offers and
 listing-stats layers as they arrive, and fetched pages become raw documents.
 Progress lives in the checkpoint, so a restarted query resumes after the last
-committed batch; writes are idempotent per batch (see :mod:`.sinks`).
+committed batch; writes are idempotent per batch (see :mod:`.sinks`). Batches
+leave small files, which :func:`offerscope.sources.layers.compact_layer` merges
+once their month is over.
 """
 
 from __future__ import annotations
@@ -16,16 +18,16 @@ from pyspark.sql.streaming import StreamingQuery
 from offerscope.operators import documents, pages
 from offerscope.schemas import PAGES, RAW
 from offerscope.sources.layers import with_month
-from offerscope.streaming.sinks import write_batch
+from offerscope.streaming.sinks import batch_name, write_batch
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
+def start_batches(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def _file_stream(spark: SparkSession, source, schema, max_files_per_trigger: int | None) -> DataFrame:
+def file_stream(spark: SparkSession, source, schema, max_files_per_trigger: int | None) -> DataFrame:
     """A streaming DataFrame: ``source`` itself, or a Parquet file stream over a folder."""
     if isinstance(source, DataFrame):
         return source
@@ -48,18 +50,19 @@ def maintain_layers(spark: SparkSession, raw_landing, root: str, checkpoint: str
     processed like any other and nothing is dropped by a watermark.
     ``max_offers`` bounds the offers stored per document; None stores all.
     """
-    stream = _file_stream(spark, raw_landing, RAW, max_files_per_trigger)
+    stream = file_stream(spark, raw_landing, RAW, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        name = batch_name(batch, checkpoint, batch_id)
         rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write_batch(documents.flatten_offers(rows, source=source, max_offers=max_offers), f"{root}/offers", batch_id)
+            write_batch(documents.flatten_offers(rows, source=source, max_offers=max_offers), f"{root}/offers", name)
             stats = with_month(documents.extract_listing_stats(rows))
-            write_batch(stats, f"{root}/listing_stats", batch_id)
+            write_batch(stats, f"{root}/listing_stats", name)
         finally:
             rows.unpersist()
 
-    return _start(stream, handle, checkpoint, available_now)
+    return start_batches(stream, handle, checkpoint, available_now)
 
 
 def ingest_pages(spark: SparkSession, pages_landing, root: str, checkpoint: str,
@@ -71,15 +74,16 @@ def ingest_pages(spark: SparkSession, pages_landing, root: str, checkpoint: str,
 
     Pages without a document are counted as failed outcomes, never errors.
     """
-    stream = _file_stream(spark, pages_landing, PAGES, max_files_per_trigger)
+    stream = file_stream(spark, pages_landing, PAGES, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        name = batch_name(batch, checkpoint, batch_id)
         chosen = pages.choose_documents(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write_batch(pages.raw_rows(chosen, source), f"{root}/raw", batch_id)
+            write_batch(pages.raw_rows(chosen, source), f"{root}/raw", name)
             outcomes = pages.outcome_rows(chosen, keep=("fetched_at",))
-            write_batch(outcomes, f"{root}/outcomes", batch_id, ts="fetched_at")
+            write_batch(outcomes, f"{root}/outcomes", name, ts="fetched_at")
         finally:
             chosen.unpersist()
 
-    return _start(stream, handle, checkpoint, available_now)
+    return start_batches(stream, handle, checkpoint, available_now)

@@ -1,20 +1,27 @@
 """Idempotent micro-batch writes.
 
 ``foreachBatch`` is at-least-once: after a failure the last micro-batch runs
-again with the same id. Each batch therefore writes into its own
-``batch_id`` partitions with dynamic partition overwrite, so a replay
-replaces exactly what the first attempt wrote and never duplicates it.
+again with the same id. Each batch is therefore a load of the layer, named by
+the query and the batch, and a layer takes a load only once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from offerscope.sources.layers import replace_load
+from offerscope.sources.layers import append_layer
 
-BATCH_COLUMN = "batch_id"
 
+def batch_name(df: DataFrame, checkpoint: str, batch_id: int) -> str:
+    """The name of a micro-batch, by the id that Spark keeps in the query's checkpoint.
 
-def write_batch(df: DataFrame, path: str, batch_id: int, ts: str = "query_dttm") -> None:
-    """Write one micro-batch's rows into ``month=…/batch_id=…`` partitions."""
-    replace_load(df, path, batch_id, column=BATCH_COLUMN, ts=ts, cluster=False)
+    The id outlives restarts, and a new checkpoint has a new one, so a query
+    that starts over is not taken for a replay.
+    """
+    query = df.sparkSession.read.schema("id string").json(f"{checkpoint.rstrip('/')}/metadata").first()[0]
+    return f"{query}/{batch_id}"
+
+
+def write_batch(df: DataFrame, path: str, name: str, ts: str = "query_dttm") -> None:
+    """Append one micro-batch's rows to a layer, unless it has them already."""
+    append_layer(df, path, ts, loads=[name], cluster=False)

@@ -17,4 +17,4 @@ def test_load_with_one_time_fills_all_write_tasks(spark, tmp_path):
         layers.append_layer(load, str(tmp_path / "layer"))
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert len(list((tmp_path / "layer" / "month=202503").glob("*.parquet"))) == tasks
+    assert len(list((tmp_path / "layer").glob("part=*/month=202503/*.parquet"))) == tasks

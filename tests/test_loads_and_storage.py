@@ -2,7 +2,6 @@
 
 import collections
 import datetime as dt
-import os
 
 import pytest
 
@@ -40,14 +39,12 @@ def test_append_layer_doubles_rows(spark, sf001):
 def test_append_layer_files_are_time_sorted_per_month(spark, sf001, tmp_path):
     path = str(tmp_path / "layer")
     layers.append_layer(spark.read.parquet(f"{sf001}/offer_rows.parquet"), path)
-    months = sorted(d for d in os.listdir(path) if d.startswith("month="))
-    assert months == ["month=202510", "month=202511", "month=202512"]
+    files = list((tmp_path / "layer").glob("part=*/month=*/*.parquet"))
+    assert {f.parent.name for f in files} == {"month=202510", "month=202511", "month=202512"}
     import pyarrow.parquet as pq
-    for m in months:
-        for f in os.listdir(os.path.join(path, m)):
-            if f.endswith(".parquet"):
-                ts = pq.read_table(os.path.join(path, m, f)).column("query_dttm").to_pylist()
-                assert ts == sorted(ts)
+    for f in files:
+        ts = pq.read_table(f).column("query_dttm").to_pylist()
+        assert ts == sorted(ts)
 
 
 def test_read_layer_prunes_months(spark, sf001, tmp_path):
