@@ -50,15 +50,16 @@ PRICE_CHANGE_COLUMNS = (
 def price_changes(offers: DataFrame, seconds: int = 10, include_first: bool = True,
                   as_of=None, inclusive: bool = True,
                   order: Sequence[str] = OBSERVATION_ORDER,
-                  month_column: str | None = None) -> DataFrame:
+                  month_column: str | None = None, known: DataFrame | None = None) -> DataFrame:
     """Each row of the latest load beside its offer's previous observation.
 
     The look-back runs over all history before the recency filter; a first
     sighting has previous price 0, a change equal to its price, percent 0 and
-    no drop. ``include_first=False`` drops rows that have no earlier row of
+    no drop. ``known`` can share a pass over the history, see
+    :func:`~offerscope.operators.history.url_history`. ``include_first=False`` drops rows that have no earlier row of
     their URL at all. Unchanged prices, padding and duplicate rows stay.
     """
-    rows = recent_with_previous(offers, seconds, inclusive, order, month_column)
+    rows = recent_with_previous(offers, seconds, inclusive, order, month_column, known)
     if not include_first:
         rows = rows.where(F.col("seen_before"))
     ch = change_columns(F.col("offer_price"), F.col("previous_price"))
@@ -73,7 +74,8 @@ def price_changes(offers: DataFrame, seconds: int = 10, include_first: bool = Tr
     )
 
 
-def active_offers(offers: DataFrame, as_of=None, month_column: str | None = None) -> DataFrame:
+def active_offers(offers: DataFrame, as_of=None, month_column: str | None = None,
+                  known: DataFrame | None = None) -> DataFrame:
     """Offers seen on the latest day with first/last seen, age and current state.
 
     Every offer of the latest day is listed, old or new; a relisted offer keeps
@@ -81,7 +83,7 @@ def active_offers(offers: DataFrame, as_of=None, month_column: str | None = None
     dates.
     """
     state = current_state(offers, month_column)
-    first = first_seen(offers)
+    first = first_seen(offers) if known is None else known.select(URL, "first_date")
     j = state.join(first, URL, "inner")
     return j.select(
         URL, "image_url", "brand", "model", "body_id", "product_name",

@@ -109,9 +109,23 @@ def price_history(offers: DataFrame) -> DataFrame:
     )
 
 
+def url_history(offers: DataFrame, seconds: int = 10, inclusive: bool = True,
+                order: Sequence[str] = OBSERVATION_ORDER, month_column: str | None = None) -> DataFrame:
+    """Per offer URL: ``first_date`` over all history, and ``_older_price``, the
+    last price before the latest load.
+
+    Datasets that take it as ``known`` share this one pass over the history
+    when it is persisted.
+    """
+    bound = global_max(offers, TS, month_column) - seconds_interval(seconds)
+    older = F.col(TS) < bound if inclusive else F.col(TS) <= bound
+    last_key = F.when(older, F.struct(F.col(TS), *[F.col(c) for c in order]))
+    return offers.groupBy(URL).agg(F.min(TS).alias("first_date"), F.max_by("offer_price", last_key).alias("_older_price"))
+
+
 def recent_with_previous(offers: DataFrame, seconds: int = 10, inclusive: bool = True,
                          order: Sequence[str] = OBSERVATION_ORDER,
-                         month_column: str | None = None) -> DataFrame:
+                         month_column: str | None = None, known: DataFrame | None = None) -> DataFrame:
     """Rows of the latest load with ``previous_price`` over all history.
 
     Equal to filtering :func:`with_previous_price` to the recency window, but
@@ -121,15 +135,19 @@ def recent_with_previous(offers: DataFrame, seconds: int = 10, inclusive: bool =
     aggregate, combined map-side; only the recent slice is windowed.
 
     Adds ``previous_price`` (0 for a first sighting) and ``seen_before``.
+    ``known`` is the output of :func:`url_history` with the same arguments.
     """
     bound = global_max(offers, TS, month_column) - seconds_interval(seconds)
     is_recent = (F.col(TS) >= bound if inclusive else F.col(TS) > bound) & since_month(bound, month_column)
     cols = offers.columns
     recent_rows = offers.where(is_recent)
     last_key = F.struct(F.col(TS), *[F.col(c) for c in order])
-    older_last = (offers.where(~is_recent)
-                  .groupBy(URL)
-                  .agg(F.max_by("offer_price", last_key).alias("_older_price")))
+    if known is not None:
+        older_last = known.select(URL, "_older_price")
+    else:
+        older_last = (offers.where(~is_recent)
+                      .groupBy(URL)
+                      .agg(F.max_by("offer_price", last_key).alias("_older_price")))
     chained = with_previous(recent_rows, URL, TS, order, "offer_price", "_in_recent",
                             flag="_has_in_recent")
     out = chained.join(older_last, URL, "left")

@@ -7,15 +7,19 @@ dashboard datasets as temporary views, so SQL users can query them by name.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from offerscope.functions.time import as_of_or_now
 from offerscope.operators import alerts, datasets, kpis
+from offerscope.operators.history import apply_filters
+from offerscope.plans import backfill, ingest
 from offerscope.plans import document_jobs as dj
-from offerscope.plans import ingest
 from offerscope.plans import load_jobs as lj
+from offerscope.plans import market_jobs as mj
 from offerscope.plans import offer_datasets as od
 from offerscope.plans import storage_jobs as sj
 from offerscope.schemas import TABLE_SCHEMAS
@@ -41,6 +45,11 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "price_position": od.price_position_job,
     "dealer_share_trend": od.dealer_share_trend_job,
     "price_cut_depth": od.price_cut_depth_job,
+    "offer_versions": mj.offer_versions_job,
+    "price_index": mj.price_index_job,
+    "listing_survival": mj.listing_survival_job,
+    "fair_price": mj.fair_price_job,
+    "dealer_gaps": mj.dealer_gaps_job,
     "flatten_offers": dj.flatten_offers_job,
     "extract_listing_stats": dj.extract_listing_stats_job,
     "pages_to_offers": dj.pages_to_offers_job,
@@ -50,10 +59,32 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "raw_size_by_month": lj.raw_size_by_month_job,
     "load_report": lj.load_report_job,
     "daily_ingest": ingest.daily_ingest_job,
+    "backfill_runs": backfill.backfill_runs_job,
     "daily_report_export": sj.daily_report_export_job,
 }
 
 
+# Datasets that depend on the time of the report: (offers, dealers, as_of) -> dataset.
+REPORTS: dict[str, Callable[[DataFrame, DataFrame, object], DataFrame]] = {
+    "latest_snapshot": lambda offers, dealers, as_of: datasets.latest_snapshot(offers),
+    "price_changes": lambda offers, dealers, as_of: datasets.price_changes(offers, as_of=as_of),
+    "price_drop_alerts": lambda offers, dealers, as_of: alerts.price_drop_alerts(offers, as_of=as_of),
+    "active_offers": lambda offers, dealers, as_of: datasets.active_offers(offers, as_of=as_of),
+    "new_offer_alerts": lambda offers, dealers, as_of: alerts.new_offer_alerts(offers, as_of=as_of),
+    "daily_digest": lambda offers, dealers, as_of: alerts.daily_digest(offers, as_of=as_of),
+    "dealer_geo": lambda offers, dealers, as_of: datasets.dealer_geo(offers, dealers),
+    "dealer_geo_all_models": lambda offers, dealers, as_of: datasets.dealer_geo(offers, dealers, model=None),
+}
+
+
+def report(spark: SparkSession, root: str, name: str, as_of=None, brand: Sequence[str] = (),
+           model: Sequence[str] = (), body_id: Sequence[str] = ()) -> DataFrame:
+    """One of :data:`REPORTS` as it stood at ``as_of`` (now if not given), filtered for a viewer."""
+    offers = read_table(spark, root, "offer_rows").where(F.col("query_dttm") <= as_of_or_now(as_of))
+    found = REPORTS[name](offers, read_table(spark, root, "dealer_guide"), as_of)
+    return apply_filters(found, brand, model, body_id)
+
+
 def register_views(spark: SparkSession, root: str, as_of=None, seconds: int = 10) -> list[str]:
     """Register the tables found under ``root`` and the datasets built on them
     as temporary views; returns the view names.

@@ -17,17 +17,22 @@ CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
 
 
+# Times with all their digits; by default the writer cuts them to milliseconds.
+JSON_OPTIONS = {"encoding": "UTF-8", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+                "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def export_json(df: DataFrame, path: str) -> None:
     """Write rows as UTF-8 JSON Lines, one object per row, non-ASCII as is.
 
     String columns holding JSON documents are written as strings, unchanged.
     """
-    df.write.mode("errorifexists").option("encoding", "UTF-8").json(path)
+    df.write.mode("errorifexists").options(**JSON_OPTIONS).json(path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read JSON Lines files back with a declared schema."""
-    return spark.read.schema(schema).option("encoding", "UTF-8").json(path)
+    return spark.read.schema(schema).options(**JSON_OPTIONS).json(path)
 
 
 def export_csv(df: DataFrame, path: str) -> None:

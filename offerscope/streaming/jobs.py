@@ -81,3 +81,18 @@ def offer_state_stream_job(spark: SparkSession, root: str) -> DataFrame:
     _two_arrivals(read_table(spark, root, "offer_rows"), "query_dttm", landing,
                   lambda: offer_state.maintain_offer_state(spark, landing, out, ckpt))
     return offer_state.read_offer_state(spark, out)
+
+
+OFFER_STATE_SQL = """
+WITH l AS (SELECT *, row_number() OVER (PARTITION BY offer_url ORDER BY query_dttm DESC, offer_number DESC, offer_price DESC,
+                                        brand DESC, model DESC, body_id DESC, creator_name DESC) AS rn
+           FROM offer_rows WHERE offer_url <> ''),
+s AS (SELECT offer_url, min(query_dttm) AS first_seen, max(query_dttm) AS last_seen,
+             min(CASE WHEN offer_price > 0 THEN offer_price END) AS lowest_price
+      FROM l GROUP BY offer_url),
+t AS (SELECT s.offer_url, min(l.query_dttm) AS lowest_price_at
+      FROM s JOIN l ON l.offer_url = s.offer_url AND l.offer_price = s.lowest_price GROUP BY s.offer_url)
+SELECT s.offer_url, l.brand, l.model, l.body_id, l.creator_name, s.first_seen, s.last_seen,
+       l.offer_price AS current_price, s.lowest_price, t.lowest_price_at
+FROM s JOIN l ON l.offer_url = s.offer_url AND l.rn = 1 LEFT JOIN t ON t.offer_url = s.offer_url
+"""
