@@ -9,6 +9,8 @@ one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,6 +58,11 @@ def json_string(leaf: Column) -> Column:
                   F.variant_get(leaf, "$", "string"))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` worked out once, however often the body names it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def parse_strict(text: Column, schema: T.StructType) -> Column:
     """Parse a JSON object only if the whole text is one well-formed object.
 
@@ -66,7 +73,7 @@ def parse_strict(text: Column, schema: T.StructType) -> Column:
     """
     wrapped = F.concat(F.lit("["), text, F.lit("]"))
     parsed = F.from_json(wrapped, T.ArrayType(schema), STRICT_JSON_OPTIONS)
-    return F.when(F.size(parsed) == 1, F.get(parsed, 0))
+    return let(parsed, lambda p: F.when(F.size(p) == 1, F.get(p, 0)))
 
 
 def parse_document(text: Column, schema: T.StructType) -> Column:
@@ -88,7 +95,7 @@ def listed_offers(text: Column, parsed: Column) -> Column:
     """
     texts = parse_json(text, OFFER_TEXTS)["offers"]["offers"]
     one_by_one = F.transform(texts, lambda t: parse_json(t, OFFER_ITEM))
-    return F.coalesce(parsed["offers"]["offers"], F.when(parsed.isNotNull(), one_by_one))
+    return let(parsed, lambda p: F.coalesce(p["offers"]["offers"], F.when(p.isNotNull(), one_by_one)))
 
 
 def is_empty_object(text: Column) -> Column:
@@ -96,12 +103,12 @@ def is_empty_object(text: Column) -> Column:
     return text.rlike(EMPTY_OBJECT)
 
 
-def one_row_if(condition: Column, value: Column) -> Column:
-    """A generator giving one row holding ``value`` when ``condition`` holds, else none.
+def one_row_if(condition: Callable[[Column], Column], value: Column) -> Column:
+    """A generator giving one row holding ``value`` when ``condition`` of it holds, else none.
 
     Used instead of ``where`` on a column computed from a parsed document:
     Catalyst pushes such a filter below the projection that computes it and
     would parse every document twice, while it cannot push it through a
     generator.
     """
-    return F.explode(F.when(condition, F.array(value)))
+    return F.explode(let(value, lambda v: F.when(condition(v), F.array(v))))

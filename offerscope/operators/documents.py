@@ -120,7 +120,7 @@ def _cars_base(raw: DataFrame, non_empty: bool = False) -> DataFrame:
     """Raw key columns and the parsed offers array, for documents that have one."""
     text = F.col("raw_json")
     items = listed_offers(text, parse_document(text, PRODUCT))
-    keep = items.isNotNull() & (F.size(items) > 0) if non_empty else items.isNotNull()
+    keep = (lambda x: x.isNotNull() & (F.size(x) > 0)) if non_empty else (lambda x: x.isNotNull())
     return raw.select(*RAW_KEY, one_row_if(keep, items).alias("_items"))
 
 
@@ -201,7 +201,7 @@ def listed_per_document(raw: DataFrame, *keep: str) -> DataFrame:
     """How many offers each document lists, as ``offers``, beside the columns ``keep``."""
     text = F.col("raw_json")
     size = F.size(listed_offers(text, parse_document(text, PRODUCT)))
-    return raw.select(*keep, F.coalesce(F.when(size > 0, size), F.lit(0)).cast("bigint").alias("offers"))
+    return raw.select(*keep, F.greatest(F.coalesce(size, F.lit(0)), F.lit(0)).cast("bigint").alias("offers"))
 
 
 def price_summary_by_seller(raw: DataFrame) -> DataFrame:
@@ -220,7 +220,7 @@ def product_summary(raw: DataFrame) -> DataFrame:
     """
     strict = parse_strict(F.col("raw_json"), BLOCK_FIELDS)
     doc = parse_json(F.col("raw_json"), PRODUCT)
-    r = raw.select(*RAW_KEY, one_row_if(strict.isNotNull(), doc).alias("d"))
+    r = raw.select(*RAW_KEY, one_row_if(lambda d: d.isNotNull(), F.when(strict.isNotNull(), doc)).alias("d"))
     offers, rating = F.col("d.offers"), F.col("d.aggregateRating")
     has_offers, has_rating = offers.isNotNull(), rating.isNotNull()
 

@@ -139,7 +139,7 @@ def _with_document(chosen: DataFrame) -> DataFrame:
     """Rows of :func:`choose_documents` that have a document."""
     cols = chosen.columns
     row = F.struct(*[F.col(c) for c in cols])
-    return chosen.select(one_row_if(F.col("document").isNotNull(), row).alias("_r")).select("_r.*")
+    return chosen.select(one_row_if(lambda r: r["document"].isNotNull(), row).alias("_r")).select("_r.*")
 
 
 def _documents(pages: DataFrame, fallback: bool = True) -> DataFrame:

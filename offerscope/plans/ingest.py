@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -63,40 +64,39 @@ def store_runs(fetched: DataFrame, root: str, loads: dict[dt.datetime, str], sou
     """
     spark = fetched.sparkSession
     chosen = pages.choose_documents(fetched).persist(StorageLevel.MEMORY_AND_DISK)
-    added = False
 
-    def add(layer: str, rows, ts: str = "query_dttm") -> None:
-        nonlocal added
+    def add(layer: str, rows, ts: str = "query_dttm") -> bool:
         state = layers.layer_state(spark, f"{root}/{layer}")
         new = {run: name for run, name in loads.items() if state is None or name not in state.loads}
-        if new:
-            part = chosen if len(new) == len(loads) else chosen.where(F.col("run_at").isin(list(new)))
-            added |= layers.append_layer(rows(part), f"{root}/{layer}", ts, loads=list(new.values()))
+        if not new:
+            return False
+        part = chosen if len(new) == len(loads) else chosen.where(F.col("run_at").isin(list(new)))
+        return layers.append_layer(rows(part), f"{root}/{layer}", ts, loads=list(new.values()))
 
-    def page_log(part: DataFrame) -> DataFrame:
-        names = F.create_map(*[x for run, name in loads.items() for x in (ts_literal(run), F.lit(name))])
-        return pages.outcome_rows(part, keep=("run_at", "fetched_at")).withColumn("load", names[F.col("run_at")])
+    names = F.create_map(*[x for run, name in loads.items() for x in (ts_literal(run), F.lit(name))])
 
     def flat(part: DataFrame) -> DataFrame:
         return documents.flatten_offers(pages.raw_rows(part, source, as_of), source=source, **flatten)
 
+    outcomes = lambda part: pages.outcome_rows(part, keep=("run_at", "fetched_at"))
     try:
-        add(RAW_LAYER, lambda part: pages.raw_rows(part, source, as_of))
-        add(OFFERS_LAYER, flat)
-        add(STATS_LAYER, lambda part: stats_rows(pages.raw_rows(part, source, as_of)))
-        add(PAGES_LOG, page_log, "run_at")
+        with ThreadPoolExecutor(4) as writers:  # small loads leave the cluster idle between their steps
+            added = [writers.submit(add, RAW_LAYER, lambda part: pages.raw_rows(part, source, as_of)),
+                     writers.submit(add, OFFERS_LAYER, flat),
+                     writers.submit(add, STATS_LAYER, lambda part: stats_rows(pages.raw_rows(part, source, as_of))),
+                     writers.submit(add, PAGES_LOG, lambda part: outcomes(part).withColumn("load", names[F.col("run_at")]), "run_at")]
+            added = [x.result() for x in added]
         # The run log comes last: a run that has its row here is complete.
-        add(RUNS_LOG, lambda part: pages.url_outcomes(pages.outcome_rows(part, keep=("run_at", "fetched_at"))), "run_at")
+        return any([*added, add(RUNS_LOG, lambda part: pages.url_outcomes(outcomes(part)), "run_at")])
     finally:
         chosen.unpersist()
-    return added
 
 
 def check_raw(spark: SparkSession, root: str, source: str, run_at, store: bool) -> DataFrame:
     """The post-load check of the raw layer, one row; kept in the log of checks if ``store``."""
     raw = layers.read_layer(spark, f"{root}/{RAW_LAYER}", RAW)
     found = quality.verify_load(raw, source, month_column="month")
-    found = spark.createDataFrame(found.collect(), found.schema)
+    found = spark.createDataFrame(found.toArrow(), found.schema)
     if store:
         row = found.select(ts_literal(run_at).alias("run_at"), F.lit(source).alias("source"), "*")
         layers.append_layer(row, f"{root}/{CHECKS_LOG}", "run_at")

@@ -108,9 +108,12 @@ def _commit(spark: SparkSession, path: str, part: str, months: Iterable[str] = (
     ``months`` are names such as ``month=202510``.
     """
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    row = (now, part, sorted(months), sorted(loads), sorted(replaces), keep_from)
-    (spark.createDataFrame([row], LOG_SCHEMA).coalesce(1)
-     .write.mode("errorifexists").parquet(f"{path.rstrip('/')}/_commits/{part}"))
+    names = lambda values: F.array(*map(F.lit, sorted(values))).cast("array<string>")
+    start = F.lit(None).cast("timestamp_ntz") if keep_from is None else ts_literal(keep_from)
+    row = spark.range(1).select(
+        ts_literal(now).alias("committed_at"), F.lit(part).alias("part"), names(months).alias("months"),
+        names(loads).alias("loads"), names(replaces).alias("replaces"), start.alias("keep_from"))
+    (row.coalesce(1).write.mode("errorifexists").parquet(f"{path.rstrip('/')}/_commits/{part}"))
 
 
 def _write_part(df: DataFrame, path: str, part: str, ts: str, cluster: bool) -> set[str]:
