@@ -41,7 +41,7 @@ SURE = PLACES * 5 // 6
 #: About so many members of a bucket meet all others in the first round, which
 #: links nearly all. In a bucket of up to HUBS, all meet in the second.
 FIRST_HUBS, HUBS = 4, 16
-#: Central texts of a large bucket that its members are compared with at a time.
+#: Central texts of a large bucket that its members are compared with.
 CENTRES = 4
 #: Most promising partners whose texts are compared in the first round; later, all are.
 FIRST_COMPARED = 2
@@ -228,7 +228,7 @@ def possible_pairs(nodes: DataFrame, texts: DataFrame, frequencies: Frequencies)
     onward = Window.partitionBy("key").orderBy(F.desc("n"), "hash").rowsBetween(Window.unboundedPreceding, 0)
     least = SIMILAR / (1 + SIMILAR) - 1e-5
     first = (shingles.join(common, "hash").withColumn("rest", F.sum("weight").over(onward))
-             .where(F.col("rest") >= least * (1 + SIMILAR) * F.col("total")).select("hash", "key", "class", "rest", "total").checkpoint())
+             .where(F.col("rest") >= least * (1 + SIMILAR) * F.col("total")).select("hash", "key", "class", "rest", "total"))
     # Many texts have no first shingles left by now, so a shingle's other texts may all be of one class.
     apart = first.groupBy("hash").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most").select("hash")
     first = first.join(apart, "hash").checkpoint()
@@ -252,29 +252,20 @@ def _link_centres(members: DataFrame, classes: DataFrame, places: DataFrame, tex
 
     Edited copies are often alike to their original only. It has most bands in
     common with others, so its buckets are the largest. Each member is compared
-    with the bucket's most central texts of CENTRES classes. Once those are one
-    class, others are central, until no member is like one.
+    with the bucket's most central texts of CENTRES classes, so that few pairs
+    are left to the exact join.
     """
     large = members.where(F.col("size") > HUBS)
     central = members.groupBy("key").agg(F.sum("size").alias("central"))
-    large = large.select("bucket", "key").join(central, "key").checkpoint()
-    met = None
-    while True:
-        placed = large.join(classes.select("key", "class"), "key")
-        of_class = placed.groupBy("bucket", "class").agg(F.max(F.struct("central", "key")).alias("top"))
-        first = Window.partitionBy("bucket").orderBy(F.desc("top"))
-        centres = of_class.withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= CENTRES)
-        pairs = (placed.join(centres.select("bucket", F.col("top.key").alias("b"), F.col("class").alias("class_b")), "bucket")
-                 .where("class != class_b").select(F.col("key").alias("a"), "b", F.col("class").alias("class_a"), "class_b").distinct())
-        if met is not None:
-            pairs = pairs.join(met, ["a", "b"], "left_anti")
-        pairs = (pairs.join(places.toDF("a", "places_a"), "a").join(places.toDF("b", "places_b"), "b")
-                 .where(agreeing("places_a", "places_b") >= LEAST_AGREEING).select("a", "b", "class_a", "class_b").checkpoint())
-        links = similar_pairs(pairs, texts, frequencies).distinct().checkpoint()
-        if links.isEmpty():
-            return classes
-        met = pairs.select("a", "b") if met is None else met.union(pairs.select("a", "b"))
-        classes = _merge(classes, links)
+    placed = large.select("bucket", "key").join(central, "key").join(classes.select("key", "class"), "key")
+    of_class = placed.groupBy("bucket", "class").agg(F.max(F.struct("central", "key")).alias("top"))
+    first = Window.partitionBy("bucket").orderBy(F.desc("top"))
+    centres = of_class.withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= CENTRES)
+    pairs = (placed.join(centres.select("bucket", F.col("top.key").alias("b"), F.col("class").alias("class_b")), "bucket")
+             .where("class != class_b").select(F.col("key").alias("a"), "b", F.col("class").alias("class_a"), "class_b").distinct())
+    pairs = (pairs.join(places.toDF("a", "places_a"), "a").join(places.toDF("b", "places_b"), "b")
+             .where(agreeing("places_a", "places_b") >= LEAST_AGREEING).select("a", "b", "class_a", "class_b"))
+    return _merge(classes, similar_pairs(pairs, texts, frequencies).distinct().checkpoint())
 
 
 def _link_the_rest(members: DataFrame, classes: DataFrame, places: DataFrame, texts: DataFrame, frequencies: Frequencies) -> DataFrame:
