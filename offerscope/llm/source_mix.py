@@ -112,15 +112,15 @@ def take(drawn: DataFrame, plan: DataFrame) -> DataFrame:
 def mix_documents(docs: DataFrame, seed: int = 0, **targets) -> DataFrame:
     """The mixed corpus: each document's rows as often as the mix takes it.
 
-    `docs` has doc_id, source and text; the result has its columns. Documents
-    without words take no part in the mix. The last document of a source's
-    partial pass keeps only the words that are taken, joined by spaces.
+    `docs` has doc_id, source and text; the result has its columns, whatever
+    else they are called, with texts unchanged. Documents without words take no
+    part in the mix. The last document of a source's partial pass is taken
+    whole or not at all, whichever is nearer to the target, so a source misses
+    its target by half of that document at most (rows that repeat a document
+    are taken or left together).
     """
-    drawn = draw_keys(docs, word_count(F.col("text")), prose_weight(F.col("text")), seed)
-    taken = take(drawn, plan_mix(drawn, **targets))
-    cut = F.concat_ws(" ", F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), 1, F.col("partial").cast("int")))
-    copies = F.concat(F.array_repeat(F.col("text"), F.col("epochs").cast("int")),
-                      F.when(F.col("partial") == 0, F.array().cast("array<string>"))
-                      .when(F.col("partial") == F.col("size"), F.array("text")).otherwise(F.array(cut)))
-    others = [c for c in docs.columns if c != "text"]
-    return taken.where("size > 0").select(*others, F.explode(copies).alias("text")).select(*docs.columns)
+    rows = docs.select("doc_id", "source", "text", F.struct(*docs.columns).alias("row"))
+    drawn = draw_keys(rows, word_count(F.col("text")), prose_weight(F.col("text")), seed).drop("text")
+    plan = plan_mix(drawn.select("source", "size", "draw").checkpoint(), **targets)
+    times = F.col("epochs") + (2 * F.col("partial") >= F.col("size")).cast("int")
+    return take(drawn, plan).where("size > 0").select(F.explode(F.array_repeat("row", times.cast("int"))).alias("row")).select("row.*")
