@@ -247,8 +247,8 @@ def _merge(classes: DataFrame, links: DataFrame) -> DataFrame:
             .select("key", F.coalesce("into", "class").alias("class"), (F.col("turn") + 1).alias("turn")).checkpoint())
 
 
-def _link_centres(members: DataFrame, classes: DataFrame, places: DataFrame, texts: DataFrame, frequencies: Frequencies) -> DataFrame:
-    """The classes after linking large buckets' members to the texts in their centre.
+def _with_centres(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs a, b, class_a and class_b of large buckets' members with the texts in their centre.
 
     Edited copies are often alike to their original only. It has most bands in
     common with others, so its buckets are the largest. Each member is compared
@@ -261,11 +261,8 @@ def _link_centres(members: DataFrame, classes: DataFrame, places: DataFrame, tex
     of_class = placed.groupBy("bucket", "class").agg(F.max(F.struct("central", "key")).alias("top"))
     first = Window.partitionBy("bucket").orderBy(F.desc("top"))
     centres = of_class.withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= CENTRES)
-    pairs = (placed.join(centres.select("bucket", F.col("top.key").alias("b"), F.col("class").alias("class_b")), "bucket")
-             .where("class != class_b").select(F.col("key").alias("a"), "b", F.col("class").alias("class_a"), "class_b").distinct())
-    pairs = (pairs.join(places.toDF("a", "places_a"), "a").join(places.toDF("b", "places_b"), "b")
-             .where(agreeing("places_a", "places_b") >= LEAST_AGREEING).select("a", "b", "class_a", "class_b"))
-    return _merge(classes, similar_pairs(pairs, texts, frequencies).distinct().checkpoint())
+    return (placed.join(centres.select("bucket", F.col("top.key").alias("b"), F.col("class").alias("class_b")), "bucket")
+            .where("class != class_b").select(F.col("key").alias("a"), "b", F.col("class").alias("class_a"), "class_b").distinct())
 
 
 def _link_the_rest(members: DataFrame, classes: DataFrame, places: DataFrame, texts: DataFrame, frequencies: Frequencies) -> DataFrame:
@@ -297,8 +294,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Rows without a doc_id join only classes with just the same words.
 
     First, the members of each bucket meet a few of them, so large groups make
-    few pairs; then all members of small buckets meet. Where a larger one still
-    holds several classes, every pair left between them is found.
+    few pairs; then all members of small buckets meet, and those of larger ones
+    meet the texts in their centre. Where one still holds several classes, every
+    pair left between them is found.
     """
     frequencies = document_frequencies(docs)
     signed = signatures(docs, frequencies).checkpoint()
@@ -319,6 +317,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         pairs = (placed.select("bucket", "size", F.col("key").alias("a"), F.col("class").alias("class_a")).join(met, "bucket")
                  .where((F.col("class_a") != F.col("class_b")) & ((F.col("a") < F.col("b")) | (F.col("size") > hubs)))
                  .select("a", "b", "class_a", "class_b").distinct())
+        if hubs == HUBS:
+            pairs = pairs.union(_with_centres(members, classes))
         pairs = (pairs.join(places.toDF("a", "places_a"), "a").join(places.toDF("b", "places_b"), "b")
                  .select("a", "b", "class_a", "class_b", agreeing("places_a", "places_b").alias("same")).where(F.col("same") >= LEAST_AGREEING))
         if hubs == FIRST_HUBS:
@@ -327,7 +327,6 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             best = pairs.groupBy("a", "class_a").agg(F.slice(F.sort_array(found, asc=False), 1, FIRST_COMPARED).alias("best"))
             pairs = best.select("a", "class_a", F.inline("best"))
         classes = _merge(classes, similar_pairs(pairs, texts, frequencies).distinct().checkpoint())
-    classes = _link_centres(members, classes, places, texts, frequencies)
     classes = _link_the_rest(members, classes, places, texts, frequencies)
     found = (signed.select("doc_id", "key").join(classes.select("key", "class"), "key", "left")
              .select("doc_id", F.coalesce("class", "key").alias("class")).checkpoint())
