@@ -1,7 +1,9 @@
 """Removing blocks of lines that a document shares with an earlier one.
 
-Lines that several documents hold point each document to the earliest one
-with the line. Such pairs are aligned by patience diff on their line hashes;
+Hashes of lines, joined to the shortest runs that are long enough to be cut,
+point each document to the earliest one with such a run. So any block that an
+earlier document has is met in full in some partner, even if each of its lines
+alone occurs earlier still. The pairs are aligned by patience diff on their line hashes;
 common blocks, and those that the alignment passes over because they moved or
 repeat, are deleted from the later document. Every deleted line stays
 in the earliest document that has it.
@@ -19,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerscope.llm.texts import NOT_SPACE, find_words, row_pieces, text_bytes
+from offerscope.llm.texts import NOT_SPACE, find_words, row_pieces, run_hashes, text_bytes
 
 PIECE_BYTES = 1 << 20
 _NOT_BREAK = np.arange(256) != ord("\n")
@@ -94,49 +96,45 @@ def common_lines(later: list[int], words: list[int], earlier: list[int], least_w
     return found
 
 
-def _document_lines(docs: DataFrame) -> DataFrame:
-    """Hash and word count of every line with a word; no text."""
+def least_runs(words: np.ndarray, first: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """least_blocks for many documents at once, whose lines begin at `first`; each block once, in order."""
+    sums, document = np.r_[0, np.cumsum(words)], np.repeat(np.arange(len(first) - 1), np.diff(first))
+    lines = np.arange(len(words))
+    end = np.searchsorted(sums, sums[:-1] + least_words, "left")
+    start = np.searchsorted(sums, sums[1:] - least_words, "right") - 1
+    onward, back = end <= first[document + 1], start >= first[document]
+    runs = np.unique(np.r_[np.c_[lines, end][onward], np.c_[start, lines + 1][back]], axis=0)
+    return runs[:, 0], runs[:, 1]
+
+
+def _document_lines(docs: DataFrame, least_words: int) -> DataFrame:
+    """Hash and word count of every line with a word, and hashes of the shortest blocks; no text."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in row_pieces(batches, "text", PIECE_BYTES):
             data, offsets = text_bytes(piece.column("text"))
             words, lines = find_words(data, offsets, NOT_SPACE), find_words(data, offsets, _NOT_BREAK)
             n = np.searchsorted(words.starts, lines.ends) - np.searchsorted(words.starts, lines.starts)
             full = n > 0
-            first = pa.array(np.r_[0, np.cumsum(full)][lines.first], pa.int32())
-            lists = [pa.ListArray.from_arrays(first, pa.array(x[full])) for x in (lines.hashes().view(np.int64), n.astype(np.int32))]
-            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), piece.column("version"), *lists], ["doc_id", "version", "lines", "words"])
+            first, hashes, n = np.r_[0, np.cumsum(full)][lines.first], lines.hashes()[full], n[full]
+            starts, ends = least_runs(n, first, least_words)
+            lists = [pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(x)) for at, x in (
+                (first, hashes.view(np.int64)), (first, n.astype(np.int32)),
+                (np.searchsorted(starts, first), run_hashes(hashes, starts, ends).view(np.int64)))]
+            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), piece.column("version"), *lists], ["doc_id", "version", "lines", "words", "blocks"])
 
     docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text").where("doc_id is not null")
-    return docs.mapInArrow(split, "doc_id long, version long, lines array<long>, words array<int>")
+    return docs.mapInArrow(split, "doc_id long, version long, lines array<long>, words array<int>, blocks array<long>")
 
 
 def shared_blocks(docs: DataFrame, least_words: int = 25) -> DataFrame:
     """For each document with lines to delete: doc_id, version (a hash of the
     text), `cut`, the indices of these lines among those with a word, and
     `earlier`, the documents that have them."""
-    lines = _document_lines(docs).distinct().checkpoint()
-    each = lines.select("doc_id", "version", F.posexplode(F.arrays_zip("lines", "words")).alias("at", "line"))
-    each = each.select("doc_id", "version", "at", F.col("line.lines").alias("hash"), F.col("line.words").alias("n"))
-    first = each.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    known = each.join(first, "hash").where("doc_id > first")
-    known = known.groupBy("doc_id", "version").agg(F.sort_array(F.collect_list(F.struct("at", "n", "first"))).alias("known"))
-
-    def partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A block can't be longer than the run of known lines around it, so rare long runs decide, not common short lines.
-        for batch in batches:
-            rows = []
-            for doc_id, version, lines_ in zip(*(c.to_pylist() for c in batch.columns)):
-                run, wanted = [], set()
-                for line in [*lines_, {"at": -1, "n": 0, "first": None}]:
-                    if run and line["at"] != run[-1]["at"] + 1:
-                        if sum(x["n"] for x in run) >= least_words:
-                            wanted |= {x["first"] for x in run}
-                        run = []
-                    run.append(line)
-                rows += [{"doc_id": doc_id, "version": version, "earlier": e} for e in sorted(wanted)]
-            yield pa.RecordBatch.from_pylist(rows, pa.schema([("doc_id", pa.int64()), ("version", pa.int64()), ("earlier", pa.int64())]))
-
-    pairs = known.mapInArrow(partners, "doc_id long, version long, earlier long")
+    found = _document_lines(docs, least_words).distinct().checkpoint()
+    lines = found.drop("blocks")
+    blocks = found.select("doc_id", "version", F.explode(F.array_distinct("blocks")).alias("block"))
+    first = blocks.groupBy("block").agg(F.min("doc_id").alias("earlier"), F.max("doc_id").alias("last")).where("earlier < last").drop("last")
+    pairs = blocks.join(first, "block").where("doc_id > earlier").select("doc_id", "version", "earlier").distinct()
     pairs = (pairs.join(lines, ["doc_id", "version"])
              .join(lines.select(F.col("doc_id").alias("earlier"), F.col("lines").alias("earlier_lines")), "earlier"))
 

@@ -117,3 +117,11 @@ def windows(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarra
         within[cut[(cut >= 0) & (cut < n)]] = False
     at = np.flatnonzero(within)
     return mix(sums[at]), at
+
+
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash for each run [start, end) of words or lines, which depends on these only."""
+    power, inverse = _powers(len(hashes) + 1)
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * power[:-1], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverse[starts])

@@ -1,6 +1,6 @@
 import random
 
-from offerscope.llm.line_dedup import align, common_lines, dedup_lines
+from offerscope.llm.line_dedup import align, common_lines, dedup_lines, shared_blocks
 
 LONG = [f"This is passage {i} with quite a few words in its only line, which makes {i} of them." for i in range(6)]
 
@@ -42,3 +42,25 @@ def test_every_common_block_is_found():
         runs = [left[i:j] for i in range(len(left)) for j in range(i + 1, len(left) + 1) if left[j - 1] - left[i] == j - 1 - i]
         held = {tuple(earlier[i:j]) for i in range(len(earlier)) for j in range(i + 1, len(earlier) + 1)}
         assert not [r for r in runs if sum(size[later[n]] for n in r) >= 12 and tuple(later[n] for n in r) in held]
+
+
+def test_block_whose_lines_all_occur_alone_before(frame):
+    block = [f"line {i} has seven words in it" for i in range(4)]
+    rows = [*((i, f"own {i}\n{line}") for i, line in enumerate(block)), (100, "\n".join(["first", *block])), (200, "\n".join([*block, "last"]))]
+    got = {r.doc_id: (r.text, r.earlier) for r in dedup_lines(frame(rows, "doc_id long, text string")).collect()}
+    assert got == {**{i: (t, None) for i, t in rows}, 200: ("last", [100])}
+
+
+def test_all_documents_against_brute_force(frame):
+    rnd = random.Random(5)
+    lines = ["a", "b", "c d", "e f g h", "i j k l m n o", "p q r"]
+    rows = [(i, [rnd.choice(lines) for _ in range(rnd.randrange(9))]) for i in range(120)]
+    got = {r.doc_id: r for r in shared_blocks(frame([(i, "\n".join(t)) for i, t in rows], "doc_id long, text string"), 8).collect()}
+    runs = lambda t: {(i, j): tuple(t[i:j]) for i in range(len(t)) for j in range(i + 1, len(t) + 1) if len(" ".join(t[i:j]).split()) >= 8}
+    held = set()
+    for i, text in rows:
+        cut = set(got[i].cut) if i in got else set()
+        shared = [range(*at) for at, run in runs(text).items() if run in held]
+        assert cut <= {n for run in shared for n in run}
+        assert all(cut & set(run) for run in shared)
+        held |= set(runs(text).values())
