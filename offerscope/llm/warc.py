@@ -1,7 +1,7 @@
 """Writing pages as WARC archives and reading them back.
 
-Pages are cut into shards by ranges of page_id of about equal size, from
-sizes alone, so a rerun gives the same files. Each shard is range-sorted and
+Pages are cut into shards where the running sum of their sizes in the order of
+page_id passes a multiple of the shard size, so a rerun gives the same files. Each shard is range-sorted and
 written in files of a largest compressed size. Files are written under
 temporary names; a shard's manifest, renamed last, makes them count.
 """
@@ -16,13 +16,14 @@ import json
 import re
 from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-_CELLS = 4096
 RECORD = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -43,15 +44,19 @@ def write_warc(pages: DataFrame, folder: str, shard_bytes: int = 256 << 20, file
     """
     html = F.coalesce("html", F.lit(""))
     pages = pages.select(F.col("page_id").cast("long"), "url", html.alias("html"), F.sha1(html.cast("binary")).alias("sha1"))
-    shards = _shards(pages, shard_bytes).checkpoint()
+    starts = _shard_starts(pages, shard_bytes)
     first = pages.groupBy("sha1").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
     # A revisit's note travels to its page by range, so payloads are shuffled once and never by digest.
     notes = (pages.select("page_id", "sha1").join(first, "sha1").distinct()
              .select("page_id", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html"), "sha1", "refers_to"))
     rows = pages.withColumn("refers_to", F.lit(None).cast("long")).unionByName(notes)
-    edges = F.broadcast(shards)  # at most _CELLS rows
-    rows = rows.join(edges, F.coalesce("page_id", F.lit((1 << 63) - 1)).between(F.col("low"), F.col("high"))).drop("low", "high")
-    count = (shards.agg(F.max("shard")).first()[0] or 0) + 1
+    count = len(starts) + 1
+
+    @F.pandas_udf("int")
+    def shard_of(page_id: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(starts, page_id, "right"))
+
+    rows = rows.withColumn("shard", shard_of(F.coalesce("page_id", F.lit((1 << 63) - 1))))
     rows = rows.repartitionById(count, F.col("shard")).sortWithinPartitions("shard", F.col("page_id").asc_nulls_last(), "sha1", F.col("html").isNotNull(), "url")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,22 +87,21 @@ def write_warc(pages: DataFrame, folder: str, shard_bytes: int = 256 << 20, file
         out.write(json.dumps({"files": [], "shards": count}).encode())
 
 
-def _shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
-    """shard with its lowest and highest page_id, from the bytes in equal ranges of ids."""
-    low, high, total = pages.agg(F.min("page_id"), F.max("page_id"), F.sum(F.octet_length("html"))).first()
-    low, high = low or 0, high or 0
-    width = (high - low) // _CELLS + 1
-    cells = (pages.where("page_id is not null").groupBy(F.floor((F.col("page_id") - low) / width).cast("long").alias("cell"))
-             .agg(F.sum(F.octet_length("html")).alias("bytes")).collect())
-    rows, held, start, shard = [], 0, -(1 << 63), 0
-    for cell, size in sorted(map(tuple, cells)):
-        if held and held + size > shard_bytes:
-            edge = low + cell * width
-            rows.append((shard, start, edge - 1))
-            held, start, shard = 0, edge, shard + 1
-        held += size
-    rows.append((shard, start, (1 << 63) - 1))
-    return pages.sparkSession.createDataFrame(rows, "shard int, low long, high long")
+def _shard_starts(pages: DataFrame, shard_bytes: int) -> np.ndarray:
+    """The lowest page_id of every shard but the first.
+
+    A shard has `shard_bytes` of html and at most one page_id more. Only these
+    ids reach the driver program: 8 bytes for each shard.
+    """
+    sizes = (pages.where("page_id is not null").groupBy("page_id").agg(F.sum(F.octet_length("html")).alias("bytes"))
+             .repartitionByRange("page_id").withColumn("part", F.spark_partition_id()).checkpoint())
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # a row for each partition
+    parts = sizes.groupBy("part").agg(F.sum("bytes").alias("sum")).select("part", F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("before"))
+    running = Window.partitionBy("part").orderBy("page_id").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("before") + F.coalesce(F.sum("bytes").over(running), F.lit(0))
+    shards = sizes.join(parts, "part").select("page_id", F.floor(before / shard_bytes).alias("shard"))
+    starts = shards.groupBy("shard").agg(F.min("page_id").alias("start")).where("shard > 0").select("start").toPandas()
+    return np.sort(starts["start"].to_numpy(np.int64))
 
 
 class _Shard:

@@ -1,5 +1,6 @@
 import base64
 import hashlib
+import json
 import os
 
 from offerscope.llm.warc import read_warc, write_warc
@@ -39,3 +40,12 @@ def test_no_pages(frame, spark, tmp_path):
     assert read_warc(spark, f"{tmp_path}/one").count() == 1
     write_warc(pages.where("false"), f"{tmp_path}/none")
     assert read_warc(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_shards_have_equal_sizes_for_spread_ids(frame, spark, tmp_path):
+    ids = [-(1 << 63), *range(0, 300, 3), 1 << 40, (1 << 63) - 1]
+    pages = frame([(i, None, f"{i % 1000:0100d}") for i in ids], "page_id long, url string, html string")
+    write_warc(pages, f"{tmp_path}/w", shard_bytes=1000)
+    shards = [json.loads(p.read_text())["files"] for p in (tmp_path / "w").glob("shard-*.manifest.json")]
+    assert sorted(sum(f["records"] for f in files) for files in shards) == [3, *[10] * 10]
+    assert sorted(r.page_id for r in read_warc(spark, f"{tmp_path}/w").collect()) == ids
