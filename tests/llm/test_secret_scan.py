@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 from offerscope.llm.secret_scan import KINDS, scan_secrets
 
@@ -28,3 +29,21 @@ def test_base_spans_and_random_strings(frame):
     assert found(range(first, first + 20)) >= 18
     assert not any(got[i] for i in range(first + 20, first + 40))
     assert scan_secrets(frame([], "doc_id int, text string")).count() == 0
+
+
+def test_ordinary_names_are_no_secrets(frame):
+    rnd = random.Random(7)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    names = ["customerOrderHistory2024", "Wonderful_Summer_Holiday_2019", "the-quick-brown-fox-2", "ProductDetailPageView7", "HttpRequestHandlerVersion2", "annual-report-2023-final-version"]
+    keys = ["".join(rnd.choice(letters) for _ in range(n)) for n in (24, 32, 40, 64) for _ in range(10)]
+    got = {r.t: [tuple(s) for s in r.secrets] for r in scan_secrets(frame([(t,) for t in names + keys], "t string"), "t").collect()}
+    assert not any(got[t] for t in names)
+    assert sum(got[t] == [(0, KINDS.index("random"), len(t))] for t in keys) >= 38
+
+
+def test_many_matches_in_one_text(frame):
+    text = " ".join(f"token={i:06d} é" for i in range(20000))
+    start = time.monotonic()
+    found = scan_secrets(frame([(text,)], "text string")).first().secrets
+    assert [tuple(s) for s in found] == base(text)
+    assert time.monotonic() - start < 20
