@@ -1,4 +1,7 @@
-from offerscope.llm.page_text import extract_text
+import random
+from functools import reduce
+
+from offerscope.llm.page_text import Node, Wrapper, extract_text, match, merge, parse
 
 SCHEMA = "page_id long, url string, html string"
 
@@ -41,3 +44,40 @@ def test_siblings_of_one_label_are_told_apart(frame):
     page = "<body><div>Menu</div>{0}<div>Footer</div></body>"
     got = text_of(frame, [(i, f"http://e/{i}", page.format("".join(f"<div>Text {i} {k}</div>" for k in range(i + 1)))) for i in range(5)])
     assert got == {i: " ".join(f"Text {i} {k}" for k in range(i + 1)) for i in range(5)}
+
+
+def test_odd_pages_do_not_change_the_template(frame):
+    page = "<body><div>Home Shop About</div><div><h2>Title {0}</h2><p>Text {0}</p></div><div>All rights reserved</div></body>"
+    pages = [(i, f"http://f/{i}", page.format(i)) for i in range(20)]
+    odd = [(20, "http://f/x", "<body><b>Page not found</b></body>"), (21, "http://f/y", "<div>deep " * 3000), (22, "http://f/z", "<a b " * 20000), (23, "http://f/c", "open <!-- <p>no</p>")]
+    got = text_of(frame, pages + odd)
+    assert got == {**{i: f"Title {i} Text {i}" for i in range(20)}, 20: "Page not found", 21: " ".join(["deep"] * 3000), 22: " ".join(["<a b"] * 20000), 23: "open"}
+
+
+def test_tree_matching_against_brute_force():
+    rnd = random.Random(3)
+
+    def tree(depth):
+        children = [tree(depth - 1) for _ in range(rnd.randrange(4))] if depth else []
+        return Node(rnd.choice("ab"), "" if children else rnd.choice("xyz"), children=children)
+
+    def most(a, b):
+        """Leaves in the largest common subtree, from every way to match the children in order."""
+        if a.label != b.label or bool(a.children) != bool(b.children):
+            return 0
+        if not a.children:
+            return int(a.text == b.text)
+        best = lambda x, y: max(best(x[1:], y), best(x, y[1:]), most(x[0], y[0]) + best(x[1:], y[1:])) if x and y else 0
+        return best(a.children, b.children)
+
+    for _ in range(400):
+        a, b = (Node("", children=[tree(2) for _ in range(3)]) for _ in range(2))
+        pairs = match(a, b)
+        assert sum(x.text != "" for x, _ in pairs) == most(a, b)
+        assert all(x.label == y.label and x.text == y.text for x, y in pairs)
+
+
+def test_counts_of_blocks_do_not_depend_on_rare_ones():
+    pages = [Wrapper(parse(f"<p>one</p><div>{i}</div>" + "<p>half</p>" * (i % 2) + "<p>last</p>")[0]) for i in range(40)]
+    whole = Wrapper.load(reduce(merge, pages).dump())
+    assert {n.text: n.count for n in whole.tree.walk() if n.text} == {"one": 40, "half": 20, "last": 40}
