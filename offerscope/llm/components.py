@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _rows(*rows: tuple[str | Column, ...]) -> Column:
+    """Several rows made of one, without reading the table again for each."""
+    return F.inline(F.array(*(F.struct(*((F.col(v) if isinstance(v, str) else v).alias(f"c{i}") for i, v in enumerate(r))) for r in rows)))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each node of the edges (a, b): node and the least node it connects to.
 
@@ -16,14 +21,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = edges.select("a", "b").where("a != b").checkpoint()
     while True:
-        both = edges.union(edges.select("b", "a"))
+        both = edges.select(_rows(("a", "b"), ("b", "a")).alias("a", "b"))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         least = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = large.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        edges = small.union(least.toDF("a", "b")).distinct().checkpoint()
-        ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
-        ends = ends.union(edges.select("b", F.lit(0), F.lit(1)))
+        # The edge to the least neighbour stays; the others now start at their own end.
+        start = F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b"))
+        edges = large.join(least, "a").select(start.alias("a"), F.col("least").alias("b")).distinct().checkpoint()
+        ends = edges.select(_rows(("a", F.lit(1), F.lit(0)), ("b", F.lit(0), F.lit(1))).alias("node", "up", "down"))
         # Done when every node has either one edge up or edges down only.
         if ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").isEmpty():
             return edges.toDF("node", "component").union(edges.select("b", "b").distinct())
