@@ -8,6 +8,7 @@ a built-in SQL function.
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from offerscope.llm.bloom import bloom_filter, might_contain
 
+_KEYS_PER_BLOCK = 25
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -50,15 +52,18 @@ def canonical_url(url: Column) -> Column:
                        F.when(F.size(kept) > 0, F.array_join(F.array_sort(kept), "&")))
 
 
-def filter_urls(pages: DataFrame, listed: DataFrame, rules: list[Rule], url: str = "url") -> DataFrame:
+def filter_urls(pages: DataFrame, listed: DataFrame, rules: list[Rule], url: str = "url", list_size: int = 400_000) -> DataFrame:
     """Add host, path, rule and verdict ("allow" or "block") to every page.
 
     The longest rule that fits decides. Without one, `rule` is NULL and a page
     is blocked if its canonical URL is that of a row in `listed`, which has a
     column `url`. URLs that are NULL or have no "://" have an empty host, fit
     no rule and are on no list. Columns with the names added are replaced;
-    repeated pages are all judged, repeated list entries count once.
+    repeated pages are all judged, repeated list entries count once. The filter
+    is made for a list of about `list_size` URLs and takes 1.3 to 2.6 bytes for each; a
+    longer list gives the same verdicts, but sends more pages through the join.
     """
+    bits = max(14, math.ceil(math.log2(list_size / _KEYS_PER_BLOCK)))
     pages = pages.drop("rule", "verdict").withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))})
     rule = decided = F
     for r in sorted(rules, key=lambda r: len(r.host + r.path), reverse=True):
@@ -69,7 +74,7 @@ def filter_urls(pages: DataFrame, listed: DataFrame, rules: list[Rule], url: str
     canonical = (listed.where(url_host(F.col("url")) != "").select(canonical_url(F.col("url")).alias("_canonical")))
     pages = pages.withColumn("_canonical", canonical_url(F.col(url)))
     possible = (F.col("rule").isNull() & (F.col("host") != "")
-                & might_contain(bloom_filter(canonical.select(F.xxhash64("_canonical"))), F.xxhash64("_canonical")))
+                & might_contain(bloom_filter(canonical.select(F.xxhash64("_canonical")), bits), F.xxhash64("_canonical"), bits))
     hits = (pages.where(possible).join(canonical.distinct().withColumn("_listed", F.lit(True)), "_canonical", "left")
             .withColumn("verdict", F.when(F.col("_listed"), "block").otherwise("allow")).drop("_listed"))
     others = pages.where(~possible).withColumn("verdict", F.coalesce("verdict", F.lit("allow")))

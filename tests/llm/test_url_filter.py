@@ -27,6 +27,7 @@ def test_rules_and_list(frame):
         host, path, rule = expected(r.url)
         assert (r.host, r.path, r.rule) == (host, path, rule and rule.host + rule.path)
         assert r.verdict == (rule.verdict if rule else "block" if "utm_source" in (r.url or "") else "allow")
+    assert sorted(map(str, filter_urls(pages, listed, RULES, list_size=1_000_000).collect())) == sorted(map(str, got))
     assert filter_urls(pages.where("false"), listed, []).count() == 0
     assert {r.verdict for r in filter_urls(pages, listed.where("false"), []).collect()} == {"allow"}
 
