@@ -25,13 +25,22 @@ def bloom_filter(keys: DataFrame, block_bits: int = 14) -> Column:
     2^14 blocks take 512 KB and suit some 400,000 keys. More keys only let
     more false hits through.
     """
+    return filter_row(keys, block_bits).scalar()
+
+
+def filter_row(keys: DataFrame, block_bits: int = 14) -> DataFrame:
+    """The filter as a table of one row.
+
+    A query names its filter once for each word. Checkpointing this table first
+    keeps copies of the whole computation out of the query's plan.
+    """
     keys = keys.toDF("key")
     spark = keys.sparkSession
     words = (keys.groupBy(F.shiftrightunsigned("key", 64 - block_bits).alias("block"))
              .agg(*(F.bit_or(_bit(F.col("key"), i)).alias(f"w{i}") for i in range(_WORDS))))
     every = spark.range(1 << block_bits).withColumnRenamed("id", "block").join(words, "block", "left").na.fill(0)
     ordered = F.sort_array(F.collect_list(F.struct("block", *(f"w{i}" for i in range(_WORDS)))))
-    return every.agg(F.flatten(F.transform(ordered, lambda b: F.array(*(b[f"w{i}"] for i in range(_WORDS)))))).scalar()
+    return every.agg(F.flatten(F.transform(ordered, lambda b: F.array(*(b[f"w{i}"] for i in range(_WORDS))))))
 
 
 def might_contain(bloom: Column, key: Column, block_bits: int = 14) -> Column:

@@ -115,15 +115,16 @@ def fit_line_field(docs: DataFrame, labels: DataFrame, sample: int = 2000, lines
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in row_pieces(batches, "text", PIECE_BYTES):
             _, features, _, first = measure(piece.column("text"))
-            rows = [features[a : min(b, a + lines)].ravel().tolist() for a, b in zip(first[:-1], first[1:])]
-            yield pa.RecordBatch.from_arrays([piece.column("quality"), pa.array(rows, pa.list_(pa.float64()))], ["quality", "lines"])
+            # Big-endian bytes of numbers that are not negative sort like the numbers.
+            rows = [features[a : min(b, a + lines)].astype(">f8").tobytes() for a, b in zip(first[:-1], first[1:])]
+            yield pa.RecordBatch.from_arrays([piece.column("quality"), pa.array(rows, pa.binary())], ["quality", "lines"])
 
     rows = (docs.join(F.broadcast(chosen), "doc_id").select("text", chosen["quality"])
-            .mapInArrow(describe, "quality long, lines array<double>").where("size(lines) > 0").collect())
+            .mapInArrow(describe, "quality long, lines binary").where("length(lines) > 0").collect())
     rows.sort()
     if len({r.quality for r in rows}) < 2:
         return ALL_CONTENT
-    return _fit([np.array(r.lines).reshape(-1, FEATURES) for r in rows], np.array([r.quality for r in rows]), rounds)
+    return _fit([np.frombuffer(r.lines, ">f8").reshape(-1, FEATURES) for r in rows], np.array([r.quality for r in rows]), rounds)
 
 
 def _fit(docs: list[np.ndarray], labels: np.ndarray, rounds: int) -> LineField:

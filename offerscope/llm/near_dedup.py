@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerscope.llm.bloom import bloom_filter, might_contain
+from offerscope.llm.bloom import filter_row, might_contain
 from offerscope.llm.components import connected_components
 from offerscope.llm.texts import ALPHANUMERIC, LOWER, find_words, mix, row_pieces, text_bytes, windows
 
@@ -228,7 +228,7 @@ def possible_pairs(nodes: DataFrame, texts: DataFrame, frequencies: Frequencies)
     onward = Window.partitionBy("key").orderBy(F.desc("n"), "hash").rowsBetween(Window.unboundedPreceding, 0)
     least = SIMILAR / (1 + SIMILAR) - 1e-5
     first = (shingles.join(common, "hash").withColumn("rest", F.sum("weight").over(onward))
-             .where(F.col("rest") >= least * (1 + SIMILAR) * F.col("total")).select("hash", "key", "class", "rest", "total"))
+             .where(F.col("rest") >= least * (1 + SIMILAR) * F.col("total")).select("hash", "key", "class", "rest", "total").checkpoint())
     # Many texts have no first shingles left by now, so a shingle's other texts may all be of one class.
     apart = first.groupBy("hash").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most").select("hash")
     first = first.join(apart, "hash").checkpoint()
@@ -247,7 +247,7 @@ def _merge(classes: DataFrame, links: DataFrame) -> DataFrame:
             .select("key", F.coalesce("into", "class").alias("class"), (F.col("turn") + 1).alias("turn")).checkpoint())
 
 
-def _with_centres(members: DataFrame, classes: DataFrame) -> DataFrame:
+def _with_centres(placed: DataFrame) -> DataFrame:
     """Pairs a, b, class_a and class_b of large buckets' members with the texts in their centre.
 
     Edited copies are often alike to their original only. It has most bands in
@@ -255,13 +255,11 @@ def _with_centres(members: DataFrame, classes: DataFrame) -> DataFrame:
     with the bucket's most central texts of CENTRES classes, so that few pairs
     are left to the exact join.
     """
-    large = members.where(F.col("size") > HUBS)
-    central = members.groupBy("key").agg(F.sum("size").alias("central"))
-    placed = large.select("bucket", "key").join(central, "key").join(classes.select("key", "class"), "key")
-    of_class = placed.groupBy("bucket", "class").agg(F.max(F.struct("central", "key")).alias("top"))
+    large = placed.where(F.col("size") > HUBS)
+    of_class = large.groupBy("bucket", "class").agg(F.max(F.struct("central", "key")).alias("top"))
     first = Window.partitionBy("bucket").orderBy(F.desc("top"))
     centres = of_class.withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= CENTRES)
-    return (placed.join(centres.select("bucket", F.col("top.key").alias("b"), F.col("class").alias("class_b")), "bucket")
+    return (large.join(centres.select("bucket", F.col("top.key").alias("b"), F.col("class").alias("class_b")), "bucket")
             .where("class != class_b").select(F.col("key").alias("a"), "b", F.col("class").alias("class_a"), "class_b").distinct())
 
 
@@ -297,6 +295,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     few pairs; then all members of small buckets meet, and those of larger ones
     meet the texts in their centre. Where one still holds several classes, every
     pair left between them is found.
+
+    Steps of a round are checkpointed one by one. As a single query, dozens of
+    stages would run side by side, and the driver program holds all their tasks.
     """
     frequencies = document_frequencies(docs)
     signed = signatures(docs, frequencies).checkpoint()
@@ -304,13 +305,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
              .checkpoint())
     members = nodes.select("key", F.posexplode("buckets").alias("order", "bucket")).withColumn("order", F.col("order") % 3)
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = members.join(shared, "bucket").checkpoint()
+    members = members.join(shared, "bucket").withColumn("central", F.sum("size").over(Window.partitionBy("key"))).checkpoint()
     # The round is a column, as a changing constant would make Spark compile each round's code anew.
     classes = members.select("key", F.col("key").alias("class"), F.lit(0).alias("turn")).distinct().checkpoint()
     texts = _texts(docs, nodes.join(classes.select("key"), "key").where("doc_id is not null"))
     places = nodes.select("key", "places")
     for hubs in FIRST_HUBS, HUBS:
-        placed = (members if hubs == FIRST_HUBS else members.where(F.col("size") <= HUBS)).join(classes, "key")
+        everywhere = members.join(classes, "key").checkpoint()
+        placed = everywhere if hubs == FIRST_HUBS else everywhere.where(F.col("size") <= HUBS)
         # Other hubs each round and for each third of the bands; buckets of one group have nearly the same.
         chance = F.pmod(F.xxhash64("key", "turn", "order"), F.lit(1 << 20))
         met = placed.where(chance * F.col("size") < hubs << 20).select("bucket", F.col("key").alias("b"), F.col("class").alias("class_b"))
@@ -318,7 +320,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                  .where((F.col("class_a") != F.col("class_b")) & ((F.col("a") < F.col("b")) | (F.col("size") > hubs)))
                  .select("a", "b", "class_a", "class_b").distinct())
         if hubs == HUBS:
-            pairs = pairs.union(_with_centres(members, classes))
+            pairs = pairs.union(_with_centres(everywhere).checkpoint())
         pairs = (pairs.join(places.toDF("a", "places_a"), "a").join(places.toDF("b", "places_b"), "b")
                  .select("a", "b", "class_a", "class_b", agreeing("places_a", "places_b").alias("same")).where(F.col("same") >= LEAST_AGREEING))
         if hubs == FIRST_HUBS:
@@ -326,7 +328,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             found = F.collect_list(F.struct(F.least("same", F.lit(SURE)).alias("same"), "b", "class_b"))
             best = pairs.groupBy("a", "class_a").agg(F.slice(F.sort_array(found, asc=False), 1, FIRST_COMPARED).alias("best"))
             pairs = best.select("a", "class_a", F.inline("best"))
-        classes = _merge(classes, similar_pairs(pairs, texts, frequencies).distinct().checkpoint())
+        classes = _merge(classes, similar_pairs(pairs.checkpoint(), texts, frequencies).distinct().checkpoint())
     classes = _link_the_rest(members, classes, places, texts, frequencies)
     found = (signed.select("doc_id", "key").join(classes.select("key", "class"), "key", "left")
              .select("doc_id", F.coalesce("class", "key").alias("class")).checkpoint())
@@ -339,7 +341,7 @@ def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     A Bloom filter of the ids keeps most other documents out of the join.
     """
-    bloom = bloom_filter(wanted.select(F.xxhash64("doc_id")))
+    bloom = filter_row(wanted.select(F.xxhash64("doc_id"))).checkpoint().scalar()
     docs = docs.select(F.col("doc_id").cast("long"), "text").where(might_contain(bloom, F.xxhash64(F.col("doc_id").cast("long"))))
 
     def with_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

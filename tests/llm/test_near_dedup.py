@@ -112,3 +112,17 @@ def test_components_of_long_chains_and_stars(frame):
     expected = classes(300, edges)
     got = {r.node: r.component for r in connected_components(frame(edges, "a long, b long")).collect()}
     assert got == {i: expected[i] for a, b in edges if a != b for i in (a, b)}
+
+
+def test_no_step_is_one_large_query(frame, monkeypatch):
+    # All stages of a query can run side by side, and the driver program holds their tasks.
+    docs, shuffles = frame(list(enumerate(made_up_texts())), "doc_id long, text string"), []
+    checkpoint = type(docs).checkpoint
+
+    def counting(df):
+        shuffles.append(df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning"))
+        return checkpoint(df)
+
+    monkeypatch.setattr(type(docs), "checkpoint", counting)
+    nd.near_duplicates(docs)
+    assert max(shuffles) <= 12, shuffles
